@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from switchyard.operators.scope import Filters
-from switchyard.plans import dashboard
+from switchyard.plans import admin, dashboard, quality, recovery, scoring, table_functions
 from switchyard.session import apply_job_conf
 from switchyard.sources.tables import CallStore
 
@@ -116,3 +116,120 @@ def call_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_scope_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.user_scope_resolution(store(spark, data_dir))
+
+
+# ---------------------------------------------------------------- recovery, scores, quality
+
+def missed_caller_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recovery.missed_caller_recovery(store(spark, data_dir))
+
+
+def recovery_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recovery.recovery_by_hour(store(spark, data_dir))
+
+
+def recovery_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recovery.recovery_by_branch(store(spark, data_dir))
+
+
+def recovery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recovery.recovery_kpis(store(spark, data_dir))
+
+
+def branch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.branch_health(store(spark, data_dir))
+
+
+def branch_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.branch_health_summary(store(spark, data_dir))
+
+
+def agent_coaching(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.agent_coaching(store(spark, data_dir))
+
+
+def agent_coaching_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.agent_coaching_summary(store(spark, data_dir))
+
+
+def coverage_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.coverage_hours(store(spark, data_dir))
+
+
+def coverage_heat(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.coverage_heat(store(spark, data_dir))
+
+
+def branch_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scoring.branch_pressure(store(spark, data_dir))
+
+
+def quality_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_totals(store(spark, data_dir))
+
+
+def quality_unmapped_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_unmapped_names(store(spark, data_dir))
+
+
+def quality_issue_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_issue_groups(store(spark, data_dir))
+
+
+def quality_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_duplicate_count(store(spark, data_dir))
+
+
+def mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.mapping_coverage(store(spark, data_dir))
+
+
+def unmapped_district_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unmapped_district_names(store(spark, data_dir))
+
+
+def unmapped_staff_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unmapped_staff_names(store(spark, data_dir))
+
+
+# ---------------------------------------------------------------- admin lists
+
+def mapping_list_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return admin.mapping_list_branches(store(spark, data_dir))
+
+
+def mapping_list_staff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return admin.mapping_list_staff(store(spark, data_dir))
+
+
+def batch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return admin.batch_list(store(spark, data_dir))
+
+
+def issue_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return admin.issue_list(store(spark, data_dir))
+
+
+def deletion_log_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return admin.deletion_log_list(store(spark, data_dir))
+
+
+# ---------------------------------------------------------------- table functions
+# Selection of the table-function jobs: the first quarter of 2026, every branch.
+Q1_START, Q1_END = "2026-01-01", "2026-03-31"
+
+
+def table_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_functions.table_kpis(store(spark, data_dir), start=Q1_START, end=Q1_END)
+
+
+def table_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_functions.table_daily(store(spark, data_dir), start=Q1_START, end=Q1_END)
+
+
+def table_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_functions.table_hourly(store(spark, data_dir), start=Q1_START, end=Q1_END)
+
+
+def table_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_functions.table_branches(store(spark, data_dir), start=Q1_START, end=Q1_END)
