@@ -40,6 +40,11 @@ def parse_duration(cell: Column) -> Column:
     truncated toward zero; other text is 0.
     """
     parts = F.split(cell, ":")
+    return clock_or_number(cell, parts)
+
+
+def clock_or_number(cell: Column, parts: Column) -> Column:
+    """parse_duration with the ':'-split parts given (a column reference, used many times)."""
     n = F.size(parts)
 
     def part(offset: int) -> Column:
@@ -57,12 +62,12 @@ def parse_duration(cell: Column) -> Column:
     return secs.try_cast("int")
 
 
-def parse_date(text: Column) -> Column:
-    """A date cell to a date: ISO 'YYYY-MM-DD', 'M/D/YYYY' or 'M-D-YYYY', or 'Mon D YYYY'.
+def parse_date(t: Column) -> Column:
+    """A trimmed date cell to a date: ISO 'YYYY-MM-DD', 'M/D/YYYY' or 'M-D-YYYY', or
+    'Mon D YYYY'. Impossible days and any other text give null.
 
-    Impossible days and any other text give null.
+    `t` should be a column reference: it is used several times in the expression.
     """
-    t = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?U)^\s+|\s+$", "")
     mdy = r"^(\d{1,2})[-/](\d{1,2})[-/](\d{4})$"
     mdy_iso = F.concat_ws(
         "-",
@@ -84,11 +89,14 @@ def parse_date(text: Column) -> Column:
     )
 
 
-def call_date(date_cell: Column, source_cell: Column, file_name: Column) -> Column:
-    """The call date from the date cell, else from the first 10 characters of the source-file
-    cell, or of the file name when that cell is ''."""
-    fallback = F.when(source_cell != "", F.substring(source_cell, 1, 10)).otherwise(F.substring(file_name, 1, 10))
-    return F.coalesce(parse_date(date_cell), parse_date(fallback))
+def date_fallback_text(source_cell: Column, file_name: Column) -> Column:
+    """First 10 characters of the source-file cell, or of the file name when that cell is ''."""
+    return F.when(source_cell != "", F.substring(source_cell, 1, 10)).otherwise(F.substring(file_name, 1, 10))
+
+
+def call_date(date_cell: Column, fallback_text: Column) -> Column:
+    """The call date from the date cell, else from the fallback text (see date_fallback_text)."""
+    return F.coalesce(parse_date(date_cell), parse_date(fallback_text))
 
 
 def direction(cell: Column) -> Column:

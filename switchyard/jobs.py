@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from switchyard.operators.scope import Filters
-from switchyard.plans import admin, dashboard, quality, recovery, scoring, table_functions
+from switchyard.plans import admin, dashboard, ingest, quality, recovery, scoring, table_functions, uploads
 from switchyard.session import apply_job_conf
 from switchyard.sources.tables import CallStore
 
@@ -233,3 +233,115 @@ def table_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_functions.table_branches(store(spark, data_dir), start=Q1_START, end=Q1_END)
+
+
+# ---------------------------------------------------------------- upload cleaning
+
+def upload_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.upload_file_gate(store(spark, data_dir))
+
+
+def upload_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.upload_required_columns(store(spark, data_dir))
+
+
+def detect_upload_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.detect_upload_columns(store(spark, data_dir))
+
+
+def parse_upload_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.parse_upload_durations(store(spark, data_dir))
+
+
+def normalize_upload_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.normalize_upload_dates(store(spark, data_dir))
+
+
+def normalize_upload_directions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.normalize_upload_directions(store(spark, data_dir))
+
+
+def upload_answered_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.upload_answered_flags(store(spark, data_dir))
+
+
+def system_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.system_user_rows(store(spark, data_dir))
+
+
+def upload_call_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.upload_call_hours(store(spark, data_dir))
+
+
+def blank_user_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.blank_user_fill(store(spark, data_dir))
+
+
+def upload_row_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.upload_row_payloads(store(spark, data_dir))
+
+
+def upload_dedup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.upload_dedup_keys(store(spark, data_dir))
+
+
+def dedup_first_wins_in_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.dedup_first_wins_in_file(store(spark, data_dir))
+
+
+def store_conflict_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.store_conflict_rows(store(spark, data_dir))
+
+
+def invalid_direction_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.invalid_direction_issues(store(spark, data_dir))
+
+
+def mapping_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.mapping_row_validation(store(spark, data_dir))
+
+
+# ---------------------------------------------------------------- resolution and loading
+
+def resolve_staff_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.resolve_staff_by_name(store(spark, data_dir))
+
+
+def resolve_staff_by_alias(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.resolve_staff_by_alias(store(spark, data_dir))
+
+
+def resolve_staff_by_phone_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.resolve_staff_by_phone_suffix(store(spark, data_dir))
+
+
+def hunt_group_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.hunt_group_rollup(store(spark, data_dir))
+
+
+def branch_modal_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.branch_modal_prefix(store(spark, data_dir))
+
+
+def resolve_numbered_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.resolve_numbered_positions(store(spark, data_dir))
+
+
+def name_override_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.name_override_rule(store(spark, data_dir))
+
+
+def resolve_system_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.resolve_system_rows(store(spark, data_dir))
+
+
+def ingest_cdr_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_cdr_uploads(store(spark, data_dir))
+
+
+def ingest_file_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_file_counters(store(spark, data_dir))
+
+
+def upload_issue_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.upload_issue_capture(store(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC dates, adaptive execution with skew splitting.
 JOB_CONF = {
@@ -13,6 +13,8 @@ JOB_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A header repeated in an upload maps to its last cell.
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 
@@ -41,16 +43,30 @@ def apply_job_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (spark.checkpoint.dir).
+    """The shared checkpoint folder named by spark.checkpoint.dir.
 
-    Only when the session names none (local tests) is a fresh local folder made and set.
+    A local session without the setting (development, tests) gets a fresh local folder;
+    any other session must name a shared folder, since executors may be lost at any time.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current
-    local = tempfile.mkdtemp(prefix="switchyard-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    named = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not named:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running loads")
+        named = tempfile.mkdtemp(prefix="switchyard-ckpt-")
+    sc.setCheckpointDir(named)
+    return named
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write df once to the checkpoint folder and continue from there.
+
+    Used where one intermediate result feeds several outputs: it is computed once, its
+    lineage is cut (a lost executor re-reads the checkpoint instead of recomputing the
+    whole upstream plan), and downstream plans stay small.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -13,8 +13,6 @@ Nothing is collected to the driver, so any number of files can be handled.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,37 +47,35 @@ def file_gate(upload_files: DataFrame) -> DataFrame:
     )
 
 
-def _first_position(normalised: Column, matches) -> Column:
-    """1-based position of the first header for which `matches(header)` holds, else null."""
-    n = F.size(normalised)
-    hits = F.filter(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: matches(F.try_element_at(normalised, i)))
-    return F.when(n > 0, F.try_element_at(hits, F.lit(1)))
-
-
-def _containment_pattern(keywords: list[str]) -> str | None:
-    long_ones = [k for k in keywords if len(k) > 2]
-    if not long_ones:
-        return None
-    alternatives = "|".join(re.escape(k) for k in long_ones)
-    return f"(^|[^a-z0-9])({alternatives})([^a-z0-9]|$)"
-
-
-def header_position(normalised: Column, keywords: list[str]) -> Column:
-    """Position of the header serving a field: first exact keyword match in file order,
-    else the first header containing a keyword (over 2 characters) as a whole word."""
-    exact = _first_position(normalised, lambda h: h.isin(*keywords))
-    pattern = _containment_pattern(keywords)
-    if pattern is None:
-        return exact
-    contained = _first_position(normalised, lambda h: h.rlike(pattern))
-    return F.coalesce(exact, contained)
+def keyword_table(spark, spec: dict[str, list[str]]) -> DataFrame:
+    """(field, keyword, pattern) rows of a keyword spec; pattern matches the keyword as a
+    whole word and is null for keywords of 2 characters or fewer (exact match only)."""
+    rows = [(field, kw, f"(^|[^a-z0-9])\\Q{kw}\\E([^a-z0-9]|$)" if len(kw) > 2 else None)
+            for field, kws in spec.items() for kw in kws]
+    return spark.createDataFrame(rows, "field string, keyword string, pattern string")
 
 
 def header_positions(upload_files: DataFrame, spec: dict[str, list[str]]) -> DataFrame:
-    """One row per file: file_name, kind, file_type, header and `pos_<field>` for each field."""
-    normalised = F.transform("header", lambda h: norm(h))
-    cols = [header_position(normalised, kws).alias(f"pos_{field}") for field, kws in spec.items()]
-    return upload_files.select("file_name", "kind", "file_type", "header", *cols)
+    """One row per file: file_name, kind, file_type, header and `pos_<field>` for each field.
+
+    A field's header is the first header (in file order) whose normalised text equals one of
+    the field's keywords; failing that, the first header containing one of its keywords as
+    a whole word. Headers are exploded to rows and matched by a join against the (broadcast)
+    keyword table, then pivoted back to one row per file.
+    """
+    keywords = F.broadcast(keyword_table(upload_files.sparkSession, spec))
+    headers = upload_files.select("file_name", F.posexplode("header").alias("p", "h")).select(
+        "file_name", (F.col("p") + 1).alias("position"), norm(F.col("h")).alias("nh"))
+    exact = headers.join(keywords, headers["nh"] == keywords["keyword"], "inner").groupBy(
+        "file_name", "field").agg(F.min("position").alias("exact"))
+    long_kw = keywords.filter(F.col("pattern").isNotNull())
+    contained = headers.join(long_kw, F.regexp(headers["nh"], long_kw["pattern"]), "inner").groupBy(
+        "file_name", "field").agg(F.min("position").alias("contained"))
+    found = exact.join(contained, ["file_name", "field"], "full").select(
+        "file_name", "field", F.coalesce("exact", "contained").alias("pos"))
+    wide = found.groupBy("file_name").pivot("field", list(spec)).agg(F.first("pos"))
+    wide = wide.select("file_name", *[F.col(f).cast("int").alias(f"pos_{f}") for f in spec])
+    return upload_files.select("file_name", "kind", "file_type", "header").join(wide, "file_name", "left")
 
 
 def required_columns(upload_files: DataFrame) -> DataFrame:
@@ -149,25 +145,16 @@ PAYLOAD_FIELDS = 50
 def payload_json(header: Column, cells: Column) -> Column:
     """JSON object of the first 50 header names (BOM removed) paired with the row's cells.
 
-    Missing trailing cells are ''; when a header name repeats, the later cell wins.
+    Missing trailing cells are ''. When a header name repeats, the later cell wins (the
+    session builds maps with last-wins key de-duplication, see `session.JOB_CONF`).
     """
-    names = F.transform(F.slice(header, 1, PAYLOAD_FIELDS), lambda h: F.regexp_replace(h, r"^\x{FEFF}", ""))
+    first = F.regexp_replace(F.try_element_at(header, F.lit(1)), r"^\x{FEFF}", "")
+    names = F.concat(F.array(first), F.slice(header, 2, PAYLOAD_FIELDS - 1))
     n = F.size(names)
-    positions = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    entries = F.transform(
-        positions,
-        lambda i: F.struct(
-            F.try_element_at(names, i).alias("k"),
-            F.coalesce(F.try_element_at(cells, i), F.lit("")).alias("v"),
-            i.alias("i"),
-        ),
-    )
-    kept = F.filter(
-        entries,
-        lambda e: ~F.array_contains(F.slice(names, F.least(e["i"] + 1, F.lit(PAYLOAD_FIELDS + 1)), PAYLOAD_FIELDS), e["k"]),
-    )
-    obj = F.map_from_entries(F.transform(kept, lambda e: F.struct(e["k"], e["v"])))
-    return F.when(n > 0, F.to_json(obj)).otherwise(F.lit("{}"))
+    padded = F.slice(F.concat(F.coalesce(cells, F.array().cast("array<string>")),
+                              F.array_repeat(F.lit(""), n)), 1, n)
+    values = F.transform(padded, lambda v: F.coalesce(v, F.lit("")))
+    return F.when(F.size(header) > 0, F.to_json(F.map_from_arrays(names, values))).otherwise(F.lit("{}"))
 
 
 def row_payloads(upload_files: DataFrame, upload_rows: DataFrame) -> DataFrame:
