@@ -10,8 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from switchyard.operators.scope import Filters
-from switchyard.plans import admin, dashboard, ingest, quality, recovery, scoring, table_functions, uploads
+from switchyard.plans import (
+    admin,
+    dashboard,
+    exports,
+    ingest,
+    maintenance,
+    mapping,
+    quality,
+    recovery,
+    scoring,
+    table_functions,
+    uploads,
+)
 from switchyard.session import apply_job_conf
+from switchyard.sources.store_writer import new_store_dir
 from switchyard.sources.tables import CallStore
 
 # Filter set of the filtered-kpis job: the inbound calls nobody answered in spring 2026.
@@ -345,3 +358,58 @@ def ingest_file_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_issue_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.upload_issue_capture(store(spark, data_dir))
+
+
+# ---------------------------------------------------------------- roster uploads
+
+def mapping_dm_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mapping.mapping_dm_upsert(store(spark, data_dir))
+
+
+def mapping_branch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mapping.mapping_branch_upsert(store(spark, data_dir))
+
+
+def mapping_staff_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mapping.mapping_staff_aliases(store(spark, data_dir))
+
+
+def seed_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mapping.seed_dimensions(store(spark, data_dir))
+
+
+def ingest_mapping_upload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mapping.ingest_mapping_upload(store(spark, data_dir))
+
+
+# ---------------------------------------------------------------- maintenance and exports
+# The batch-deletion job deletes the batch with the most stored calls, as this user.
+DELETE_USER = "data-steward"
+
+
+def delete_batch_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    st = store(spark, data_dir)
+    batch = maintenance.largest_batch(st) or ""
+    plan = maintenance.delete_batch(st, batch, DELETE_USER)
+    return maintenance.apply_batch_deletion(plan, new_store_dir(spark, "delete-batch"))
+
+
+def remap_unmapped_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    plan = maintenance.remap_unmapped_names(store(spark, data_dir))
+    return maintenance.apply_remap(plan, new_store_dir(spark, "remap"))
+
+
+def export_calls_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.export_calls_csv(store(spark, data_dir), new_store_dir(spark, "export"))
+
+
+def export_calls_html(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.export_calls_html(store(spark, data_dir), new_store_dir(spark, "export"))
+
+
+def export_branch_health_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.export_branch_health_csv(store(spark, data_dir), new_store_dir(spark, "export"))
+
+
+def export_agent_coaching_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.export_agent_coaching_csv(store(spark, data_dir), new_store_dir(spark, "export"))
