@@ -53,11 +53,13 @@ def clock_or_number(cell: Column, parts: Column) -> Column:
 
     clock = part(3) * 3600 + part(2) * 60 + part(1)
     number = F.when(cell.rlike(_DECIMAL_NUMBER), cell.try_cast("double"))
-    whole = F.when(F.abs(number) < 2.0e9, F.when(number < 0, F.ceil(number)).otherwise(F.floor(number)))
+    whole = F.when(F.abs(number) < 9.0e18, F.when(number < 0, F.ceil(number)).otherwise(F.floor(number)))
+    # Text that is not a number gives 0; a number too large for an int gives null.
     secs = (
         F.when(cell == "", F.lit(0).cast("long"))
         .when(cell.contains(":"), clock)
-        .otherwise(F.coalesce(whole.cast("long"), F.lit(0).cast("long")))
+        .when(number.isNull(), F.lit(0).cast("long"))
+        .otherwise(whole.cast("long"))
     )
     return secs.try_cast("int")
 
