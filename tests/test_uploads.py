@@ -44,7 +44,7 @@ def test_direction_answer_system_values(spark):
 
 def test_norm_handles_unicode_spaces(spark):
     # made-up names with a byte-order mark, no-break spaces and tabs
-    vals = ["﻿  Orner  Kaan ", "A\tB", None, "  "]
+    vals = ["\ufeff  Orner\u00a0 Kaan ", "A\tB", None, "  "]
     df = spark.createDataFrame([(v,) for v in vals], "s string")
     assert [r[0] for r in df.select(norm(F.col("s"))).collect()] == [bf.norm(v) for v in vals]
 
