@@ -43,3 +43,15 @@ def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left", max_row
 def name_lookup(table: DataFrame, id_name: str, name_col: str = "name", alias: str | None = None) -> DataFrame:
     """(id, name) pairs of a dimension, renamed for a left join onto a fact by id."""
     return table.select(F.col("id").alias(id_name), F.col(name_col).alias(alias or f"{id_name}_name"))
+
+
+def derived_hint(*sources: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, per_row: int = 8):
+    """A broadcast hint for lookups derived from small dimension tables.
+
+    Lookups built from a dimension hold at most a few rows per dimension row (a staff
+    member yields at most five extension-suffix rows); counting the sources once proves the
+    bound for all of them, instead of counting every derived lookup. The returned function
+    marks a lookup for broadcast when every source has at most max_rows / per_row rows.
+    """
+    small = all(is_small(src, max_rows // per_row) for src in sources)
+    return (lambda df: F.broadcast(df)) if small else (lambda df: df)

@@ -59,12 +59,14 @@ def suffix_keys(staff: DataFrame) -> DataFrame:
             .groupBy("L", "suffix").agg(F.min("id").alias("sid")))
 
 
-def with_suffix_match(df: DataFrame, tn: Column, out: str, suffixes: DataFrame) -> DataFrame:
+def with_suffix_match(df: DataFrame, tn: Column, out: str, suffixes: DataFrame, hint=None) -> DataFrame:
     """Add `out` (staff id) and `out`_len: the longest extension suffix (7 down to 3 digits)
-    of the number that some active staff extension ends with; lowest id at that length."""
+    of the number that some active staff extension ends with; lowest id at that length.
+
+    `hint` marks the suffix table for broadcast (default: after counting it)."""
     d = digits(tn)
     base = df.withColumn(f"{out}_digits", d)
-    small = bounded(suffixes)
+    small = (hint or bounded)(suffixes)
     picks = []
     for L in SUFFIX_LENGTHS:
         col = f"{out}_s{L}"
@@ -78,10 +80,13 @@ def with_suffix_match(df: DataFrame, tn: Column, out: str, suffixes: DataFrame)
         f"{out}_digits", *[c for _, c in picks])
 
 
-def with_name_match(df: DataFrame, name: Column, names: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add _by_name and _by_alias staff ids for a raw name (case and spacing ignored)."""
+def with_name_match(df: DataFrame, name: Column, names: DataFrame, aliases: DataFrame, hint=None) -> DataFrame:
+    """Add _by_name and _by_alias staff ids for a raw name (case and spacing ignored).
+
+    `hint` marks the name table for broadcast (default: after counting it); alias lists
+    can grow without bound, so the alias table is always counted."""
     keyed = df.withColumn("_name_key", norm(name))
-    keyed = lookup_join(keyed, names, "_name_key", "left")
+    keyed = keyed.join((hint or bounded)(names), "_name_key", "left")
     keyed = lookup_join(keyed, aliases, "_name_key", "left")
     return keyed.drop("_name_key")
 
@@ -107,13 +112,13 @@ def branch_keys(branches: DataFrame) -> DataFrame:
         F.length("b_key") >= MIN_BRANCH_KEY)
 
 
-def contained_branch(names: DataFrame, name_col: str, branches: DataFrame) -> DataFrame:
+def contained_branch(names: DataFrame, name_col: str, branches: DataFrame, hint=None) -> DataFrame:
     """For each distinct name: the lowest-id active branch whose key occurs in the name.
 
     Output: name_col, b_id, b_name, b_dm (only names with a match).
     """
     distinct = names.select(name_col).distinct().withColumn("_compact", norm_compact(F.col(name_col)))
-    keys = bounded(branch_keys(branches))
+    keys = (hint or bounded)(branch_keys(branches))
     hits = distinct.join(keys, F.col("_compact").contains(F.col("b_key")), "inner")
     return hits.groupBy(name_col).agg(F.min_by(F.struct("b_id", "b_name", "b_dm"), F.col("b_id")).alias("b")).select(
         name_col, "b.*")
@@ -150,7 +155,8 @@ def position_of(name: Column) -> Column:
             .when(word == "four", 4).when(word == "five", 5))
 
 
-def numbered_positions(names: DataFrame, name_col: str, staff: DataFrame, branches: DataFrame) -> DataFrame:
+def numbered_positions(names: DataFrame, name_col: str, staff: DataFrame, branches: DataFrame,
+                       hint=None) -> DataFrame:
     """Seat names like '<branch> Front Three': the branch inside the name and the agent at that
     branch's position extension (modal prefix + position digit), if any.
 
@@ -159,15 +165,16 @@ def numbered_positions(names: DataFrame, name_col: str, staff: DataFrame, branch
     """
     seats = names.select(name_col).distinct().withColumn("position", position_of(F.col(name_col))).filter(
         F.col("position").isNotNull())
-    found = contained_branch(seats, name_col, branches)
+    h = hint or bounded
+    found = contained_branch(seats, name_col, branches, hint)
     seats = seats.join(found, name_col, "inner")
     prefixes = modal_prefixes(staff, branches).select(F.col("branch_id").alias("b_id"), "prefix")
-    seats = lookup_join(seats, prefixes, "b_id", "left")
+    seats = seats.join(h(prefixes), "b_id", "left")
     ext = F.concat(F.col("prefix"), F.col("position").cast("string"))
     seats = seats.withColumn("_ext", ext)
     by_ext = active(staff).groupBy(F.col("branch_id").alias("b_id"), F.col("extension").alias("_ext")).agg(
         F.min("id").alias("staff_id"))
-    seats = lookup_join(seats, by_ext, ["b_id", "_ext"], "left")
+    seats = seats.join(h(by_ext), ["b_id", "_ext"], "left")
     return seats.select(name_col, F.col("position").cast("int").alias("position"), F.col("b_id").alias("branch_id"),
                         F.col("b_dm").alias("dm_id"), "staff_id")
 

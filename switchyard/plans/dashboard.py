@@ -187,7 +187,7 @@ def records_page(store: CallStore, scope: Scope | None = None, filters: Filters
     """
     f = filters or Filters()
     calls = scoped(store.cdr_records, scope, f)
-    page = calls.orderBy(*newest_first()).offset((f.page - 1) * f.page_size).limit(f.page_size)
+    page = calls.orderBy(*newest_first()).limit(f.page * f.page_size).offset((f.page - 1) * f.page_size)
     total = calls.agg(F.count(F.lit(1)).alias("total"))
     named = with_names(store, page)
     return attach_scalar(named, total).select(*RECORD_COLUMNS, "total").orderBy(*newest_first())

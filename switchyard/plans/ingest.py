@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from switchyard.functions.text import digits, norm, nullif_empty
 from switchyard.functions.upload_fields import is_system_user, last_digits
 from switchyard.operators import resolve as rs
-from switchyard.operators.joins import lookup_join
+from switchyard.operators.joins import derived_hint, lookup_join
 from switchyard.operators.shape import attach_scalar
 from switchyard.session import materialize
 from switchyard.plans.uploads import (
@@ -53,6 +53,7 @@ def resolve_rows(rows: DataFrame, staff: DataFrame, branches: DataFrame) -> Data
     """
     c = F.col
     names, aliases, suffixes = rs.name_keys(staff), rs.alias_keys(staff), rs.suffix_keys(staff)
+    roster = derived_hint(staff, branches)
     staff_attr = staff.select(F.col("id").alias("_sid"), F.col("branch_id").alias("_s_branch"),
                               F.col("dm_id").alias("_s_dm"))
     active_branch_names = rs.active(branches).select(F.col("id").alias("_cs_branch"),
@@ -62,21 +63,20 @@ def resolve_rows(rows: DataFrame, staff: DataFrame, branches: DataFrame) -> Data
     df = df.withColumn("_sys", (c("_u0") != "") & is_system_user(c("_u0")))
 
     # System rows, step 1: agent by the answered-by extension.
-    df = rs.with_suffix_match(df, F.when(c("_sys"), c("answered_ext")), "_ext_staff", suffixes)
+    df = rs.with_suffix_match(df, F.when(c("_sys"), c("answered_ext")), "_ext_staff", suffixes, roster)
     # Step 2: a branch whose name occurs inside the system name.
     # Name-level lookups are computed on the distinct names of the input rows, not on the
     # joined plan, so each is a small job over already-materialised rows.
     sys_names = rows.filter((c("user_name") != "") & is_system_user(c("user_name"))).select(
         c("user_name").alias("_u0"))
-    found = rs.contained_branch(sys_names, "_u0", branches).select(
+    found = rs.contained_branch(sys_names, "_u0", branches, roster).select(
         "_u0", F.col("b_id").alias("_sb_id"), F.col("b_name").alias("_sb_name"), F.col("b_dm").alias("_sb_dm"))
     df = lookup_join(df, found, "_u0", "left")
     # Step 3: the agent owning the called number, for that agent's branch.
-    df = rs.with_suffix_match(df, F.when(c("_sys"), c("called_tn")), "_called_staff", suffixes)
-    df = lookup_join(df, staff_attr.select(F.col("_sid").alias("_called_staff"),
-                                           F.col("_s_branch").alias("_cs_branch"), F.col("_s_dm").alias("_cs_dm")),
-                     "_called_staff", "left")
-    df = lookup_join(df, active_branch_names, "_cs_branch", "left")
+    df = rs.with_suffix_match(df, F.when(c("_sys"), c("called_tn")), "_called_staff", suffixes, roster)
+    df = df.join(roster(staff_attr.select(F.col("_sid").alias("_called_staff"), F.col("_s_branch").alias("_cs_branch"),
+                                          F.col("_s_dm").alias("_cs_dm"))), "_called_staff", "left")
+    df = df.join(roster(active_branch_names), "_cs_branch", "left")
     seat_digits = F.when(digits(c("called_tn")) != "", last_digits(c("called_tn"), 5)).otherwise(
         last_digits(c("calling_tn"), 5))
 
@@ -110,9 +110,9 @@ def resolve_rows(rows: DataFrame, staff: DataFrame, branches: DataFrame) -> Data
     )
 
     # General match: by name, by alias, by the staff-side number's extension suffix.
-    df = rs.with_name_match(df, c("_u1"), names, aliases)
+    df = rs.with_name_match(df, c("_u1"), names, aliases, roster)
     staff_side = F.when(c("call_direction") == "Inbound", c("called_tn")).otherwise(c("calling_tn"))
-    df = rs.with_suffix_match(df, staff_side, "_side_staff", suffixes)
+    df = rs.with_suffix_match(df, staff_side, "_side_staff", suffixes, roster)
     open1 = c("_staff1").isNull() & c("_hg_branch1").isNull()
     general = F.coalesce(c("_by_name"), c("_by_alias"), c("_side_staff"))
     df = df.withColumn("_staff2", F.when(open1, general).otherwise(c("_staff1")))
@@ -121,7 +121,7 @@ def resolve_rows(rows: DataFrame, staff: DataFrame, branches: DataFrame) -> Data
     # Only names left unchanged by the system-row steps can reach this step, so the seat
     # lookup is built from the input names.
     seat_names = rows.filter(c("user_name") != "").select(c("user_name").alias("_u1"))
-    seats = rs.numbered_positions(seat_names, "_u1", staff, branches).select(
+    seats = rs.numbered_positions(seat_names, "_u1", staff, branches, roster).select(
         "_u1", F.col("branch_id").alias("_pos_branch"), F.col("dm_id").alias("_pos_dm"),
         F.col("staff_id").alias("_pos_staff"))
     df = lookup_join(df, seats, "_u1", "left")
@@ -138,7 +138,7 @@ def resolve_rows(rows: DataFrame, staff: DataFrame, branches: DataFrame) -> Data
     # Branch override by street number and word, then the final ids.
     df = attach_scalar(df, rs.override_target(branches))
     force = rs.has_override(c("_u1")) & c("o_branch").isNotNull()
-    df = lookup_join(df, staff_attr.withColumnRenamed("_sid", "_staff3"), "_staff3", "left")
+    df = df.join(roster(staff_attr.withColumnRenamed("_sid", "_staff3")), "_staff3", "left")
     unmapped = c("_staff3").isNull() & c("_hg_branch3").isNull()
     out = df.select(
         *rows.columns,
@@ -204,6 +204,7 @@ def load_cdr_uploads(upload_files: DataFrame, upload_rows: DataFrame, staff: Dat
                      cdr_records: DataFrame, issue_cap: int = ISSUE_CAP) -> LoadResult:
     """Load every accepted CDR upload: resolve, de-duplicate, and count, per file."""
     files = upload_files.filter(F.col("kind") == "cdr")
+    per_file = derived_hint(files, per_row=1)
     gate = src.file_gate(files)
     required = src.required_columns(files)
     ok_files = gate.filter("accepted").join(required.filter("ok").select("file_name"), "file_name", "inner").select(
@@ -255,8 +256,7 @@ def load_cdr_uploads(upload_files: DataFrame, upload_rows: DataFrame, staff: Dat
     spans = spans.withColumn("_base", F.coalesce(F.sum("_span").over(wf), F.lit(0)))
     spans = attach_scalar(spans, max_id).select("file_name", (F.col("_max_id") + F.col("_base")).alias("_base"))
     new = ok.filter("inserted")
-    new = lookup_join(new, spans, "file_name", "inner")
-    new = lookup_join(new, ids, "file_name", "left")
+    new = new.join(per_file(spans), "file_name", "inner").join(per_file(ids), "file_name", "left")
     calls = new.select(
         (F.col("_base") + F.col("row_number")).cast("long").alias("id"),
         "call_date", "call_time", F.col("call_direction").alias("direction"),
@@ -271,7 +271,7 @@ def load_cdr_uploads(upload_files: DataFrame, upload_rows: DataFrame, staff: Dat
         F.lit(None).cast("timestamp").alias("deleted_at"),
     ).select(*CDR_COLUMNS)
 
-    issues = _issues(tagged, ids, issue_cap)
+    issues = _issues(tagged, per_file(ids), issue_cap)
     return LoadResult(calls=calls, issues=issues, ledger=ledger, tagged=tagged)
 
 
@@ -287,8 +287,7 @@ def _issues(tagged: DataFrame, ids: DataFrame, cap: int) -> DataFrame:
                                           F.lit("high").alias("severity"), F.lit(UNMAPPED_MESSAGE).alias("message")))
     )
     rows = tagged.withColumn("_k", kinds).filter(F.col("_k").isNotNull())
-    kept = first_n_per_group(rows, "file_name", "row_number", cap)
-    kept = lookup_join(kept, ids, "file_name", "left")
+    kept = first_n_per_group(rows, "file_name", "row_number", cap).join(ids, "file_name", "left")
     return kept.select("batch_id", "file_name", F.col("_k.issue_type").alias("issue_type"),
                        F.col("_k.severity").alias("severity"), "row_number",
                        F.when(F.col("raw_user") != "", F.col("raw_user")).alias("raw_user"),

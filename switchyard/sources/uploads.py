@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.functions.text import norm, trim_text
-from switchyard.operators.joins import lookup_join
+from switchyard.operators.joins import derived_hint
 from switchyard.sources.keywords import (
     ACCEPTED_FILE_TYPES,
     CDR_HEADER_KEYWORDS,
@@ -47,12 +47,13 @@ def file_gate(upload_files: DataFrame) -> DataFrame:
     )
 
 
-def keyword_table(spark, spec: dict[str, list[str]]) -> DataFrame:
-    """(field, keyword, pattern) rows of a keyword spec; pattern matches the keyword as a
-    whole word and is null for keywords of 2 characters or fewer (exact match only)."""
-    rows = [(field, kw, f"(^|[^a-z0-9])\\Q{kw}\\E([^a-z0-9]|$)" if len(kw) > 2 else None)
-            for field, kws in spec.items() for kw in kws]
-    return spark.createDataFrame(rows, "field string, keyword string, pattern string")
+def whole_word_pattern(keywords: list[str]) -> str | None:
+    """Regex matching any keyword longer than 2 characters as a whole word, or None."""
+    longs = [k for k in keywords if len(k) > 2]
+    if not longs:
+        return None
+    alternatives = "|".join(f"\\Q{k}\\E" for k in longs)
+    return f"(^|[^a-z0-9])({alternatives})([^a-z0-9]|$)"
 
 
 def header_positions(upload_files: DataFrame, spec: dict[str, list[str]]) -> DataFrame:
@@ -60,22 +61,21 @@ def header_positions(upload_files: DataFrame, spec: dict[str, list[str]]) -> Dat
 
     A field's header is the first header (in file order) whose normalised text equals one of
     the field's keywords; failing that, the first header containing one of its keywords as
-    a whole word. Headers are exploded to rows and matched by a join against the (broadcast)
-    keyword table, then pivoted back to one row per file.
+    a whole word. Each file's header is one array, matched with array functions row by row:
+    no shuffle, whatever the number of files.
     """
-    keywords = F.broadcast(keyword_table(upload_files.sparkSession, spec))
-    headers = upload_files.select("file_name", F.posexplode("header").alias("p", "h")).select(
-        "file_name", (F.col("p") + 1).alias("position"), norm(F.col("h")).alias("nh"))
-    exact = headers.join(keywords, headers["nh"] == keywords["keyword"], "inner").groupBy(
-        "file_name", "field").agg(F.min("position").alias("exact"))
-    long_kw = keywords.filter(F.col("pattern").isNotNull())
-    contained = headers.join(long_kw, F.regexp(headers["nh"], long_kw["pattern"]), "inner").groupBy(
-        "file_name", "field").agg(F.min("position").alias("contained"))
-    found = exact.join(contained, ["file_name", "field"], "full").select(
-        "file_name", "field", F.coalesce("exact", "contained").alias("pos"))
-    wide = found.groupBy("file_name").pivot("field", list(spec)).agg(F.first("pos"))
-    wide = wide.select("file_name", *[F.col(f).cast("int").alias(f"pos_{f}") for f in spec])
-    return upload_files.select("file_name", "kind", "file_type", "header").join(wide, "file_name", "left")
+    staged = upload_files.select("file_name", "kind", "file_type", "header",
+                                 F.transform("header", lambda h: norm(h)).alias("_nh"))
+    cols = []
+    for field, keywords in spec.items():
+        nh = F.col("_nh")
+        exact = F.least(*[F.when(F.array_position(nh, k) > 0, F.array_position(nh, k)) for k in keywords])
+        pattern = whole_word_pattern(keywords)
+        if pattern is not None:
+            hit = F.array_position(F.transform(nh, lambda h: h.rlike(pattern)), F.lit(True))
+            exact = F.coalesce(exact, F.when(hit > 0, hit))
+        cols.append(exact.cast("int").alias(f"pos_{field}"))
+    return staged.select("file_name", "kind", "file_type", "header", *cols)
 
 
 def required_columns(upload_files: DataFrame) -> DataFrame:
@@ -124,7 +124,8 @@ def field_cells(
     if not keep_raw:
         positions = positions.drop("header")
     rows = distinct_rows(upload_rows)
-    joined = lookup_join(rows, positions, "file_name", "inner", MAX_BROADCAST_FILES)
+    joined = rows.join(derived_hint(upload_files, max_rows=MAX_BROADCAST_FILES, per_row=1)(positions),
+                       "file_name", "inner")
     cells = [trim_text(F.try_element_at(F.col("cells"), F.col(f"pos_{f}"))).alias(f) for f in spec]
     raw = [F.col("header"), F.col("cells")] if keep_raw else []
     return joined.select("file_name", "row_number", *cells, *raw)
@@ -161,5 +162,6 @@ def row_payloads(upload_files: DataFrame, upload_rows: DataFrame) -> DataFrame:
     """Each upload row's original cells as a JSON object, for audit."""
     rows = distinct_rows(upload_rows)
     files = upload_files.select("file_name", "header")
-    joined = lookup_join(rows, files, "file_name", "inner", MAX_BROADCAST_FILES)
+    joined = rows.join(derived_hint(upload_files, max_rows=MAX_BROADCAST_FILES, per_row=1)(files),
+                       "file_name", "inner")
     return joined.select("file_name", "row_number", payload_json(F.col("header"), F.col("cells")).alias("payload"))

@@ -48,7 +48,7 @@ def load_micro_batch(spark: SparkSession, store_dir: str, output_dir: str, rows:
 
 
 def start_upload_stream(spark: SparkSession, landing_dir: str, store_dir: str, output_dir: str,
-                        checkpoint_location: str, files_per_batch: int = 1,
+                        checkpoint_location: str, files_per_batch: int = 16,
                         available_now: bool = True) -> StreamingQuery:
     """Start loading landing upload-row files into output_dir; returns the running query.
 
