@@ -1,12 +1,14 @@
-"""Administration lists: the branch/staff roster with names, and the load ledger views."""
+"""Administration: roster and ledger lists, and roster edits (soft delete, admin upserts)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from switchyard.functions.text import first_word_key, nullif_empty, to_username
 from switchyard.operators.joins import lookup_join
-from switchyard.operators.shape import top_k
+from switchyard.operators.shape import attach_scalar, top_k
+from switchyard.plans.mapping import manager_ids
 from switchyard.sources.tables import CallStore
 
 BATCH_LIST_SIZE = 100
@@ -97,3 +99,64 @@ DELETION_LOG_LIST_SQL = """SELECT l.id, l.batch_id, l.file_name, l.kind, l.rows_
   u.name AS deleted_by_name
 FROM deletion_log l LEFT JOIN app_users u ON u.id = l.deleted_by
 ORDER BY l.deleted_at DESC NULLS FIRST, l.id DESC LIMIT 100"""
+
+
+# ---------------------------------------------------------------- roster edits
+
+def staff_by_exact_name(store: CallStore, names: DataFrame, name_col: str = "name") -> DataFrame:
+    """For each name: the lowest-id active staff member whose name equals it, ignoring case
+    and surrounding spaces (used to link a user account to a staff row)."""
+    staff = store.staff.filter(F.col("active")).groupBy(F.lower(F.trim(F.col("name"))).alias("_k")).agg(
+        F.min("id").alias("staff_id"))
+    keyed = names.withColumn("_k", F.lower(F.trim(F.col(name_col))))
+    return lookup_join(keyed, staff, "_k", "left").drop("_k")
+
+
+def deactivate(store: CallStore, staff_ids=(), branch_ids=()) -> tuple[DataFrame, DataFrame]:
+    """Soft-delete staff and/or branches by id: (new staff table, new branches table)."""
+    now = F.current_timestamp()
+    staff_hit = F.col("id").isin(*[int(i) for i in staff_ids]) if staff_ids else F.lit(False)
+    branch_hit = F.col("id").isin(*[int(i) for i in branch_ids]) if branch_ids else F.lit(False)
+    staff = store.staff.withColumn("active", F.when(staff_hit, F.lit(False)).otherwise(F.col("active"))).withColumn(
+        "updated_at", F.when(staff_hit, now).otherwise(F.col("updated_at")))
+    branches = store.branches.withColumn("active", F.when(branch_hit, F.lit(False)).otherwise(
+        F.col("active"))).withColumn("updated_at", F.when(branch_hit, now).otherwise(F.col("updated_at")))
+    return staff.select(*store.staff.columns), branches.select(*store.branches.columns)
+
+
+def upsert_mapping_records(store: CallStore, records: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply admin mapping records in `record_no` order: upsert the manager (first-name key,
+    later record wins the name) and the branch (by its id, later record wins), and insert a
+    staff row for every record naming a staff member. Records lacking branch_id, branch_name
+    or dm_name are skipped. Returns (district_managers, branches, staff)."""
+    ok = records.filter(F.col("branch_id").isNotNull() & (F.trim(F.col("branch_name")) != "")
+                        & (F.trim(F.col("dm_name")) != "")).withColumn("dm_key", first_word_key(F.col("dm_name")))
+    rows = ok.withColumnRenamed("record_no", "row_number")
+    dms = manager_ids(rows, store.district_managers)
+    old_dm = store.district_managers
+    dm_table = old_dm.join(dms.select(F.col("dm_key").alias("key")), "key", "left_anti").select(
+        "id", "key", "name", "created_at").unionByName(
+        dms.join(old_dm.select(F.col("key").alias("dm_key"), "created_at"), "dm_key", "left").select(
+            F.col("dm_id").alias("id"), F.col("dm_key").alias("key"), "name",
+            F.coalesce("created_at", F.current_timestamp()).alias("created_at")))
+    rows = rows.join(dms.select("dm_key", "dm_id"), "dm_key")
+    touched = rows.groupBy(F.col("branch_id").alias("id")).agg(F.max_by(F.struct(
+        F.col("branch_name").alias("name"), "dm_id", "address", "phone", "fax", "opened"), "row_number").alias("b")
+    ).select("id", "b.*")
+    old_b = store.branches
+    branches = old_b.join(touched.select("id"), "id", "left_anti").unionByName(
+        touched.join(old_b.select("id", "created_at"), "id", "left").select(
+            "id", "name", "dm_id", "address", "phone", "fax", "opened", F.lit(True).alias("active"),
+            F.coalesce("created_at", F.current_timestamp()).alias("created_at"),
+            F.current_timestamp().alias("updated_at"))).select(*old_b.columns)
+    people = rows.filter(F.coalesce(F.col("staff_name"), F.lit("")) != "")
+    base = store.staff.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
+    numbered = people.withColumn("_n", F.row_number().over(Window.orderBy("row_number")))
+    new_staff = attach_scalar(numbered, base).select(
+        (F.col("_base") + F.col("_n")).alias("id"), F.col("staff_name").alias("name"),
+        nullif_empty(to_username(F.col("staff_name"))).alias("username"), "extension", "branch_id", "dm_id",
+        F.lit(True).alias("active"),
+        F.coalesce(F.col("cdr_aliases"), F.array(F.col("staff_name"))).alias("cdr_aliases"),
+        F.current_timestamp().alias("created_at"), F.current_timestamp().alias("updated_at"))
+    staff = store.staff.unionByName(new_staff.select(*store.staff.columns))
+    return dm_table, branches, staff

@@ -202,7 +202,13 @@ def first_n_per_group(df: DataFrame, group: str, order: str, n: int, bucket_rows
 
 def load_cdr_uploads(upload_files: DataFrame, upload_rows: DataFrame, staff: DataFrame, branches: DataFrame,
                      cdr_records: DataFrame, issue_cap: int = ISSUE_CAP) -> LoadResult:
-    """Load every accepted CDR upload: resolve, de-duplicate, and count, per file."""
+    """Load every accepted CDR upload: resolve, de-duplicate, and count, per file.
+
+    Calls are resolved against the active roster, so a load with no active staff at all is
+    refused (load a roster first).
+    """
+    if staff.filter(F.col("active") == F.lit(True)).limit(1).count() == 0:
+        raise ValueError("no active staff: load a branch/staff roster before loading calls")
     files = upload_files.filter(F.col("kind") == "cdr")
     per_file = derived_hint(files, per_row=1)
     gate = src.file_gate(files)

@@ -2,7 +2,7 @@
 
 Each takes optional branches (list of ids), branch (one id), start and end (inclusive dates).
 They are plain Python functions returning DataFrames; `register_sql_functions` also makes
-them callable from Spark SQL as temporary SQL table functions over a view of the calls.
+them callable from Spark SQL as temporary SQL table functions over views of the tables.
 """
 
 from __future__ import annotations
@@ -90,20 +90,60 @@ def table_branches(store: CallStore, branches: Sequence[int] | None = None, bran
                        avg1(F.col("_dur_sum"), F.col("total")).alias("avg_duration_secs")).orderBy("branch_id")
 
 
-def register_sql_functions(spark: SparkSession, calls_view: str = "cdr_records") -> None:
-    """Register `calls_hourly(start, end)` as a temporary SQL table function over a calls view.
-
-    Lets SQL users write `SELECT * FROM calls_hourly(DATE'2026-03-01', DATE'2026-03-31')`.
-    """
-    spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION calls_hourly(start_date DATE DEFAULT NULL, end_date DATE DEFAULT NULL)
+def register_sql_functions(spark: SparkSession, calls_view: str = "cdr_records",
+                           branches_view: str = "branches") -> None:
+    """Register the four table functions as temporary SQL table functions over views of the
+    stored calls and the branches: calls_kpis, calls_daily, calls_hourly, calls_branches,
+    each taking (branch_ids ARRAY<BIGINT>, branch BIGINT, start_date DATE, end_date DATE),
+    all optional, e.g. `SELECT * FROM calls_daily(NULL, NULL, DATE'2026-03-01', NULL)`."""
+    params = ("branch_ids ARRAY<BIGINT> DEFAULT NULL, branch BIGINT DEFAULT NULL, "
+              "start_date DATE DEFAULT NULL, end_date DATE DEFAULT NULL")
+    dates = ("(start_date IS NULL OR call_date >= start_date) AND (end_date IS NULL OR call_date <= end_date)")
+    picked = (f"(branch_ids IS NULL OR coalesce(array_contains(branch_ids, branch_id), false)) "
+              f"AND (branch IS NULL OR branch_id = branch) AND {dates}")
+
+    def rate(a: str, n: str) -> str:
+        return f"CASE WHEN {n} = 0 THEN 0.0 ELSE ((20000 * {a} + {n}) div (2 * {n})) / 100.0 END"
+
+    def avg1(total: str, n: str) -> str:
+        return (f"CASE WHEN {n} = 0 THEN 0.0 ELSE "
+                f"sign({total}) * ((20 * abs({total}) + {n}) div (2 * {n})) / 10.0 END")
+
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION calls_kpis({params})
+        RETURNS TABLE (total_calls BIGINT, inbound BIGINT, outbound BIGINT, inbound_answered BIGINT,
+                       inbound_missed BIGINT, outbound_answered BIGINT, outbound_no_response BIGINT,
+                       answer_rate DOUBLE, avg_duration_secs DOUBLE)
+        RETURN SELECT n, i, o, ia, im, oa, onr, {rate('a', 'n')}, {avg1('d', 'n')} FROM (
+          SELECT count(1) AS n, count_if(direction = 'Inbound') AS i, count_if(direction = 'Outbound') AS o,
+                 count_if(direction = 'Inbound' AND answered) AS ia,
+                 count_if(direction = 'Inbound' AND NOT answered) AS im,
+                 count_if(direction = 'Outbound' AND answered) AS oa,
+                 count_if(direction = 'Outbound' AND NOT answered) AS onr,
+                 count_if(answered) AS a, coalesce(sum(CAST(duration_secs AS BIGINT)), 0) AS d
+          FROM {calls_view} WHERE {picked})""")
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION calls_daily({params})
+        RETURNS TABLE (call_date DATE, total BIGINT, inbound BIGINT, outbound BIGINT, answered BIGINT,
+                       avg_duration_secs DOUBLE)
+        RETURN SELECT call_date, count(1), count_if(direction = 'Inbound'), count_if(direction = 'Outbound'),
+                      count_if(answered), {avg1('sum(CAST(duration_secs AS BIGINT))', 'count(1)')}
+               FROM {calls_view} WHERE {picked} GROUP BY call_date""")
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION calls_hourly({params})
         RETURNS TABLE (hour INT, calls BIGINT)
-        RETURN SELECT hour, count(1) AS calls FROM {calls_view}
-               WHERE hour IS NOT NULL
-                 AND (start_date IS NULL OR call_date >= start_date)
-                 AND (end_date IS NULL OR call_date <= end_date)
-               GROUP BY hour
-    """)
+        RETURN SELECT hour, count(1) FROM {calls_view} WHERE {picked} AND hour IS NOT NULL GROUP BY hour""")
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION calls_branches({params})
+        RETURNS TABLE (branch_id BIGINT, branch_name STRING, total BIGINT, inbound_connect_rate DOUBLE,
+                       outbound_connect_rate DOUBLE, avg_duration_secs DOUBLE)
+        RETURN SELECT b.id, b.name, coalesce(c.n, 0), {rate('coalesce(c.ia, 0)', 'coalesce(c.i, 0)')},
+                      {rate('coalesce(c.oa, 0)', 'coalesce(c.o, 0)')}, {avg1('coalesce(c.d, 0)', 'coalesce(c.n, 0)')}
+               FROM {branches_view} b LEFT JOIN (
+                 SELECT branch_id, count(1) AS n, count_if(direction = 'Inbound') AS i,
+                        count_if(direction = 'Outbound') AS o,
+                        count_if(direction = 'Inbound' AND answered) AS ia,
+                        count_if(direction = 'Outbound' AND answered) AS oa,
+                        sum(CAST(duration_secs AS BIGINT)) AS d
+                 FROM {calls_view} WHERE branch_id IS NOT NULL AND {dates} GROUP BY branch_id) c
+               ON c.branch_id = b.id
+               WHERE (branch_ids IS NULL OR array_contains(branch_ids, b.id)) AND (branch IS NULL OR b.id = branch)""")
 
 
 # ------------------------------------------------------------------ reference SQL

@@ -69,7 +69,8 @@ def header_positions(upload_files: DataFrame, spec: dict[str, list[str]]) -> Dat
     cols = []
     for field, keywords in spec.items():
         nh = F.col("_nh")
-        exact = F.least(*[F.when(F.array_position(nh, k) > 0, F.array_position(nh, k)) for k in keywords])
+        hits = [F.when(F.array_position(nh, k) > 0, F.array_position(nh, k)) for k in keywords]
+        exact = F.least(*hits) if len(hits) > 1 else hits[0]
         pattern = whole_word_pattern(keywords)
         if pattern is not None:
             hit = F.array_position(F.transform(nh, lambda h: h.rlike(pattern)), F.lit(True))

@@ -134,3 +134,13 @@ def test_loading_again_inserts_nothing(spark, sf_dir, loaded):
     again = load_cdr_uploads(st.upload_files, st.upload_rows, st.staff, st.branches, grown)
     assert again.calls.count() == 0
     assert sum(r["rows_inserted"] for r in again.ledger.collect()) == 0
+
+
+def test_load_needs_an_active_roster(spark, tiny):
+    inactive = spark.createDataFrame([person(1, "Old Timer", "10101", 2, 20, active=False)], STAFF_SCHEMA)
+    files = spark.createDataFrame([], "file_name string, kind string, file_type string, header array<string>, "
+                                      "uploaded_by string, uploaded_at timestamp")
+    rows = spark.createDataFrame([], "file_name string, row_number int, cells array<string>")
+    branches = spark.createDataFrame([branch(1, "Archer", 10)], BRANCH_SCHEMA)
+    with pytest.raises(ValueError, match="no active staff"):
+        load_cdr_uploads(files, rows, inactive, branches, spark.createDataFrame([], "id bigint, dedup_key string"))
