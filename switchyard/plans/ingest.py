@@ -396,3 +396,53 @@ def name_override_rule(store: CallStore, number: str = rs.OVERRIDE_NUMBER, word:
     out = attach_scalar(users, rs.override_target(store.branches, branch_name))
     return out.select("user_name", F.col("o_branch").alias("branch_id"), F.col("o_dm").alias("dm_id")).orderBy(
         "user_name")
+
+
+# ------------------------------------------------------------------ reference SQL
+# Resolution rules stated over the stored tables, for checking on another engine (DuckDB).
+
+def _norm_sql(x: str) -> str:
+    ws = r"[\s\pZ\x{feff}]"
+    return f"lower(regexp_replace(regexp_replace(coalesce({x}, ''), '^{ws}+|{ws}+$', '', 'g'), '{ws}+', ' ', 'g'))"
+
+
+RESOLVE_STAFF_BY_NAME_SQL = f"""WITH n AS (SELECT DISTINCT raw_user_name FROM cdr_records
+    WHERE raw_user_name IS NOT NULL AND {_norm_sql('raw_user_name')} <> ''),
+k AS (SELECT {_norm_sql('name')} AS k, min(id) AS staff_id FROM staff WHERE active GROUP BY 1)
+SELECT n.raw_user_name, k.staff_id FROM n LEFT JOIN k ON k.k = {_norm_sql('n.raw_user_name')}
+ORDER BY n.raw_user_name"""
+
+RESOLVE_STAFF_BY_ALIAS_SQL = f"""WITH n AS (SELECT DISTINCT raw_user_name FROM cdr_records
+    WHERE raw_user_name IS NOT NULL AND {_norm_sql('raw_user_name')} <> ''),
+a AS (SELECT id, unnest(cdr_aliases) AS alias FROM staff WHERE active),
+k AS (SELECT {_norm_sql('alias')} AS k, min(id) AS staff_id FROM a GROUP BY 1)
+SELECT n.raw_user_name, k.staff_id FROM n LEFT JOIN k ON k.k = {_norm_sql('n.raw_user_name')} AND k.k <> ''
+ORDER BY n.raw_user_name"""
+
+RESOLVE_STAFF_BY_PHONE_SUFFIX_SQL = """WITH t AS (SELECT DISTINCT CASE WHEN direction = 'Inbound' THEN called_tn
+    ELSE calling_tn END AS tn FROM cdr_records),
+td AS (SELECT tn, regexp_replace(tn, '[^0-9]', '', 'g') AS d FROM t
+    WHERE tn IS NOT NULL AND regexp_replace(tn, '[^0-9]', '', 'g') <> ''),
+sd AS (SELECT id, regexp_replace(coalesce(extension, ''), '[^0-9]', '', 'g') AS e FROM staff WHERE active),
+lens AS (SELECT unnest([7, 6, 5, 4, 3]) AS l),
+m AS (SELECT td.tn, lens.l, min(sd.id) AS sid FROM td, lens, sd
+    WHERE length(td.d) >= lens.l AND length(sd.e) >= lens.l AND right(sd.e, lens.l) = right(td.d, lens.l)
+    GROUP BY td.tn, lens.l),
+b AS (SELECT tn, l, sid, row_number() OVER (PARTITION BY tn ORDER BY l DESC) AS rn FROM m)
+SELECT td.tn, b.sid AS staff_id, CAST(b.l AS INTEGER) AS match_len FROM td LEFT JOIN b ON b.tn = td.tn AND b.rn = 1
+ORDER BY td.tn"""
+
+HUNT_GROUP_ROLLUP_SQL = f"""WITH n AS (SELECT DISTINCT raw_user_name FROM cdr_records WHERE raw_user_name IS NOT NULL
+    AND regexp_matches(lower(trim(raw_user_name)), '^(hunt|hg[-\\s]?(seat|hunt))')),
+hs AS (SELECT min(id) AS sid FROM staff WHERE active AND {_norm_sql('name')} = 'hunt group'),
+hb AS (SELECT min(id) AS bid FROM branches WHERE active AND replace({_norm_sql('name')}, ' ', '') = 'hunt')
+SELECT n.raw_user_name, hs.sid AS staff_id, CASE WHEN hs.sid IS NULL THEN hb.bid END AS branch_id
+FROM n, hs, hb ORDER BY n.raw_user_name"""
+
+BRANCH_MODAL_PREFIX_SQL = """WITH a AS (SELECT s.id, s.branch_id, substr(s.extension, 1, 4) AS prefix FROM staff s
+    JOIN branches b ON b.id = s.branch_id AND b.active
+    WHERE s.active AND regexp_full_match(s.extension, '[0-9]{5}') AND lower(trim(s.name)) <> 'main'),
+p AS (SELECT branch_id, prefix, count(*) AS n, min(id) AS first_id FROM a GROUP BY branch_id, prefix),
+r AS (SELECT *, row_number() OVER (PARTITION BY branch_id ORDER BY n DESC, first_id) AS rn,
+    sum(n) OVER (PARTITION BY branch_id) AS agents FROM p)
+SELECT branch_id, prefix, n AS prefix_count, CAST(agents AS BIGINT) AS agents FROM r WHERE rn = 1 ORDER BY branch_id"""

@@ -195,3 +195,14 @@ def mapping_row_validation(store: CallStore) -> DataFrame:
         "file_name", "row_number", F.lit("invalid_mapping_row").alias("issue_type"),
         F.lit("high").alias("severity"), F.lit(INVALID_MAPPING_MESSAGE).alias("message"),
     ).orderBy("file_name", "row_number")
+
+
+# ------------------------------------------------------------------ reference SQL
+
+UPLOAD_FILE_GATE_SQL = """SELECT file_name,
+  CASE WHEN contains(file_name, '.') THEN lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) ELSE '' END AS extension,
+  CASE WHEN contains(file_name, '.') THEN lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) ELSE '' END
+    IN ('csv', 'xlsx', 'xlsm') AS accepted,
+  CASE WHEN CASE WHEN contains(file_name, '.') THEN lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) ELSE '' END
+    IN ('csv', 'xlsx', 'xlsm') THEN NULL ELSE 'unsupported file type' END AS reason
+FROM upload_files ORDER BY file_name"""
