@@ -1,5 +1,8 @@
 """Cleaning uploaded call exports row by row, before any resolution against staff.
 
+Row-level views are keyed by (file_name, row_number) and returned unordered: sorting
+millions of rows only to present them is left to the caller.
+
 `cleaned_cdr_rows` is the one plan every upload view reads: it detects the file's columns,
 picks each row's cells, and derives the typed call fields with built-in Column expressions.
 The views below are projections and filters of it, so a rule is written once.
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 
 from switchyard.functions import upload_fields as uf
 from switchyard.operators.joins import lookup_join
+from switchyard.session import materialize
 from switchyard.sources import uploads as src
 from switchyard.sources.keywords import CDR_HEADER_KEYWORDS, MAPPING_HEADER_KEYWORDS
 from switchyard.sources.tables import CallStore
@@ -96,46 +100,43 @@ def detect_upload_columns(store: CallStore) -> DataFrame:
 # ---------------------------------------------------------------- row level
 
 def parse_upload_durations(store: CallStore) -> DataFrame:
-    return _store_rows(store).select("file_name", "row_number", "duration_secs").orderBy("file_name", "row_number")
+    return _store_rows(store).select("file_name", "row_number", "duration_secs")
 
 
 def normalize_upload_dates(store: CallStore) -> DataFrame:
-    return _store_rows(store).select("file_name", "row_number", "call_date").orderBy("file_name", "row_number")
+    return _store_rows(store).select("file_name", "row_number", "call_date")
 
 
 def normalize_upload_directions(store: CallStore) -> DataFrame:
-    return _store_rows(store).select("file_name", "row_number", F.col("call_direction").alias("direction")).orderBy(
-        "file_name", "row_number")
+    return _store_rows(store).select("file_name", "row_number", F.col("call_direction").alias("direction"))
 
 
 def upload_answered_flags(store: CallStore) -> DataFrame:
-    return _store_rows(store).select("file_name", "row_number", F.col("is_answered").alias("answered")).orderBy(
-        "file_name", "row_number")
+    return _store_rows(store).select("file_name", "row_number", F.col("is_answered").alias("answered"))
 
 
 def system_user_rows(store: CallStore) -> DataFrame:
     return _store_rows(store).select("file_name", "row_number", F.col("user").alias("user_name"),
-                                     "is_system").orderBy("file_name", "row_number")
+                                     "is_system")
 
 
 def upload_call_hours(store: CallStore) -> DataFrame:
-    return _store_rows(store).select("file_name", "row_number", "call_time", "hour").orderBy(
-        "file_name", "row_number")
+    return _store_rows(store).select("file_name", "row_number", "call_time", "hour")
 
 
 def blank_user_fill(store: CallStore) -> DataFrame:
     """User names with blanks filled from the last 7 digits of the staff-side number."""
     rows = _store_rows(store)
-    return rows.select("file_name", "row_number", "user_name").orderBy("file_name", "row_number")
+    return rows.select("file_name", "row_number", "user_name")
 
 
 def upload_row_payloads(store: CallStore) -> DataFrame:
-    return src.row_payloads(store.upload_files, store.upload_rows).orderBy("file_name", "row_number")
+    return src.row_payloads(store.upload_files, store.upload_rows)
 
 
 def upload_dedup_keys(store: CallStore) -> DataFrame:
     rows = _store_rows(store).filter(F.col("call_direction").isNotNull())
-    return rows.select("file_name", "row_number", "dedup_key").orderBy("file_name", "row_number")
+    return rows.select("file_name", "row_number", "dedup_key")
 
 
 def first_wins_in_file(rows: DataFrame) -> DataFrame:
@@ -151,10 +152,11 @@ def first_wins_in_file(rows: DataFrame) -> DataFrame:
 
 
 def dedup_first_wins_in_file(store: CallStore) -> DataFrame:
-    rows = _store_rows(store).filter(F.col("call_direction").isNotNull()).select("file_name", "row_number",
-                                                                                 "dedup_key")
+    # The keys feed both the aggregation and the join back: computed once, not twice.
+    rows = materialize(_store_rows(store).filter(F.col("call_direction").isNotNull()).select(
+        "file_name", "row_number", "dedup_key"))
     return first_wins_in_file(rows).select("file_name", "row_number", "dedup_key", "kept",
-                                           "first_row_number").orderBy("file_name", "row_number")
+                                           "first_row_number")
 
 
 def store_conflicts(rows: DataFrame, cdr_records: DataFrame) -> DataFrame:
@@ -167,7 +169,7 @@ def store_conflict_rows(store: CallStore) -> DataFrame:
     rows = _store_rows(store).filter(F.col("call_direction").isNotNull()).select("file_name", "row_number",
                                                                                  "dedup_key")
     return store_conflicts(rows, store.cdr_records).select("file_name", "row_number", "dedup_key",
-                                                           "existing_id").orderBy("file_name", "row_number")
+                                                           "existing_id")
 
 
 def invalid_direction_issues(store: CallStore) -> DataFrame:
@@ -179,7 +181,7 @@ def invalid_direction_issues(store: CallStore) -> DataFrame:
     return bad.select(
         "file_name", "row_number", F.lit("invalid_cdr_row").alias("issue_type"), F.lit("high").alias("severity"),
         F.lit(INVALID_CDR_MESSAGE).alias("message"), F.col("user").alias("raw_user"),
-    ).orderBy("file_name", "row_number")
+    )
 
 
 def mapping_rows(store: CallStore, accepted_only: bool = False) -> DataFrame:
@@ -194,7 +196,7 @@ def mapping_row_validation(store: CallStore) -> DataFrame:
     return bad.select(
         "file_name", "row_number", F.lit("invalid_mapping_row").alias("issue_type"),
         F.lit("high").alias("severity"), F.lit(INVALID_MAPPING_MESSAGE).alias("message"),
-    ).orderBy("file_name", "row_number")
+    )
 
 
 # ------------------------------------------------------------------ reference SQL

@@ -124,12 +124,13 @@ def field_cells(
     positions = header_positions(files, spec).drop("kind", "file_type")
     if not keep_raw:
         positions = positions.drop("header")
-    rows = distinct_rows(upload_rows)
-    joined = rows.join(derived_hint(upload_files, max_rows=MAX_BROADCAST_FILES, per_row=1)(positions),
-                       "file_name", "inner")
+    joined = upload_rows.join(derived_hint(upload_files, max_rows=MAX_BROADCAST_FILES, per_row=1)(positions),
+                              "file_name", "inner")
     cells = [trim_text(F.try_element_at(F.col("cells"), F.col(f"pos_{f}"))).alias(f) for f in spec]
     raw = [F.col("header"), F.col("cells")] if keep_raw else []
-    return joined.select("file_name", "row_number", *cells, *raw)
+    # Copies of a stored line are collapsed after the cells are picked, so only the fields a
+    # query uses travel through the shuffle.
+    return distinct_rows(joined.select("file_name", "row_number", *cells, *raw))
 
 
 def cdr_cells(upload_files: DataFrame, upload_rows: DataFrame, accepted_only: bool = False, keep_raw: bool = False):
