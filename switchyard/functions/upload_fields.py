@@ -58,7 +58,7 @@ def clock_or_number(cell: Column, parts: Column) -> Column:
     secs = (
         F.when(cell == "", F.lit(0).cast("long"))
         .when(cell.contains(":"), clock)
-        .when(number.isNull(), F.lit(0).cast("long"))
+        .when(number.isNull() | F.isnan(number) | (F.abs(number) == float("inf")), F.lit(0).cast("long"))
         .otherwise(whole.cast("long"))
     )
     return secs.try_cast("int")

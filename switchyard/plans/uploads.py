@@ -208,3 +208,116 @@ UPLOAD_FILE_GATE_SQL = """SELECT file_name,
   CASE WHEN CASE WHEN contains(file_name, '.') THEN lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) ELSE '' END
     IN ('csv', 'xlsx', 'xlsm') THEN NULL ELSE 'unsupported file type' END AS reason
 FROM upload_files ORDER BY file_name"""
+
+
+# The cleaning rules restated in plain SQL (DuckDB dialect), for checking the row views on
+# another engine. White space follows the Unicode definition, as in the Column helpers.
+_WS = r"[\s\pZ\x{feff}]"
+
+
+def _trim_sql(x: str) -> str:
+    return f"regexp_replace(coalesce({x}, ''), '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _norm_sql(x: str) -> str:
+    return f"lower(regexp_replace({_trim_sql(x)}, '{_WS}+', ' ', 'g'))"
+
+
+def _position_sql(keywords: list[str]) -> str:
+    exact = "least(" + ", ".join(f"list_position(nh, '{k}')" for k in keywords) + ", NULL)"
+    pattern = src.whole_word_pattern(keywords)
+    if pattern is None:
+        return exact
+    return f"coalesce({exact}, list_position(list_transform(nh, lambda h: regexp_matches(h, '{pattern}')), true))"
+
+
+def _cells_sql(kind: str, spec: dict[str, list[str]]) -> str:
+    positions = ",\n    ".join(f"{_position_sql(kws)} AS pos_{f}" for f, kws in spec.items())
+    cells = ",\n    ".join(f"{_trim_sql(f'r.cells[p.pos_{f}]')} AS {f}" for f in spec)
+    return f"""f AS (SELECT file_name, list_transform(header, lambda h: {_norm_sql('h')}) AS nh
+    FROM upload_files WHERE kind = '{kind}'),
+p AS (SELECT file_name,
+    {positions}
+    FROM f),
+r AS (SELECT DISTINCT file_name, row_number, cells FROM upload_rows),
+c AS (SELECT r.file_name, r.row_number,
+    {cells}
+    FROM r JOIN p ON p.file_name = r.file_name)"""
+
+
+def _leading_int_sql(x: str) -> str:
+    return f"coalesce(TRY_CAST(nullif(regexp_extract({x}, '^\\s*([+-]?\\d+)', 1), '') AS BIGINT), 0)"
+
+
+def _date_sql(t: str) -> str:
+    mdy = r"(\d{1,2})[-/](\d{1,2})[-/](\d{4})"
+    mon = r"([A-Za-z]{3})\s+(\d{1,2}),?\s+(\d{4})"
+    return f"""CASE WHEN regexp_full_match({t}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE)
+      WHEN regexp_full_match({t}, '{mdy}') THEN CAST(try_strptime(regexp_extract({t}, '{mdy}', 3) || '-'
+        || lpad(regexp_extract({t}, '{mdy}', 1), 2, '0') || '-' || lpad(regexp_extract({t}, '{mdy}', 2), 2, '0'),
+        '%Y-%m-%d') AS DATE)
+      WHEN regexp_full_match({t}, '{mon}') THEN CAST(try_strptime(regexp_extract({t}, '{mon}', 1) || ' '
+        || regexp_extract({t}, '{mon}', 2) || ' ' || regexp_extract({t}, '{mon}', 3), '%b %d %Y') AS DATE) END"""
+
+
+_SP = "_sp"
+CLEANED_CDR_ROWS_SQL = f"""WITH {_cells_sql('cdr', CDR_HEADER_KEYWORDS)},
+s AS (SELECT *, string_split(duration, ':') AS {_SP},
+    CASE WHEN source_file <> '' THEN substr(source_file, 1, 10) ELSE substr(file_name, 1, 10) END AS _fallback
+    FROM c),
+t AS (SELECT *,
+    CASE WHEN starts_with({_norm_sql('direction')}, 'in') THEN 'Inbound'
+         WHEN starts_with({_norm_sql('direction')}, 'out') THEN 'Outbound' END AS call_direction,
+    ({_norm_sql('answered')} <> '' AND (starts_with({_norm_sql('answered')}, 'yes')
+      OR starts_with({_norm_sql('answered')}, 'answer') OR starts_with({_norm_sql('answered')}, 'connect')
+      OR {_norm_sql('answered')} IN ('yes', 'y', 'true', '1'))) AS is_answered,
+    CASE WHEN duration = '' THEN 0
+         WHEN contains(duration, ':') THEN TRY_CAST(
+           (CASE WHEN len({_SP}) >= 3 THEN {_leading_int_sql(f'{_SP}[len({_SP}) - 2]')} ELSE 0 END) * 3600
+           + (CASE WHEN len({_SP}) >= 2 THEN {_leading_int_sql(f'{_SP}[len({_SP}) - 1]')} ELSE 0 END) * 60
+           + {_leading_int_sql(f'{_SP}[len({_SP})]')} AS INTEGER)
+         WHEN regexp_full_match(duration, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+           THEN CASE WHEN isinf(CAST(duration AS DOUBLE)) THEN 0
+                     ELSE TRY_CAST(trunc(CAST(duration AS DOUBLE)) AS INTEGER) END
+         ELSE 0 END AS duration_secs,
+    coalesce({_date_sql('date')}, {_date_sql('_fallback')}) AS call_date,
+    CASE WHEN time <> '' THEN time END AS call_time,
+    TRY_CAST(nullif(regexp_extract(time, '^(\\d{{1,2}}):', 1), '') AS INTEGER) AS hour,
+    (regexp_matches(user, '(?i)hunt group|auto attendant|hg\\)|aa\\)')
+      OR regexp_matches({_trim_sql('user')}, '(?i)^main')) AS is_system
+    FROM s),
+u AS (SELECT *, CASE WHEN user <> '' THEN user ELSE right(regexp_replace(
+    CASE WHEN call_direction = 'Inbound' THEN called_tn ELSE calling_tn END, '[^0-9]', '', 'g'), 7) END AS user_name
+    FROM t),
+k AS (SELECT *, CASE WHEN call_direction IS NOT NULL THEN sha256(
+    CASE WHEN local_call_id <> '' OR remote_call_id <> '' THEN concat_ws('|', local_call_id, remote_call_id, call_direction)
+    ELSE concat_ws('|', user_name, call_direction, coalesce(strftime(call_date, '%Y-%m-%d'), ''), time,
+                   CAST(duration_secs AS VARCHAR), calling_tn, called_tn) END) END AS dedup_key
+    FROM u)"""
+
+PARSE_UPLOAD_DURATIONS_SQL = CLEANED_CDR_ROWS_SQL + "\nSELECT file_name, row_number, duration_secs FROM k"
+NORMALIZE_UPLOAD_DATES_SQL = CLEANED_CDR_ROWS_SQL + "\nSELECT file_name, row_number, call_date FROM k"
+NORMALIZE_UPLOAD_DIRECTIONS_SQL = CLEANED_CDR_ROWS_SQL + (
+    "\nSELECT file_name, row_number, call_direction AS direction FROM k")
+UPLOAD_ANSWERED_FLAGS_SQL = CLEANED_CDR_ROWS_SQL + "\nSELECT file_name, row_number, is_answered AS answered FROM k"
+SYSTEM_USER_ROWS_SQL = CLEANED_CDR_ROWS_SQL + "\nSELECT file_name, row_number, user AS user_name, is_system FROM k"
+UPLOAD_CALL_HOURS_SQL = CLEANED_CDR_ROWS_SQL + "\nSELECT file_name, row_number, call_time, hour FROM k"
+BLANK_USER_FILL_SQL = CLEANED_CDR_ROWS_SQL + "\nSELECT file_name, row_number, user_name FROM k"
+UPLOAD_DEDUP_KEYS_SQL = CLEANED_CDR_ROWS_SQL + (
+    "\nSELECT file_name, row_number, dedup_key FROM k WHERE call_direction IS NOT NULL")
+DEDUP_FIRST_WINS_IN_FILE_SQL = CLEANED_CDR_ROWS_SQL + """
+SELECT file_name, row_number, dedup_key,
+  row_number = min(row_number) OVER (PARTITION BY file_name, dedup_key) AS kept,
+  min(row_number) OVER (PARTITION BY file_name, dedup_key) AS first_row_number
+FROM k WHERE call_direction IS NOT NULL"""
+STORE_CONFLICT_ROWS_SQL = CLEANED_CDR_ROWS_SQL + """
+SELECT k.file_name, k.row_number, k.dedup_key, s.id AS existing_id
+FROM k JOIN cdr_records s ON s.dedup_key = k.dedup_key WHERE k.call_direction IS NOT NULL"""
+INVALID_DIRECTION_ISSUES_SQL = CLEANED_CDR_ROWS_SQL + """
+SELECT k.file_name, k.row_number, 'invalid_cdr_row' AS issue_type, 'high' AS severity,
+  'CDR row has no recognizable direction.' AS message, k.user AS raw_user
+FROM k JOIN p ON p.file_name = k.file_name WHERE p.pos_direction IS NOT NULL AND k.call_direction IS NULL"""
+MAPPING_ROW_VALIDATION_SQL = f"""WITH {_cells_sql('mapping', MAPPING_HEADER_KEYWORDS)}
+SELECT file_name, row_number, 'invalid_mapping_row' AS issue_type, 'high' AS severity,
+  'Mapping row is missing branch name or district manager.' AS message
+FROM c WHERE branch_name = '' OR dm_name = ''"""
