@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from switchyard.functions.text import ilike_any
 from switchyard.operators.calls import live
+from switchyard.sources.layout import month_bounds
 
 # Roles that see every branch.
 ALL_BRANCH_ROLES = ["superadmin", "executive", "viewer"]
@@ -118,4 +119,6 @@ def scoped(cdr: DataFrame, scope: Scope | None = None, filters: Filters | None =
         out = out.filter(scope.predicate())
     if filters is not None:
         out = out.filter(filters.predicate(with_direction))
+        # On a store laid out by month, the same date bounds prune whole partitions.
+        out = out.filter(month_bounds(out, filters.date, filters.start, filters.end))
     return out
