@@ -40,11 +40,6 @@ def lookup_join(big: DataFrame, small: DataFrame, on, how: str = "left", max_row
     return big.join(bounded(small, max_rows), on, how)
 
 
-def name_lookup(table: DataFrame, id_name: str, name_col: str = "name", alias: str | None = None) -> DataFrame:
-    """(id, name) pairs of a dimension, renamed for a left join onto a fact by id."""
-    return table.select(F.col("id").alias(id_name), F.col(name_col).alias(alias or f"{id_name}_name"))
-
-
 def derived_hint(*sources: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, per_row: int = 8):
     """A broadcast hint for lookups derived from small dimension tables.
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.functions.text import digits, norm, norm_compact
-from switchyard.functions.upload_fields import HUNT_NAME_PATTERN
+from switchyard.functions.upload_fields import HUNT_NAME_PATTERN, POSITION_WORDS
 from switchyard.operators.joins import bounded, lookup_join
 from switchyard.operators.shape import attach_scalar
 
@@ -145,14 +145,17 @@ def modal_prefixes(staff: DataFrame, branches: DataFrame) -> DataFrame:
              F.col("agents").cast("long").alias("agents"))
 
 
-# Seat position words and the digits they stand for.
-POSITION_PATTERN = r"(?i)(one|two|three|four|five)\s*$"
+# A seat position word at the end of a name.
+POSITION_PATTERN = "(?i)(" + "|".join(POSITION_WORDS) + r")\s*$"
 
 
 def position_of(name: Column) -> Column:
+    """The seat number written as the name's last word (one..five), else null."""
     word = F.lower(F.regexp_extract(name, POSITION_PATTERN, 1))
-    return (F.when(word == "one", 1).when(word == "two", 2).when(word == "three", 3)
-            .when(word == "four", 4).when(word == "five", 5))
+    digit = F.lit(None).cast("int")
+    for text, number in POSITION_WORDS.items():
+        digit = F.when(word == text, F.lit(number)).otherwise(digit)
+    return digit
 
 
 def numbered_positions(names: DataFrame, name_col: str, staff: DataFrame, branches: DataFrame,

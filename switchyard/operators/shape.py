@@ -40,13 +40,3 @@ def top_k_per_value(df: DataFrame, column: str, values: list, k: int, order: lis
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def top_k_per_group(df: DataFrame, keys: list[str], k: int, order: list[Column], rank_name: str = "rank"):
-    """Rank within each group and keep k rows per group.
-
-    For inputs that are already aggregated (one row per entity), where a group's rows fit
-    one task comfortably.
-    """
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(rank_name, F.row_number().over(w)).filter(F.col(rank_name) <= k)

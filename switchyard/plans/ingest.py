@@ -32,6 +32,7 @@ from switchyard.plans.uploads import (
     INVALID_CDR_MESSAGE,
     SYSTEM_ROW_MESSAGE,
     UNMAPPED_MESSAGE,
+    CDR_CELLS_SQL,
     cleaned_cdr_rows,
     first_wins_in_file,
 )
@@ -446,3 +447,32 @@ p AS (SELECT branch_id, prefix, count(*) AS n, min(id) AS first_id FROM a GROUP
 r AS (SELECT *, row_number() OVER (PARTITION BY branch_id ORDER BY n DESC, first_id) AS rn,
     sum(n) OVER (PARTITION BY branch_id) AS agents FROM p)
 SELECT branch_id, prefix, n AS prefix_count, CAST(agents AS BIGINT) AS agents FROM r WHERE rn = 1 ORDER BY branch_id"""
+
+NAME_OVERRIDE_RULE_SQL = CDR_CELLS_SQL + f""",
+u AS (SELECT DISTINCT "user" AS user_name FROM c WHERE contains("user", '4333') AND contains(lower("user"), 'kedzie')),
+t AS (SELECT id, dm_id FROM branches WHERE active AND replace({_norm_sql('name')}, ' ', '') = 'archer'
+    ORDER BY id LIMIT 1)
+SELECT u.user_name, t.id AS branch_id, t.dm_id FROM u LEFT JOIN t ON true ORDER BY u.user_name"""
+
+_POSITION_CASE = "CASE lower(regexp_extract(user_name, '(?i)(one|two|three|four|five)\\s*$', 1)) " + " ".join(
+    f"WHEN '{w}' THEN {n}" for w, n in rs.POSITION_WORDS.items()) + " END"
+
+RESOLVE_NUMBERED_POSITIONS_SQL = CDR_CELLS_SQL + f""",
+u AS (SELECT DISTINCT "user" AS user_name FROM c WHERE "user" <> ''),
+seat AS (SELECT user_name, {_POSITION_CASE} AS position FROM u),
+bk AS (SELECT id, replace({_norm_sql('name')}, ' ', '') AS k FROM branches WHERE active
+    AND length(replace({_norm_sql('name')}, ' ', '')) >= 3),
+hit AS (SELECT seat.user_name, seat.position, min(bk.id) AS bid FROM seat
+    JOIN bk ON contains(replace({_norm_sql('seat.user_name')}, ' ', ''), bk.k) WHERE seat.position IS NOT NULL
+    GROUP BY seat.user_name, seat.position),
+a AS (SELECT s.id, s.branch_id, substr(s.extension, 1, 4) AS prefix FROM staff s
+    JOIN branches b ON b.id = s.branch_id AND b.active
+    WHERE s.active AND regexp_full_match(s.extension, '[0-9]{{5}}') AND lower(trim(s.name)) <> 'main'),
+pc AS (SELECT branch_id, prefix, count(*) AS n, min(id) AS first_id FROM a GROUP BY branch_id, prefix),
+pre AS (SELECT branch_id, prefix FROM (SELECT *, row_number() OVER (PARTITION BY branch_id
+    ORDER BY n DESC, first_id) AS rn FROM pc) WHERE rn = 1),
+ext AS (SELECT branch_id, extension, min(id) AS sid FROM staff WHERE active GROUP BY branch_id, extension)
+SELECT hit.user_name, CAST(hit.position AS INTEGER) AS position, hit.bid AS branch_id, ext.sid AS staff_id
+FROM hit LEFT JOIN pre ON pre.branch_id = hit.bid
+LEFT JOIN ext ON ext.branch_id = hit.bid AND ext.extension = pre.prefix || CAST(hit.position AS VARCHAR)
+ORDER BY hit.user_name"""

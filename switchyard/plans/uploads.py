@@ -321,3 +321,22 @@ MAPPING_ROW_VALIDATION_SQL = f"""WITH {_cells_sql('mapping', MAPPING_HEADER_KEYW
 SELECT file_name, row_number, 'invalid_mapping_row' AS issue_type, 'high' AS severity,
   'Mapping row is missing branch name or district manager.' AS message
 FROM c WHERE branch_name = '' OR dm_name = ''"""
+
+
+def _required_missing_sql() -> str:
+    d = _position_sql(CDR_HEADER_KEYWORDS["direction"])
+    b = _position_sql(MAPPING_HEADER_KEYWORDS["branch_name"])
+    m = _position_sql(MAPPING_HEADER_KEYWORDS["dm_name"])
+    return f"""WITH f AS (SELECT file_name, kind, list_transform(header, lambda h: {_norm_sql('h')}) AS nh FROM upload_files),
+p AS (SELECT file_name, kind, {d} AS d, {b} AS b, {m} AS m FROM f),
+q AS (SELECT file_name, kind,
+  CASE WHEN kind = 'cdr' THEN CASE WHEN d IS NULL THEN ['direction'] ELSE CAST([] AS VARCHAR[]) END
+       WHEN kind = 'mapping' THEN list_filter([CASE WHEN b IS NULL THEN 'branch_name' END,
+                                               CASE WHEN m IS NULL THEN 'dm_name' END], lambda x: x IS NOT NULL)
+       ELSE CAST([] AS VARCHAR[]) END AS missing FROM p)
+SELECT file_name, kind, len(missing) = 0 AS ok, missing FROM q ORDER BY file_name"""
+
+
+UPLOAD_REQUIRED_COLUMNS_SQL = _required_missing_sql()
+MAPPING_CELLS_SQL = "WITH " + _cells_sql("mapping", MAPPING_HEADER_KEYWORDS)
+CDR_CELLS_SQL = "WITH " + _cells_sql("cdr", CDR_HEADER_KEYWORDS)
