@@ -57,3 +57,15 @@ def export_agent_coaching_csv(store: CallStore, out_dir: str, scope: Scope | Non
     rows = agent_coaching(store, scope).withColumn("reasons", F.array_join("reasons", ","))
     write_csv_file(rows, coaching_export_order(), os.path.join(out_dir, "agent_coaching.csv"))
     return rows.orderBy(*coaching_export_order())
+
+
+# ------------------------------------------------------------------ reference SQL
+# The exported rows in plain SQL (DuckDB dialect); the files hold the same rows in order.
+
+def branch_health_export_sql(health_sql: str) -> str:
+    return f"SELECT * FROM ({health_sql}) ORDER BY health_score DESC, total DESC, branch_id ASC NULLS LAST"
+
+
+def coaching_export_sql(coaching_sql: str) -> str:
+    return f"""SELECT * REPLACE (array_to_string(reasons, ',') AS reasons) FROM ({coaching_sql})
+ORDER BY priority DESC, total_calls DESC, staff_name"""

@@ -153,3 +153,24 @@ def apply_remap(plan: Remap, out_dir: str) -> DataFrame:
     write_table(plan.cdr_records, out_dir, "cdr_records")
     write_table(plan.ingestion_issues, out_dir, "ingestion_issues")
     return plan.calls
+
+
+# ------------------------------------------------------------------ reference SQL
+
+REMAP_UNMAPPED_NAMES_SQL = """WITH req AS (SELECT r.request_id, r.raw_user_name AS name, r.branch_id, b.dm_id
+    FROM remap_requests r JOIN branches b ON b.id = r.branch_id
+    WHERE r.raw_user_name IS NOT NULL AND r.raw_user_name <> ''),
+pairs AS (SELECT name, branch_id, min(request_id) AS first_req, any_value(dm_id) AS dm FROM req GROUP BY name, branch_id),
+known AS (SELECT branch_id, name, min(id) AS mid FROM (SELECT id, branch_id,
+    unnest(list_concat([name], coalesce(cdr_aliases, CAST([] AS VARCHAR[])))) AS name FROM staff) GROUP BY branch_id, name),
+p2 AS (SELECT pairs.*, known.mid FROM pairs LEFT JOIN known ON known.branch_id = pairs.branch_id AND known.name = pairs.name),
+base AS (SELECT coalesce(max(id), 0) AS b FROM staff),
+fresh AS (SELECT p2.name, p2.branch_id, base.b + row_number() OVER (ORDER BY first_req, p2.name, p2.branch_id) AS nid
+    FROM p2, base WHERE p2.mid IS NULL),
+p3 AS (SELECT p2.*, coalesce(p2.mid, fresh.nid) AS sid FROM p2
+    LEFT JOIN fresh ON fresh.name = p2.name AND fresh.branch_id = p2.branch_id),
+d AS (SELECT name, arg_min(sid, first_req) AS sid, arg_min(branch_id, first_req) AS bid, arg_min(dm, first_req) AS dm
+    FROM p3 GROUP BY name)
+SELECT c.id, c.raw_user_name, d.sid AS staff_id, d.bid AS branch_id, d.dm AS dm_id
+FROM cdr_records c JOIN d ON d.name = c.raw_user_name
+WHERE c.deleted_at IS NULL AND (c.staff_id IS NULL OR c.branch_id IS NULL) ORDER BY c.id"""

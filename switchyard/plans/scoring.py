@@ -216,3 +216,21 @@ SELECT (SELECT hour FROM h ORDER BY calls DESC, hour LIMIT 1) AS busiest_hour,
     AS peak_rate_hour,
   (SELECT 100.0 * inbound_missed / inbound FROM h WHERE inbound >= 5
     ORDER BY 100.0 * inbound_missed / inbound DESC, hour LIMIT 1) AS peak_miss_rate"""
+
+
+def branch_health_summary_sql(branch_sql: str) -> str:
+    return _health_sql(branch_sql) + """,
+h AS (SELECT branch_id, branch_name, total, round(score, 2) AS health_score,
+    CASE WHEN score >= 80 THEN 'Healthy' WHEN score >= 60 THEN 'Watch' ELSE 'Critical' END AS status FROM s),
+o AS (SELECT *, row_number() OVER (ORDER BY health_score DESC, total DESC, branch_name ASC NULLS LAST,
+    branch_id ASC NULLS LAST) AS pos, count(*) OVER () AS n FROM h)
+SELECT max(branch_id) FILTER (WHERE pos = 1) AS best_branch_id, max(branch_id) FILTER (WHERE pos = n) AS worst_branch_id,
+  count(*) AS branches, count(*) FILTER (WHERE status = 'Critical') AS critical FROM o"""
+
+
+def coaching_summary_sql(agent_sql: str) -> str:
+    return f"""WITH c AS ({coaching_sql(agent_sql)})
+SELECT count(*) FILTER (WHERE len(reasons) > 0) AS attention,
+  count(*) FILTER (WHERE list_contains(reasons, 'High missed inbound')) AS high_missed,
+  count(*) FILTER (WHERE list_contains(reasons, 'Low outbound connect')) AS low_outbound,
+  count(*) FILTER (WHERE list_contains(reasons, 'Talk-time outlier')) AS talk_outliers FROM c"""
