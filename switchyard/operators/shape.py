@@ -17,7 +17,7 @@ def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 def top_k(df: DataFrame, k: int, order: list[Column]) -> DataFrame:
     """The first k rows in `order`. Spark plans this as a per-partition top-k merged on the
-    driver (TakeOrderedAndProject), so no full sort or shuffle of df happens."""
+    Spark driver (TakeOrderedAndProject), so no full sort or shuffle of df happens."""
     return df.orderBy(*order).limit(k)
 
 

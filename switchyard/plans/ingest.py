@@ -11,7 +11,7 @@ The load of one or many files is a single Spark plan:
 4. Within a file the first row of each dedup key wins; keys already stored are conflicts.
 5. Counters per file come from one aggregation; issues are capped per file.
 
-Nothing is collected to the driver. New call ids are derived from the file's place in
+Nothing is collected to the Spark driver. New call ids are derived from the file's place in
 upload order and the row's line number, so they are deterministic and need no global sort.
 """
 
@@ -341,7 +341,7 @@ def upload_issue_capture(store: CallStore) -> DataFrame:
     return load_store_uploads(store).issues.orderBy("file_name", "row_number")
 
 
-# ---------------------------------------------------------------- contract views over stored calls
+# ---------------------------------------------------------------- resolution views over stored calls
 
 def _distinct_names(cdr: DataFrame) -> DataFrame:
     return cdr.select("raw_user_name").filter(F.col("raw_user_name").isNotNull()).distinct().filter(

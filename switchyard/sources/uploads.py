@@ -8,7 +8,7 @@ header is matched to canonical fields by keyword (`keywords.py`).
 Header matching is done once per file, as a Spark job over `upload_files` with higher-order
 array functions: each file gets one column per field holding the 1-based position of the
 header that serves it. Rows then pick their cells by position after a join on file_name.
-Nothing is collected to the driver, so any number of files can be handled.
+Nothing is collected to the Spark driver, so any number of files can be handled.
 """
 
 from __future__ import annotations
