@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,11 +63,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write df once to the checkpoint folder and continue from there.
+    """Write df once as a Parquet table in the shared checkpoint folder and read it back.
 
     Used where one intermediate result feeds several outputs: it is computed once, its
-    lineage is cut (a lost executor re-reads the checkpoint instead of recomputing the
-    whole upstream plan), and downstream plans stay small.
+    lineage is cut (a lost executor re-reads the table instead of recomputing the upstream
+    plan), downstream plans stay small, and each reads only the columns it needs.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    root = checkpoint_dir(df.sparkSession)
+    path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
