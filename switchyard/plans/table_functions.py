@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from switchyard.functions.numeric import avg1, rate
 from switchyard.operators.calls import base_counts, connect_rates, count_if
+from switchyard.sources.layout import month_bounds
 from switchyard.sources.tables import CallStore
 
 
@@ -32,10 +33,16 @@ def _selection(branches: Sequence[int] | None, branch: int | None, start, end, w
     return cond
 
 
+def _calls(store: CallStore, start, end) -> DataFrame:
+    """Stored calls, with month bounds added for date ranges on a month-partitioned store."""
+    cdr = store.cdr_records
+    return cdr.filter(month_bounds(cdr, None, start, end))
+
+
 def table_kpis(store: CallStore, branches: Sequence[int] | None = None, branch: int | None = None,
                start: date | str | None = None, end: date | str | None = None) -> DataFrame:
     """Counts, answer rate and average duration of the selected stored calls (one row)."""
-    agg = store.cdr_records.filter(_selection(branches, branch, start, end)).agg(*base_counts("total_calls"))
+    agg = _calls(store, start, end).filter(_selection(branches, branch, start, end)).agg(*base_counts("total_calls"))
     return agg.select(
         "total_calls", "inbound", "outbound", "inbound_answered", "inbound_missed", "outbound_answered",
         "outbound_no_response", rate(F.col("_answered"), F.col("total_calls")).alias("answer_rate"),
@@ -46,7 +53,7 @@ def table_kpis(store: CallStore, branches: Sequence[int] | None = None, branch:
 def table_daily(store: CallStore, branches: Sequence[int] | None = None, branch: int | None = None,
                 start: date | str | None = None, end: date | str | None = None) -> DataFrame:
     """Per call date: total, inbound, outbound, answered, average duration."""
-    agg = store.cdr_records.filter(_selection(branches, branch, start, end)).groupBy("call_date").agg(
+    agg = _calls(store, start, end).filter(_selection(branches, branch, start, end)).groupBy("call_date").agg(
         *base_counts("total"))
     return agg.select("call_date", "total", "inbound", "outbound", F.col("_answered").alias("answered"),
                       avg1(F.col("_dur_sum"), F.col("total")).alias("avg_duration_secs")).orderBy(
@@ -56,7 +63,7 @@ def table_daily(store: CallStore, branches: Sequence[int] | None = None, branch:
 def table_hourly(store: CallStore, branches: Sequence[int] | None = None, branch: int | None = None,
                  start: date | str | None = None, end: date | str | None = None) -> DataFrame:
     """Calls per stored hour."""
-    calls = store.cdr_records.filter(_selection(branches, branch, start, end) & F.col("hour").isNotNull())
+    calls = _calls(store, start, end).filter(_selection(branches, branch, start, end) & F.col("hour").isNotNull())
     return calls.groupBy("hour").agg(F.count(F.lit(1)).alias("calls")).orderBy("hour")
 
 
@@ -69,7 +76,8 @@ def table_branches(store: CallStore, branches: Sequence[int] | None = None, bran
         dims = dims.filter(F.col("id").isin(*ids)) if ids else dims.filter(F.lit(False))
     if branch is not None:
         dims = dims.filter(F.col("id") == F.lit(int(branch)))
-    calls = store.cdr_records.filter(F.col("branch_id").isNotNull() & _selection(None, None, start, end, False))
+    calls = _calls(store, start, end).filter(
+        F.col("branch_id").isNotNull() & _selection(None, None, start, end, False))
     agg = calls.groupBy("branch_id").agg(
         F.count(F.lit(1)).alias("total"),
         count_if(F.col("direction") == "Inbound").alias("inbound"),
