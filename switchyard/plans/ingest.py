@@ -35,6 +35,7 @@ from switchyard.plans.uploads import (
     CDR_CELLS_SQL,
     cleaned_cdr_rows,
     first_wins_in_file,
+    taken_keys,
 )
 from switchyard.sources import uploads as src
 from switchyard.sources.tables import CDR_COLUMNS, CallStore
@@ -229,7 +230,7 @@ def load_cdr_uploads(upload_files: DataFrame, upload_rows: DataFrame, staff: Dat
     ok = resolved.filter(~F.col("system_dropped"))
     firsts = first_wins_in_file(ok.select("file_name", "row_number", "dedup_key"))
     ok = ok.join(firsts.select("file_name", "row_number", "kept"), ["file_name", "row_number"], "inner")
-    stored = cdr_records.select("dedup_key").distinct().withColumn("_stored", F.lit(True))
+    stored = taken_keys(ok, cdr_records).distinct().withColumn("_stored", F.lit(True))
     ok = ok.join(stored, "dedup_key", "left").withColumn(
         "inserted", F.col("kept") & F.col("_stored").isNull())
 

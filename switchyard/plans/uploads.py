@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.functions import upload_fields as uf
-from switchyard.operators.joins import lookup_join
+from switchyard.operators.joins import bounded, lookup_join
 from switchyard.session import materialize
 from switchyard.sources import uploads as src
 from switchyard.sources.keywords import CDR_HEADER_KEYWORDS, MAPPING_HEADER_KEYWORDS
@@ -159,15 +159,27 @@ def dedup_first_wins_in_file(store: CallStore) -> DataFrame:
                                            "first_row_number")
 
 
+def taken_keys(keys: DataFrame, cdr_records: DataFrame, with_id: bool = False) -> DataFrame:
+    """The stored calls (deleted ones included) holding one of `keys` (a dedup_key column).
+
+    The keys of one load are few next to the store, so they are broadcast after a size
+    check and the store's key column is scanned once and probed map-side: the store is
+    never shuffled. Beyond the size bound this is a shuffle semi-join.
+    """
+    wanted = bounded(keys.select("dedup_key").distinct())
+    cols = ["dedup_key", F.col("id").alias("existing_id")] if with_id else ["dedup_key"]
+    return cdr_records.select(*cols).join(wanted, "dedup_key", "left_semi")
+
+
 def store_conflicts(rows: DataFrame, cdr_records: DataFrame) -> DataFrame:
     """Rows whose dedup_key is already taken by a stored call (deleted ones included)."""
-    stored = cdr_records.select("dedup_key", F.col("id").alias("existing_id"))
-    return rows.join(stored, "dedup_key", "inner")
+    return rows.join(taken_keys(rows, cdr_records, with_id=True), "dedup_key", "inner")
 
 
 def store_conflict_rows(store: CallStore) -> DataFrame:
-    rows = _store_rows(store).filter(F.col("call_direction").isNotNull()).select("file_name", "row_number",
-                                                                                 "dedup_key")
+    # The keys are used for the probe and for the answer: computed once.
+    rows = materialize(_store_rows(store).filter(F.col("call_direction").isNotNull()).select(
+        "file_name", "row_number", "dedup_key"))
     return store_conflicts(rows, store.cdr_records).select("file_name", "row_number", "dedup_key",
                                                            "existing_id")
 
