@@ -1,8 +1,6 @@
 """Upload cleaning and staff resolution, checked against a row-by-row restatement of the
 rules (tests/brute_force.py) over whole tables, plus hand-picked value cases."""
 
-import os
-
 import brute_force as bf
 import pytest
 from pyspark.sql import functions as F
