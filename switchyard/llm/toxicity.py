@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from array import array
 from collections import Counter
-from itertools import chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,8 @@ class ToxicityModel:
 
     A toxic document may hold a single toxic word among thousands, so a document is judged by
     its most toxic window. Vectors and softmax are trained jointly: first on random windows,
-    then on the window of each document that scores highest at the time. Subwords of fewer
-    than four different training words have no vector, as they would only memorise the texts.
+    then on the window of each document that scores highest at the time. Subwords in fewer
+    than four training documents have no vector, as they would only memorise the texts.
     """
 
     def __init__(self):
@@ -48,7 +48,7 @@ class ToxicityModel:
         to the softmax, averages of these equal the score of the averaged vectors."""
         return (self.vectors @ (self.softmax[:, 1] - self.softmax[:, 0])).astype(np.float64)
 
-    def fit(self, texts: list[bytes], labels: np.ndarray, epochs: int = 16, seed: int = 7) -> ToxicityModel:
+    def fit(self, texts: list[bytes], labels: np.ndarray, epochs: int = 24, seed: int = 7) -> ToxicityModel:
         random, numbers = np.random.default_rng(seed), {}
         documents = [
             np.array([numbers.setdefault(word, len(numbers)) for word in alphanumeric_words(text)], np.int32)
@@ -58,7 +58,11 @@ class ToxicityModel:
         documents, labels = [d for d in documents if len(d)], np.asarray(labels, int)[used]
         if len(np.unique(labels)) < 2:
             return self
-        seen = Counter(chain.from_iterable(set(subwords(word)) for word in numbers))
+        in_documents = np.bincount(np.concatenate([np.unique(words) for words in documents])).tolist()
+        seen: Counter = Counter()
+        for word, n in zip(numbers, in_documents):
+            for gram in set(subwords(word)):
+                seen[gram] += n
         self.rows = {gram: row for row, gram in enumerate(g for g, n in seen.items() if n >= SEEN_IN)}
         none = len(self.rows)
         self.vectors = random.normal(0, 0.1, (none + 1, DIMENSIONS)).astype(np.float32)
@@ -144,23 +148,24 @@ def _window_means(scores: np.ndarray) -> np.ndarray:
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    per_class: int = 6000,
-    longest: int = 50_000,
+    per_class: int = 2500,
+    longest: int = 20_000,
     doc_id: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
 ) -> ToxicityModel:
-    """Fit a model on about `per_class` labelled documents of each class, of at most `longest` bytes.
+    """Fit a model on about `per_class` toxic and twice as many clean documents of at most `longest` bytes.
 
     Labels that are null or belong to no document are left out; if one document has several,
     toxic wins. With only one class, or none, every text with words scores 0.5.
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy(doc_id).agg(F.max(label).cast("int").alias("__toxic"))
-    chosen = bounded_sample(known, "__toxic", doc_id, per_class)
+    toxic = bounded_sample(known.where("__toxic = 1"), "__toxic", doc_id, per_class)
+    chosen = toxic.unionByName(bounded_sample(known.where("__toxic = 0"), "__toxic", doc_id, 2 * per_class))
     rows = (
         docs.select(doc_id, text)
         .where(F.octet_length(text) <= longest)
-        .join(F.broadcast(chosen), doc_id)  # about 2 * per_class ids
+        .join(F.broadcast(chosen), doc_id)  # about 3 * per_class ids
         .select(F.col(text), "__toxic")
         .collect()
     )
