@@ -51,7 +51,8 @@ def clock_or_number(cell: Column, parts: Column) -> Column:
         # offset 1 = last part, 2 = second last, 3 = third last
         return F.when(n >= offset, _leading_int(F.element_at(parts, n - offset + 1))).otherwise(F.lit(0).cast("long"))
 
-    clock = part(3) * 3600 + part(2) * 60 + part(1)
+    # A clock too long for a number gives null.
+    clock = F.try_add(F.try_add(F.try_multiply(part(3), F.lit(3600)), F.try_multiply(part(2), F.lit(60))), part(1))
     number = F.when(cell.rlike(_DECIMAL_NUMBER), cell.try_cast("double"))
     whole = F.when(F.abs(number) < 9.0e18, F.when(number < 0, F.ceil(number)).otherwise(F.floor(number)))
     # Text that is not a number gives 0; a number too large for an int gives null.
@@ -70,14 +71,14 @@ def parse_date(t: Column) -> Column:
 
     `t` should be a column reference: it is used several times in the expression.
     """
-    mdy = r"^(\d{1,2})[-/](\d{1,2})[-/](\d{4})$"
+    mdy = r"^(\d{1,2})([-/])(\d{1,2})\2(\d{4})$"
     mdy_iso = F.concat_ws(
         "-",
-        F.regexp_extract(t, mdy, 3),
+        F.regexp_extract(t, mdy, 4),
         F.lpad(F.regexp_extract(t, mdy, 1), 2, "0"),
-        F.lpad(F.regexp_extract(t, mdy, 2), 2, "0"),
+        F.lpad(F.regexp_extract(t, mdy, 3), 2, "0"),
     )
-    mon = r"^([A-Za-z]{3})\s+(\d{1,2}),?\s+(\d{4})$"
+    mon = r"^([A-Za-z]{3})\s+(\d{1,2})\s+(\d{4})$"
     mon_text = F.concat_ws(
         " ",
         F.initcap(F.lower(F.regexp_extract(t, mon, 1))),

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from switchyard.operators.scope import Filters
 from switchyard.plans import (
+    accounts,
     admin,
+    call_times,
     dashboard,
     exports,
     ingest,
@@ -413,3 +415,27 @@ def export_branch_health_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_agent_coaching_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_agent_coaching_csv(store(spark, data_dir), new_store_dir(spark, "export"))
+
+
+def user_staff_link(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.user_staff_link(store(spark, data_dir))
+
+
+def user_seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.user_seed_load(store(spark, data_dir))
+
+
+def staff_soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.staff_soft_delete(store(spark, data_dir))
+
+
+def roster_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.roster_load_ledger(store(spark, data_dir))
+
+
+def missed_call_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return call_times.missed_call_callbacks(store(spark, data_dir))
+
+
+def branch_peak_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return call_times.branch_peak_calls(store(spark, data_dir))

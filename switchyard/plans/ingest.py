@@ -29,12 +29,12 @@ from switchyard.operators.joins import derived_hint, lookup_join
 from switchyard.operators.shape import attach_scalar
 from switchyard.session import materialize
 from switchyard.plans.uploads import (
+    CDR_CELLS_SQL,
     INVALID_CDR_MESSAGE,
     SYSTEM_ROW_MESSAGE,
     UNMAPPED_MESSAGE,
-    CDR_CELLS_SQL,
     cleaned_cdr_rows,
-    first_wins_in_file,
+    taken_keys,
 )
 from switchyard.sources import uploads as src
 from switchyard.sources.tables import CDR_COLUMNS, CallStore
@@ -225,13 +225,15 @@ def load_cdr_uploads(upload_files: DataFrame, upload_rows: DataFrame, staff: Dat
     resolved = materialize(resolve_rows(valid, staff, branches))
     failed = rows.filter(F.col("call_direction").isNull())
 
-    # In-file first wins, then keys already in the store are duplicates too.
+    # The first row of a key over all files of the load wins, unless the store holds the key.
     ok = resolved.filter(~F.col("system_dropped"))
-    firsts = first_wins_in_file(ok.select("file_name", "row_number", "dedup_key"))
-    ok = ok.join(firsts.select("file_name", "row_number", "kept"), ["file_name", "row_number"], "inner")
-    stored = cdr_records.select("dedup_key").distinct().withColumn("_stored", F.lit(True))
-    ok = ok.join(stored, "dedup_key", "left").withColumn(
-        "inserted", F.col("kept") & F.col("_stored").isNull())
+    placed = ok.select("file_name", "row_number", "dedup_key").join(
+        per_file(files.select("file_name", "uploaded_at")), "file_name")
+    firsts = materialize(placed.groupBy("dedup_key").agg(
+        F.min(F.struct("uploaded_at", "file_name", "row_number")).alias("_first")))
+    winners = firsts.join(taken_keys(firsts, cdr_records), "dedup_key", "left_anti").select(
+        "_first.file_name", "_first.row_number", F.lit(True).alias("_wins"))
+    ok = ok.join(winners, ["file_name", "row_number"], "left").withColumn("inserted", F.col("_wins").isNotNull())
 
     tagged = (
         failed.select("file_name", "row_number", F.lit("failed").alias("status"), F.lit(False).alias("unmapped"),

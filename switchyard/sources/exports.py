@@ -43,6 +43,7 @@ def write_csv_file(df: DataFrame, order: list[Column], target: str) -> str:
     text_cols = [F.col(c).cast("string").alias(c) for c in df.columns]
     (df.orderBy(*order).select(*text_cols).coalesce(1).write
      .option("header", True).option("quoteAll", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").option("emptyValue", "").csv(parts))
     return _move_single_part(df.sparkSession, parts, target, ".csv")
 

@@ -25,6 +25,8 @@ TABLE_NAMES = [
     "deletion_log",
     "upload_files",
     "upload_rows",
+    "deactivation_requests",
+    "user_list",
 ]
 
 # Columns of cdr_records in stored order.

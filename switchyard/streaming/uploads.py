@@ -41,7 +41,8 @@ def load_micro_batch(spark: SparkSession, store_dir: str, output_dir: str, rows:
     before = streamed_calls(spark, output_dir)
     if before is not None:
         known = known.unionByName(before.filter(F.col("stream_batch") < batch_id).select(*CDR_COLUMNS))
-    result = load_cdr_uploads(store.upload_files, rows, store.staff, store.branches, known)
+    files = store.upload_files.join(rows.select("file_name").distinct(), "file_name", "left_semi")
+    result = load_cdr_uploads(files, rows, store.staff, store.branches, known)
     for name, df in (("calls", result.calls), ("ledger", result.ledger), ("issues", result.issues)):
         target = os.path.join(output_dir, name, f"stream_batch={batch_id}")
         df.write.mode("overwrite").parquet(target)
