@@ -30,7 +30,7 @@ class TestSuffixes:
         for item, (_, words) in enumerate(items):
             numbers = [self.numbers[word] for word in words]
             length = min(window, len(words))
-            for at in range(len(words) - length + 1):
+            for at in range(len(words) - length + 1 if words else 0):
                 keys.append(numbers[at : at + length] + [0] * (window - length))
                 self.item.append(item)
                 self.at.append(at)
