@@ -84,9 +84,9 @@ def nearest_neighbours(
     k: int = 20,
     sample: int = 20_000,
     copies: int = 4,
-    probes: int = 48,
+    probes: int = 96,
     margin: float = 0.15,
-    reach: float = 0.45,
+    reach: float = 0.6,
     vec_id: str = "vec_id",
     embedding: str = "embedding",
 ) -> DataFrame:
