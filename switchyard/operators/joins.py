@@ -16,18 +16,12 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
-_checked: dict[tuple[int, int], bool] = {}
-
-
 def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when df has at most max_rows rows (counting stops early past the bound).
 
-    The answer is remembered per plan, so one lookup table is counted once per session.
+    Counted anew each time, as a table may have grown since.
     """
-    key = (df.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _checked[key]
+    return df.limit(max_rows + 1).count() <= max_rows
 
 
 def bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -391,12 +391,12 @@ def _visible_sums(store: CallStore, users: DataFrame, calls: DataFrame, by: list
 
     branch_users = users.filter(~F.col("all_branches") & (F.col("role") != "staff")).select(
         *by, F.explode(F.array_distinct("allowed_branches")).alias("branch_id"))
-    part_branch = lookup_join(branch_users, per_branch, "branch_id", "inner").groupBy(*by).agg(
+    part_branch = branch_users.join(per_branch, "branch_id").groupBy(*by).agg(
         *[F.sum(c).alias(c) for c in sums])
 
     staff_users = users.filter((F.col("role") == "staff") & F.col("staff_filter").isNotNull()).select(
         *by, F.col("staff_filter").alias("staff_id"))
-    part_staff = lookup_join(staff_users, per_staff, "staff_id", "inner").drop("staff_id")
+    part_staff = staff_users.join(per_staff, "staff_id").drop("staff_id")
 
     return part_all.unionByName(part_branch).unionByName(part_staff)
 
@@ -426,7 +426,7 @@ def manager_dashboard(store: CallStore, top_agents: int = 20) -> DataFrame:
 
     per_branch = calls.groupBy("branch_id").agg(*base_counts("total_calls"))
     sums = [c for c in per_branch.columns if c != "branch_id"]
-    user_branch = lookup_join(pairs, per_branch, "branch_id", "inner")
+    user_branch = pairs.join(per_branch, "branch_id")
 
     kp = kpi_columns(users.select("user_id").join(
         user_branch.groupBy("user_id").agg(*[F.sum(c).alias(c) for c in sums]), "user_id", "left"), ["user_id"])
@@ -442,14 +442,14 @@ def manager_dashboard(store: CallStore, top_agents: int = 20) -> DataFrame:
                    F.coalesce(F.col("branch_name"), F.col("branch_id").cast("string")).alias("label"), *metric_cols)
 
     per_hour = calls.filter(F.col("hour").isNotNull()).groupBy("branch_id", "hour").agg(*base_counts("total_calls"))
-    hr = lookup_join(pairs, per_hour, "branch_id", "inner").groupBy("user_id", "hour").agg(
+    hr = pairs.join(per_hour, "branch_id").groupBy("user_id", "hour").agg(
         *[F.sum(c).alias(c) for c in sums])
     hr = kpi_columns(hr, ["user_id", "hour"])
     hr = hr.select("user_id", F.lit("hour").alias("section"), F.col("hour").alias("rank"),
                    F.col("hour").cast("string").alias("label"), *metric_cols)
 
     groups = agent_groups(calls)
-    ag = _named_user_agents(store, lookup_join(pairs, groups, "branch_id", "inner"))
+    ag = _named_user_agents(store, pairs.join(groups, "branch_id"))
     wa = Window.partitionBy("user_id").orderBy(*agent_order())
     ag = ag.withColumn("rank", F.row_number().over(wa)).filter(F.col("rank") <= top_agents)
     ag = ag.select("user_id", F.lit("agent").alias("section"), "rank", F.col("staff_name").alias("label"),

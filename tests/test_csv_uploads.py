@@ -40,3 +40,16 @@ def test_round_trip_keeps_cells_and_numbers(spark, tmp_path):
                if r["file_name"] == "2026-03-01_calls.csv"}
     assert [cleaned[n]["call_direction"] for n in (2, 3, 4, 5)] == ["Inbound", "Outbound", "Inbound", None]
     assert cleaned[3]["user"] == "Al  Two" and cleaned[3]["duration_secs"] == 45
+
+
+def test_wide_files_and_other_separators_are_read_whole(spark, tmp_path):
+    wide = [f"Column {i}" for i in range(100)]
+    (tmp_path / "wide.csv").write_text(",".join(wide) + "\n" + ",".join(map(str, range(100))) + "\n")
+    for name, sep in {"semi colon.csv": ";", "tab.csv": "\t", "bar.csv": "|"}.items():
+        (tmp_path / name).write_text(sep.join(["User", "Notes, other", "Direction"]) + "\r\n" + sep.join(["A", f'"x{sep}y"', "in"]) + "\r\n")
+    files, rows = read_csv_uploads(spark, str(tmp_path))
+    assert {r["file_name"]: len(r["header"]) for r in files.collect()} == {
+        "wide.csv": 100, "semi colon.csv": 3, "tab.csv": 3, "bar.csv": 3}
+    assert {r["file_name"]: r["cells"] for r in rows.collect()} == {
+        "wide.csv": [str(i) for i in range(100)], "semi colon.csv": ["A", "x;y", "in"],
+        "tab.csv": ["A", "x\ty", "in"], "bar.csv": ["A", "x|y", "in"]}
