@@ -6,9 +6,8 @@ holding the lowest matching staff id. The roster is a dimension, so these tables
 bounded by the number of staff (at most five suffix rows per member) and are broadcast
 after a size check; the calls never shuffle for resolution.
 
-Branch names found *inside* another text (hunt-group names, numbered seats) need a
-containment test, which is a nested-loop join; it is run over the distinct names only,
-against the broadcast branch list, and joined back by name.
+Branch names found *inside* another text (hunt-group names, numbered seats) are equi-joined
+too: each distinct name is cut into its substrings of the lengths that branch names have.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.functions.text import digits, norm, norm_compact
-from switchyard.functions.upload_fields import HUNT_NAME_PATTERN, POSITION_WORDS
+from switchyard.functions.upload_fields import HUNT_NAME_PATTERN, POSITION_WORDS, is_system_user, last_digits
 from switchyard.operators.joins import bounded, lookup_join
 from switchyard.operators.shape import attach_scalar
 
@@ -118,24 +117,31 @@ def contained_branch(names: DataFrame, name_col: str, branches: DataFrame, hint=
     Output: name_col, b_id, b_name, b_dm (only names with a match).
     """
     distinct = names.select(name_col).distinct().withColumn("_compact", norm_compact(F.col(name_col)))
-    keys = (hint or bounded)(branch_keys(branches))
-    hits = distinct.join(keys, F.col("_compact").contains(F.col("b_key")), "inner")
+    keys = branch_keys(branches)
+    lengths = keys.agg(F.collect_set(F.length("b_key")).alias("_lengths"))
+    parts = F.expr("""array_distinct(flatten(transform(filter(_lengths, n -> n <= length(_compact)),
+        n -> transform(sequence(1, length(_compact) - n + 1), s -> substring(_compact, s, n)))))""")
+    pieces = attach_scalar(distinct, lengths).select(name_col, F.explode(parts).alias("b_key"))
+    hits = pieces.join((hint or bounded)(keys), "b_key")
     return hits.groupBy(name_col).agg(F.min_by(F.struct("b_id", "b_name", "b_dm"), F.col("b_id")).alias("b")).select(
         name_col, "b.*")
 
 
+def agents_of_branches(staff: DataFrame) -> DataFrame:
+    """Active staff of a branch with a 5-digit extension and a name other than 'main'."""
+    return active(staff).filter(
+        F.col("extension").rlike(r"^[0-9]{5}$")
+        & (F.lower(F.regexp_replace(F.col("name"), r"(?U)^\s+|\s+$", "")) != "main")
+        & F.col("branch_id").isNotNull())
+
+
 def modal_prefixes(staff: DataFrame, branches: DataFrame) -> DataFrame:
     """Per active branch: the most common 4-digit prefix of its agents' 5-digit extensions.
 
-    Agents are active staff of the branch with a 5-digit extension and a name other than
-    'main'; ties go to the prefix of the lowest-id agent. Columns: branch_id, prefix,
-    prefix_count, agents.
+    Ties go to the prefix of the lowest-id agent. Columns: branch_id, prefix, prefix_count,
+    agents.
     """
-    agents = active(staff).filter(
-        F.col("extension").rlike(r"^[0-9]{5}$")
-        & (F.lower(F.regexp_replace(F.col("name"), r"(?U)^\s+|\s+$", "")) != "main")
-        & F.col("branch_id").isNotNull())
-    agents = agents.join(active(branches).select(F.col("id").alias("branch_id")), "branch_id", "left_semi")
+    agents = agents_of_branches(staff).join(active(branches).select(F.col("id").alias("branch_id")), "branch_id", "left_semi")
     per_prefix = agents.groupBy("branch_id", F.substring("extension", 1, 4).alias("prefix")).agg(
         F.count(F.lit(1)).alias("n"), F.min("id").alias("first_id"))
     return per_prefix.groupBy("branch_id").agg(
@@ -145,6 +151,48 @@ def modal_prefixes(staff: DataFrame, branches: DataFrame) -> DataFrame:
              F.col("agents").cast("long").alias("agents"))
 
 
+def with_system_users(rows: DataFrame, staff: DataFrame, branches: DataFrame, suffixes: DataFrame,
+                      roster) -> DataFrame:
+    """Resolve hunt-group, auto-attendant and main-line users of upload rows.
+
+    The first that applies: the agent at the answering extension; the branch named inside the
+    user name; the branch of the agent whom the called number belongs to; a seat named after
+    the last 5 digits of the called (else the calling) number. Adds _u1 (the user's new name;
+    other users keep theirs), _staff0, _hg_branch0, _hg_dm0 and system_dropped (nothing
+    applies). The names are read from rows a second time, so rows should be stored ones.
+    """
+    c = F.col
+    df = rows.withColumn("_u0", c("user_name"))
+    df = df.withColumn("_sys", (c("_u0") != "") & is_system_user(c("_u0")))
+    df = with_suffix_match(df, F.when(c("_sys"), c("answered_ext")), "_ext_staff", suffixes, roster)
+    names = rows.filter((c("user_name") != "") & is_system_user(c("user_name"))).select(c("user_name").alias("_u0"))
+    found = contained_branch(names, "_u0", branches, roster).select(
+        "_u0", c("b_id").alias("_sb_id"), c("b_name").alias("_sb_name"), c("b_dm").alias("_sb_dm"))
+    df = lookup_join(df, found, "_u0", "left")
+    df = with_suffix_match(df, F.when(c("_sys"), c("called_tn")), "_called_staff", suffixes, roster)
+    df = df.join(roster(staff.select(c("id").alias("_called_staff"), c("branch_id").alias("_cs_branch"),
+                                     c("dm_id").alias("_cs_dm"))), "_called_staff", "left")
+    df = df.join(roster(active(branches).select(c("id").alias("_cs_branch"), c("name").alias("_cs_branch_name"))),
+                 "_cs_branch", "left")
+    seat_digits = F.when(digits(c("called_tn")) != "", last_digits(c("called_tn"), 5)).otherwise(
+        last_digits(c("calling_tn"), 5))
+    by_ext = c("_sys") & c("_ext_staff").isNotNull()
+    by_branch = c("_sys") & ~by_ext & c("_sb_id").isNotNull()
+    by_called = c("_sys") & ~by_ext & ~by_branch & c("_cs_branch").isNotNull()
+    as_seat = c("_sys") & ~by_ext & ~by_branch & ~by_called
+    return df.select(
+        *rows.columns,
+        (as_seat & (seat_digits == "")).alias("system_dropped"),
+        F.when(by_ext, c("_ext_staff")).alias("_staff0"),
+        F.when(by_branch, c("_sb_id")).when(by_called, c("_cs_branch")).alias("_hg_branch0"),
+        F.when(by_branch, c("_sb_dm")).when(by_called, c("_cs_dm")).alias("_hg_dm0"),
+        F.when(by_branch, F.concat(F.lit("HG-"), c("_sb_name")))
+        .when(by_called, F.concat(F.lit("HG-"), F.coalesce(c("_cs_branch_name"), c("_cs_branch").cast("string"))))
+        .when(as_seat & (seat_digits != ""), F.concat(F.lit("HG-Seat-"), seat_digits))
+        .otherwise(c("_u0")).alias("_u1"),
+    )
+
+
 # A seat position word at the end of a name.
 POSITION_PATTERN = "(?i)(" + "|".join(POSITION_WORDS) + r")\s*$"
 
@@ -175,7 +223,7 @@ def numbered_positions(names: DataFrame, name_col: str, staff: DataFrame, branch
     seats = seats.join(h(prefixes), "b_id", "left")
     ext = F.concat(F.col("prefix"), F.col("position").cast("string"))
     seats = seats.withColumn("_ext", ext)
-    by_ext = active(staff).groupBy(F.col("branch_id").alias("b_id"), F.col("extension").alias("_ext")).agg(
+    by_ext = agents_of_branches(staff).groupBy(F.col("branch_id").alias("b_id"), F.col("extension").alias("_ext")).agg(
         F.min("id").alias("staff_id"))
     seats = seats.join(h(by_ext), ["b_id", "_ext"], "left")
     return seats.select(name_col, F.col("position").cast("int").alias("position"), F.col("b_id").alias("branch_id"),

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchyard.functions.text import digits, norm, nullif_empty
-from switchyard.functions.upload_fields import is_system_user, last_digits
+from switchyard.functions.upload_fields import is_system_user
 from switchyard.operators import resolve as rs
 from switchyard.operators.joins import derived_hint, lookup_join
 from switchyard.operators.shape import attach_scalar
@@ -33,6 +33,7 @@ from switchyard.plans.uploads import (
     INVALID_CDR_MESSAGE,
     SYSTEM_ROW_MESSAGE,
     UNMAPPED_MESSAGE,
+    call_key,
     cleaned_cdr_rows,
     taken_keys,
 )
@@ -49,7 +50,7 @@ CAP_BUCKET_ROWS = 10_000
 def resolve_rows(rows: DataFrame, staff: DataFrame, branches: DataFrame) -> DataFrame:
     """Resolve each cleaned row (with a direction) to staff, branch and manager.
 
-    Adds: raw_user_name (final name, null if empty), staff_id, branch_id, dm_id,
+    Adds: dedup_key, raw_user_name (final name, null if empty), staff_id, branch_id, dm_id,
     system_dropped (a system row with no usable number), unmapped (nothing resolved).
     """
     c = F.col
@@ -57,46 +58,8 @@ def resolve_rows(rows: DataFrame, staff: DataFrame, branches: DataFrame) -> Data
     roster = derived_hint(staff, branches)
     staff_attr = staff.select(F.col("id").alias("_sid"), F.col("branch_id").alias("_s_branch"),
                               F.col("dm_id").alias("_s_dm"))
-    active_branch_names = rs.active(branches).select(F.col("id").alias("_cs_branch"),
-                                                     F.col("name").alias("_cs_branch_name"))
-
-    df = rows.withColumn("_u0", c("user_name"))
-    df = df.withColumn("_sys", (c("_u0") != "") & is_system_user(c("_u0")))
-
-    # System rows, step 1: agent by the answered-by extension.
-    df = rs.with_suffix_match(df, F.when(c("_sys"), c("answered_ext")), "_ext_staff", suffixes, roster)
-    # Step 2: a branch whose name occurs inside the system name.
-    # Name-level lookups are computed on the distinct names of the input rows, not on the
-    # joined plan, so each is a small job over already-materialised rows.
-    sys_names = rows.filter((c("user_name") != "") & is_system_user(c("user_name"))).select(
-        c("user_name").alias("_u0"))
-    found = rs.contained_branch(sys_names, "_u0", branches, roster).select(
-        "_u0", F.col("b_id").alias("_sb_id"), F.col("b_name").alias("_sb_name"), F.col("b_dm").alias("_sb_dm"))
-    df = lookup_join(df, found, "_u0", "left")
-    # Step 3: the agent owning the called number, for that agent's branch.
-    df = rs.with_suffix_match(df, F.when(c("_sys"), c("called_tn")), "_called_staff", suffixes, roster)
-    df = df.join(roster(staff_attr.select(F.col("_sid").alias("_called_staff"), F.col("_s_branch").alias("_cs_branch"),
-                                          F.col("_s_dm").alias("_cs_dm"))), "_called_staff", "left")
-    df = df.join(roster(active_branch_names), "_cs_branch", "left")
-    seat_digits = F.when(digits(c("called_tn")) != "", last_digits(c("called_tn"), 5)).otherwise(
-        last_digits(c("calling_tn"), 5))
-
-    by_ext = c("_sys") & c("_ext_staff").isNotNull()
-    by_sys_branch = c("_sys") & ~by_ext & c("_sb_id").isNotNull()
-    by_called = c("_sys") & ~by_ext & c("_sb_id").isNull() & c("_called_staff").isNotNull() & c(
-        "_cs_branch").isNotNull()
-    as_seat = c("_sys") & ~by_ext & ~by_sys_branch & ~by_called
-    df = df.select(
-        "*",
-        F.when(as_seat & (seat_digits == ""), F.lit(True)).otherwise(F.lit(False)).alias("system_dropped"),
-        F.when(by_ext, c("_ext_staff")).alias("_staff0"),
-        F.when(by_sys_branch, c("_sb_id")).when(by_called, c("_cs_branch")).alias("_hg_branch0"),
-        F.when(by_sys_branch, c("_sb_dm")).when(by_called, c("_cs_dm")).alias("_hg_dm0"),
-        F.when(by_sys_branch, F.concat(F.lit("HG-"), c("_sb_name")))
-        .when(by_called, F.concat(F.lit("HG-"), F.coalesce(c("_cs_branch_name"), c("_cs_branch").cast("string"))))
-        .when(as_seat, F.concat(F.lit("HG-Seat-"), seat_digits))
-        .otherwise(c("_u0")).alias("_u1"),
-    )
+
+    df = rs.with_system_users(rows, staff, branches, suffixes, roster)
 
     # Hunt-group roll-up of still unresolved hunt-like names.
     df = attach_scalar(df, rs.hunt_targets(staff, branches))
@@ -143,6 +106,7 @@ def resolve_rows(rows: DataFrame, staff: DataFrame, branches: DataFrame) -> Data
     unmapped = c("_staff3").isNull() & c("_hg_branch3").isNull()
     out = df.select(
         *rows.columns,
+        call_key(c("_u1")).alias("dedup_key"),
         nullif_empty(c("_u1")).alias("raw_user_name"),
         c("_staff3").alias("staff_id"),
         F.when(force, c("o_branch")).otherwise(F.coalesce(c("_s_branch"), c("_hg_branch3"))).alias("branch_id"),
@@ -473,7 +437,8 @@ a AS (SELECT s.id, s.branch_id, substr(s.extension, 1, 4) AS prefix FROM staff s
 pc AS (SELECT branch_id, prefix, count(*) AS n, min(id) AS first_id FROM a GROUP BY branch_id, prefix),
 pre AS (SELECT branch_id, prefix FROM (SELECT *, row_number() OVER (PARTITION BY branch_id
     ORDER BY n DESC, first_id) AS rn FROM pc) WHERE rn = 1),
-ext AS (SELECT branch_id, extension, min(id) AS sid FROM staff WHERE active GROUP BY branch_id, extension)
+ext AS (SELECT branch_id, extension, min(id) AS sid FROM staff WHERE active
+    AND regexp_full_match(extension, '[0-9]{{5}}') AND lower(trim(name)) <> 'main' GROUP BY branch_id, extension)
 SELECT hit.user_name, CAST(hit.position AS INTEGER) AS position, hit.bid AS branch_id, ext.sid AS staff_id
 FROM hit LEFT JOIN pre ON pre.branch_id = hit.bid
 LEFT JOIN ext ON ext.branch_id = hit.bid AND ext.extension = pre.prefix || CAST(hit.position AS VARCHAR)

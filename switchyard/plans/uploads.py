@@ -10,11 +10,12 @@ The views below are projections and filters of it, so a rule is written once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.functions import upload_fields as uf
-from switchyard.operators.joins import bounded, lookup_join
+from switchyard.operators import resolve as rs
+from switchyard.operators.joins import bounded, derived_hint, lookup_join
 from switchyard.session import materialize
 from switchyard.sources import uploads as src
 from switchyard.sources.keywords import CDR_HEADER_KEYWORDS, MAPPING_HEADER_KEYWORDS
@@ -35,7 +36,7 @@ def cleaned_cdr_rows(upload_files: DataFrame, upload_rows: DataFrame, accepted_o
     answered_ext, duration, date, time, source_file, caller_id_name, calling_tn, called_tn,
     local_call_id, remote_call_id, call_result), and call_direction, is_answered,
     duration_secs, call_date, call_time, hour, user_name (blank users filled from the
-    staff-side number), is_system, dedup_key.
+    staff-side number), is_system.
 
     The fields are derived in stages: each stage refers to the previous stage's columns by
     name, so a cell's cleaning expression is evaluated once per row and the generated code
@@ -58,11 +59,26 @@ def cleaned_cdr_rows(upload_files: DataFrame, upload_rows: DataFrame, accepted_o
         uf.hour_of(c("time")).alias("hour"),
         uf.is_system_user(c("user")).alias("is_system"),
     )
-    named = typed.withColumn(
+    return typed.withColumn(
         "user_name", uf.stand_in_user(c("user"), c("call_direction"), c("calling_tn"), c("called_tn")))
-    key = uf.dedup_key(c("local_call_id"), c("remote_call_id"), c("call_direction"), c("user_name"),
-                       c("call_date"), c("time"), c("duration_secs"), c("calling_tn"), c("called_tn"))
-    return named.withColumn("dedup_key", F.when(c("call_direction").isNotNull(), key))
+
+def call_key(user: Column) -> Column:
+    """The key by which a cleaned row's call is stored once; user is its name after hunt groups,
+    attendants and main lines were resolved."""
+    c = F.col
+    return uf.dedup_key(c("local_call_id"), c("remote_call_id"), c("call_direction"), user, c("call_date"),
+                        F.coalesce(c("call_time"), F.lit("")), c("duration_secs"), c("calling_tn"), c("called_tn"))
+
+
+def keyed_rows(store: CallStore) -> DataFrame:
+    """file_name, row_number and dedup_key of every row of CDR files with a direction, stored
+    once because its readers need it more than once."""
+    rows = materialize(_store_rows(store).filter(F.col("call_direction").isNotNull()).select(
+        "file_name", "row_number", "local_call_id", "remote_call_id", "call_direction", "user_name", "call_date",
+        "call_time", "duration_secs", "calling_tn", "called_tn", "answered_ext"))
+    roster = derived_hint(store.staff, store.branches)
+    named = rs.with_system_users(rows, store.staff, store.branches, rs.suffix_keys(store.staff), roster)
+    return materialize(named.select("file_name", "row_number", call_key(F.col("_u1")).alias("dedup_key")))
 
 
 def _store_rows(store: CallStore, accepted_only: bool = False, keep_raw: bool = False) -> DataFrame:
@@ -135,8 +151,7 @@ def upload_row_payloads(store: CallStore) -> DataFrame:
 
 
 def upload_dedup_keys(store: CallStore) -> DataFrame:
-    rows = _store_rows(store).filter(F.col("call_direction").isNotNull())
-    return rows.select("file_name", "row_number", "dedup_key")
+    return keyed_rows(store)
 
 
 def first_wins_in_file(rows: DataFrame) -> DataFrame:
@@ -152,10 +167,7 @@ def first_wins_in_file(rows: DataFrame) -> DataFrame:
 
 
 def dedup_first_wins_in_file(store: CallStore) -> DataFrame:
-    # The keys feed both the aggregation and the join back: computed once, not twice.
-    rows = materialize(_store_rows(store).filter(F.col("call_direction").isNotNull()).select(
-        "file_name", "row_number", "dedup_key"))
-    return first_wins_in_file(rows).select("file_name", "row_number", "dedup_key", "kept",
+    return first_wins_in_file(keyed_rows(store)).select("file_name", "row_number", "dedup_key", "kept",
                                            "first_row_number")
 
 
@@ -177,10 +189,7 @@ def store_conflicts(rows: DataFrame, cdr_records: DataFrame) -> DataFrame:
 
 
 def store_conflict_rows(store: CallStore) -> DataFrame:
-    # The keys are used for the probe and for the answer: computed once.
-    rows = materialize(_store_rows(store).filter(F.col("call_direction").isNotNull()).select(
-        "file_name", "row_number", "dedup_key"))
-    return store_conflicts(rows, store.cdr_records).select("file_name", "row_number", "dedup_key",
+    return store_conflicts(keyed_rows(store), store.cdr_records).select("file_name", "row_number", "dedup_key",
                                                            "existing_id")
 
 
@@ -300,35 +309,66 @@ t AS (SELECT *,
     FROM s),
 u AS (SELECT *, CASE WHEN user <> '' THEN user ELSE right(regexp_replace(
     CASE WHEN call_direction = 'Inbound' THEN called_tn ELSE calling_tn END, '[^0-9]', '', 'g'), 7) END AS user_name
-    FROM t),
-k AS (SELECT *, CASE WHEN call_direction IS NOT NULL THEN sha256(
+    FROM t)"""
+
+
+def _digits_sql(x: str) -> str:
+    return f"regexp_replace(coalesce({x}, ''), '[^0-9]', '', 'g')"
+
+
+def _extension_match_sql(number: str) -> str:
+    return f"""(SELECT file_name, row_number, arg_max(sid, l) AS sid FROM sys
+    JOIN sx ON length({number}) >= l AND right({number}, l) = suffix GROUP BY file_name, row_number)"""
+
+
+# Rows with their call keys: system users count under the name of what they resolve to.
+CALL_KEYS_SQL = CLEANED_CDR_ROWS_SQL + f""",
+sd AS (SELECT id, {_digits_sql('extension')} AS e FROM staff WHERE active),
+sx AS (SELECT l, right(e, l) AS suffix, min(id) AS sid FROM sd, (SELECT unnest([3, 4, 5, 6, 7]) AS l)
+    WHERE length(e) >= l GROUP BY 1, 2),
+sys AS (SELECT DISTINCT file_name, row_number, user_name, {_digits_sql('answered_ext')} AS answering,
+    {_digits_sql('called_tn')} AS called, {_digits_sql('calling_tn')} AS calling
+    FROM u WHERE is_system AND call_direction IS NOT NULL),
+bk AS (SELECT id, name, replace({_norm_sql('name')}, ' ', '') AS k FROM branches WHERE active),
+inside AS (SELECT user_name, arg_min(name, id) AS name FROM (SELECT DISTINCT user_name FROM sys)
+    JOIN bk ON length(k) >= 3 AND contains(replace({_norm_sql('user_name')}, ' ', ''), k) GROUP BY user_name),
+named AS (SELECT sys.file_name, sys.row_number, CASE WHEN a.sid IS NOT NULL THEN sys.user_name
+      WHEN inside.name IS NOT NULL THEN 'HG-' || inside.name
+      WHEN s.branch_id IS NOT NULL THEN 'HG-' || coalesce(b.name, CAST(s.branch_id AS VARCHAR))
+      WHEN called || calling <> '' THEN 'HG-Seat-' || right(CASE WHEN called <> '' THEN called ELSE calling END, 5)
+      ELSE sys.user_name END AS key_user
+    FROM sys LEFT JOIN {_extension_match_sql('answering')} a USING (file_name, row_number)
+    LEFT JOIN inside ON inside.user_name = sys.user_name
+    LEFT JOIN {_extension_match_sql('called')} c USING (file_name, row_number)
+    LEFT JOIN staff s ON s.id = c.sid LEFT JOIN bk b ON b.id = s.branch_id),
+k AS (SELECT u.file_name, u.row_number, sha256(
     CASE WHEN local_call_id <> '' OR remote_call_id <> '' THEN concat_ws('|', local_call_id, remote_call_id, call_direction)
-    ELSE concat_ws('|', user_name, call_direction, coalesce(strftime(call_date, '%Y-%m-%d'), ''), time,
-                   CAST(duration_secs AS VARCHAR), calling_tn, called_tn) END) END AS dedup_key
-    FROM u)"""
+    ELSE concat_ws('|', coalesce(key_user, user_name), call_direction, coalesce(strftime(call_date, '%Y-%m-%d'), ''), time,
+                   CAST(duration_secs AS VARCHAR), calling_tn, called_tn) END) AS dedup_key
+    FROM u LEFT JOIN named USING (file_name, row_number) WHERE call_direction IS NOT NULL)"""
 
-PARSE_UPLOAD_DURATIONS_SQL = CLEANED_CDR_ROWS_SQL + "\nSELECT file_name, row_number, duration_secs FROM k"
-NORMALIZE_UPLOAD_DATES_SQL = CLEANED_CDR_ROWS_SQL + "\nSELECT file_name, row_number, call_date FROM k"
+PARSE_UPLOAD_DURATIONS_SQL = CLEANED_CDR_ROWS_SQL + "\nSELECT file_name, row_number, duration_secs FROM u"
+NORMALIZE_UPLOAD_DATES_SQL = CLEANED_CDR_ROWS_SQL + "\nSELECT file_name, row_number, call_date FROM u"
 NORMALIZE_UPLOAD_DIRECTIONS_SQL = CLEANED_CDR_ROWS_SQL + (
-    "\nSELECT file_name, row_number, call_direction AS direction FROM k")
-UPLOAD_ANSWERED_FLAGS_SQL = CLEANED_CDR_ROWS_SQL + "\nSELECT file_name, row_number, is_answered AS answered FROM k"
-SYSTEM_USER_ROWS_SQL = CLEANED_CDR_ROWS_SQL + "\nSELECT file_name, row_number, user AS user_name, is_system FROM k"
-UPLOAD_CALL_HOURS_SQL = CLEANED_CDR_ROWS_SQL + "\nSELECT file_name, row_number, call_time, hour FROM k"
-BLANK_USER_FILL_SQL = CLEANED_CDR_ROWS_SQL + "\nSELECT file_name, row_number, user_name FROM k"
-UPLOAD_DEDUP_KEYS_SQL = CLEANED_CDR_ROWS_SQL + (
-    "\nSELECT file_name, row_number, dedup_key FROM k WHERE call_direction IS NOT NULL")
-DEDUP_FIRST_WINS_IN_FILE_SQL = CLEANED_CDR_ROWS_SQL + """
+    "\nSELECT file_name, row_number, call_direction AS direction FROM u")
+UPLOAD_ANSWERED_FLAGS_SQL = CLEANED_CDR_ROWS_SQL + "\nSELECT file_name, row_number, is_answered AS answered FROM u"
+SYSTEM_USER_ROWS_SQL = CLEANED_CDR_ROWS_SQL + "\nSELECT file_name, row_number, user AS user_name, is_system FROM u"
+UPLOAD_CALL_HOURS_SQL = CLEANED_CDR_ROWS_SQL + "\nSELECT file_name, row_number, call_time, hour FROM u"
+BLANK_USER_FILL_SQL = CLEANED_CDR_ROWS_SQL + "\nSELECT file_name, row_number, user_name FROM u"
+UPLOAD_DEDUP_KEYS_SQL = CALL_KEYS_SQL + (
+    "\nSELECT file_name, row_number, dedup_key FROM k")
+DEDUP_FIRST_WINS_IN_FILE_SQL = CALL_KEYS_SQL + """
 SELECT file_name, row_number, dedup_key,
   row_number = min(row_number) OVER (PARTITION BY file_name, dedup_key) AS kept,
   min(row_number) OVER (PARTITION BY file_name, dedup_key) AS first_row_number
-FROM k WHERE call_direction IS NOT NULL"""
-STORE_CONFLICT_ROWS_SQL = CLEANED_CDR_ROWS_SQL + """
+FROM k"""
+STORE_CONFLICT_ROWS_SQL = CALL_KEYS_SQL + """
 SELECT k.file_name, k.row_number, k.dedup_key, s.id AS existing_id
-FROM k JOIN cdr_records s ON s.dedup_key = k.dedup_key WHERE k.call_direction IS NOT NULL"""
+FROM k JOIN cdr_records s ON s.dedup_key = k.dedup_key"""
 INVALID_DIRECTION_ISSUES_SQL = CLEANED_CDR_ROWS_SQL + """
 SELECT k.file_name, k.row_number, 'invalid_cdr_row' AS issue_type, 'high' AS severity,
   'CDR row has no recognizable direction.' AS message, k.user AS raw_user
-FROM k JOIN p ON p.file_name = k.file_name WHERE p.pos_direction IS NOT NULL AND k.call_direction IS NULL"""
+FROM u k JOIN p ON p.file_name = k.file_name WHERE p.pos_direction IS NOT NULL AND k.call_direction IS NULL"""
 MAPPING_ROW_VALIDATION_SQL = f"""WITH {_cells_sql('mapping', MAPPING_HEADER_KEYWORDS)}
 SELECT file_name, row_number, 'invalid_mapping_row' AS issue_type, 'high' AS severity,
   'Mapping row is missing branch name or district manager.' AS message

@@ -114,9 +114,27 @@ def read(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def system_name(user: str, row: dict, staff: list[dict], branches: list[dict]) -> str:
+    """The name under which a hunt-group, attendant or main-line user's call is keyed."""
+    if not is_system(user) or staff_by_suffix(staff, row["answered_ext"])[0]:
+        return user
+    text = norm(user).replace(" ", "")
+    for b in branches:
+        key = norm(b["name"]).replace(" ", "")
+        if b["active"] and len(key) >= 3 and key in text:
+            return "HG-" + b["name"]
+    called = staff_by_suffix(staff, row["called_tn"])[0]
+    branch = next((s["branch_id"] for s in staff if s["id"] == called), None)
+    if branch is not None:
+        return "HG-" + next((b["name"] for b in branches if b["id"] == branch and b["active"]), str(branch))
+    seat = digits(row["called_tn"]) or digits(row["calling_tn"])
+    return "HG-Seat-" + seat[-5:] if seat else user
+
+
 def cdr_rows(data_dir: str) -> list[dict]:
     """Every distinct row of CDR files with its derived fields."""
     files = {f["file_name"]: f for f in read(data_dir, "upload_files") if f["kind"] == "cdr"}
+    staff, branches = read(data_dir, "staff"), sorted(read(data_dir, "branches"), key=lambda b: b["id"])
     seen = set()
     out = []
     for r in read(data_dir, "upload_rows"):
@@ -140,7 +158,7 @@ def cdr_rows(data_dir: str) -> list[dict]:
         if row["local_call_id"] or row["remote_call_id"]:
             parts = [row["local_call_id"], row["remote_call_id"], d or ""]
         else:
-            parts = [user, d or "", call_date.isoformat() if call_date else "", row["time"], str(secs),
+            parts = [system_name(user, row, staff, branches), d or "", call_date.isoformat() if call_date else "", row["time"], str(secs),
                      row["calling_tn"], row["called_tn"]]
         out.append({
             "file_name": r["file_name"], "row_number": r["row_number"], "cells": row, "direction": d,

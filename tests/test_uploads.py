@@ -166,7 +166,8 @@ def test_modal_prefix_and_positions(spark, sf_dir):
                          if len(bf.norm(v["name"]).replace(" ", "")) >= 3 and bf.norm(v["name"]).replace(" ", "") in key)
         assert r["branch_id"] == matches[0]
         want_ext = got[r["branch_id"]]["prefix"] + str(r["position"]) if r["branch_id"] in got else None
-        ids = [s["id"] for s in staff if s["branch_id"] == r["branch_id"] and s["extension"] == want_ext]
+        ids = [s["id"] for s in staff if s["branch_id"] == r["branch_id"] and s["extension"] == want_ext
+               and s["name"].strip().lower() != "main"]
         assert r["staff_id"] == (min(ids) if ids else None)
 
 
