@@ -21,6 +21,7 @@ from switchyard.plans import (
     mapping,
     quality,
     recovery,
+    rematch,
     scoring,
     table_functions,
     uploads,
@@ -28,6 +29,7 @@ from switchyard.plans import (
 from switchyard.session import apply_job_conf
 from switchyard.sources.store_writer import new_store_dir
 from switchyard.sources.tables import CallStore
+from switchyard.streaming.rollup import read_call_rollup, start_call_rollup
 
 # Filter set of the filtered-kpis job: the inbound calls nobody answered in spring 2026.
 SPRING_MISSED = Filters(start="2026-03-01", end="2026-05-31", direction="Inbound", outcome="missed")
@@ -439,3 +441,20 @@ def missed_call_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_peak_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_times.branch_peak_calls(store(spark, data_dir))
+
+
+def reresolve_stored_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rematch.reresolve_stored_calls(store(spark, data_dir), new_store_dir(spark, "rematch"))
+
+
+def roster_record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return admin.roster_record_upsert(store(spark, data_dir), new_store_dir(spark, "roster-records"))
+
+
+def stream_call_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly rollup after a stream has taken in every stored call."""
+    apply_job_conf(spark)
+    folder = new_store_dir(spark, "call-rollup")
+    # As a pattern, the path may be one file or a folder of files.
+    start_call_rollup(spark, f"{data_dir}/cdr_records{{.parquet}}", f"{folder}/rollup", f"{folder}/progress").awaitTermination()
+    return read_call_rollup(spark, f"{folder}/rollup")

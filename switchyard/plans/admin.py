@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchyard.functions.text import first_word_key, nullif_empty, to_username
-from switchyard.operators.joins import lookup_join
+from switchyard.operators.joins import derived_hint, lookup_join
 from switchyard.operators.shape import attach_scalar, top_k
 from switchyard.plans.mapping import manager_ids
+from switchyard.plans.uploads import MAPPING_CELLS_SQL, _norm_sql
+from switchyard.session import materialize
+from switchyard.sources.keywords import MAPPING_HEADER_KEYWORDS
+from switchyard.sources.store_writer import write_table
 from switchyard.sources.tables import CallStore
+from switchyard.sources.uploads import field_cells
 
 BATCH_LIST_SIZE = 100
 ISSUE_LIST_SIZE = 500
@@ -160,3 +165,56 @@ def upsert_mapping_records(store: CallStore, records: DataFrame) -> tuple[DataFr
         F.current_timestamp().alias("created_at"), F.current_timestamp().alias("updated_at"))
     staff = store.staff.unionByName(new_staff.select(*store.staff.columns))
     return dm_table, branches, staff
+
+
+def roster_records(store: CallStore) -> DataFrame:
+    """The rows of accepted mapping files as administrators' records, with a reason where refused.
+
+    record_no orders them by upload time, file and row. Empty cells are null. A record needs a
+    branch name, a manager and a whole Branch # above 0.
+    """
+    headers = {field: keywords[:1] for field, keywords in MAPPING_HEADER_KEYWORDS.items()}
+    cells = field_cells(store.upload_files, store.upload_rows, "mapping", headers, accepted_only=True)
+    uploaded = derived_hint(store.upload_files, per_row=1)(store.upload_files.select("file_name", "uploaded_at"))
+    number = F.when(F.col("branch_id").rlike("^[0-9]+$"), F.col("branch_id").try_cast("long"))
+    reason = (F.when(F.col("branch_name") == "", F.lit("no branch name"))
+              .when(F.col("dm_name") == "", F.lit("no district manager"))
+              .when(F.coalesce(number, F.lit(0)) <= 0, F.lit("Branch # is not a whole number above 0")))
+    texts = [nullif_empty(F.col(name)).alias(name) for name in headers if name not in ("branch_id", "cdr_name")]
+    return cells.join(uploaded, "file_name").select(
+        F.struct("uploaded_at", "file_name", "row_number").alias("record_no"), number.alias("branch_id"), *texts,
+        F.when(F.col("cdr_name") != "", F.array("cdr_name")).alias("cdr_aliases"), reason.alias("refused"))
+
+
+def roster_record_upsert(store: CallStore, out_dir: str) -> DataFrame:
+    """Apply the roster records and return the branches they touched.
+
+    Writes the new district_managers, branches and staff tables and the refused records to
+    out_dir. Columns: the branch as stored afterwards, its manager's key and name, and
+    staff_added, the number of staff rows that its records added.
+    """
+    records = materialize(roster_records(store))
+    accepted = records.filter(F.col("refused").isNull())
+    managers, branches, staff = upsert_mapping_records(store, accepted)
+    managers = write_table(managers, out_dir, "district_managers")
+    branches = write_table(branches, out_dir, "branches")
+    write_table(staff, out_dir, "staff")
+    write_table(records.filter(F.col("refused").isNotNull()).select("record_no.*", "refused"), out_dir, "refused_records")
+    added = accepted.groupBy("branch_id").agg(F.count("staff_name").alias("staff_added"))
+    names = managers.select(F.col("id").alias("dm_id"), F.col("key").alias("dm_key"), F.col("name").alias("dm_name"))
+    touched = branches.withColumnRenamed("id", "branch_id").join(added, "branch_id")
+    return touched.join(names, "dm_id").select(
+        "branch_id", "name", "dm_key", "dm_name", "address", "phone", "fax", "opened", "staff_added")
+
+
+ROSTER_RECORD_UPSERT_SQL = MAPPING_CELLS_SQL + f""",
+rec AS (SELECT CAST(branch_id AS BIGINT) AS bid, c.*, row_number() OVER (ORDER BY uploaded_at, file_name, row_number) AS n,
+    split_part({_norm_sql('dm_name')}, ' ', 1) AS dm_key
+    FROM c JOIN upload_files f USING (file_name)
+    WHERE regexp_matches(lower(file_name), '\\.(csv|xlsx|xlsm)$') AND branch_name <> '' AND dm_name <> ''
+      AND regexp_full_match(branch_id, '0*[1-9][0-9]*')),
+m AS (SELECT dm_key, arg_max(dm_name, n) AS dm_name FROM rec GROUP BY dm_key),
+b AS (SELECT bid, max(n) AS n, count(*) FILTER (WHERE staff_name <> '') AS staff_added FROM rec GROUP BY bid)
+SELECT b.bid AS branch_id, branch_name AS name, dm_key, m.dm_name, nullif(address, '') AS address,
+  nullif(phone, '') AS phone, nullif(fax, '') AS fax, nullif(opened, '') AS opened, staff_added
+FROM b JOIN rec USING (n) JOIN m USING (dm_key)"""
