@@ -443,6 +443,10 @@ def branch_peak_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_times.branch_peak_calls(store(spark, data_dir))
 
 
+def land_raw_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.land_raw_exports(store(spark, data_dir), new_store_dir(spark, "raw-exports"))
+
+
 def reresolve_stored_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return rematch.reresolve_stored_calls(store(spark, data_dir), new_store_dir(spark, "rematch"))
 

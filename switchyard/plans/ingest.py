@@ -38,7 +38,9 @@ from switchyard.plans.uploads import (
     taken_keys,
 )
 from switchyard.sources import uploads as src
-from switchyard.sources.tables import CDR_COLUMNS, CallStore
+from switchyard.sources.layout import MONTH_COLUMN, call_month
+from switchyard.sources.raw_uploads import read_raw_uploads
+from switchyard.sources.tables import CDR_COLUMNS, CallStore, table_path
 
 # Stored issue detail per file is capped; the counters stay exact.
 ISSUE_CAP = 2000
@@ -133,9 +135,12 @@ def resolve_system_rows(store: CallStore) -> DataFrame:
 
 @dataclass
 class LoadResult:
-    """What a load produces: new calls, issue rows and one ledger row per file."""
+    """What a load produces: new calls, issue rows and one ledger row per file.
+
+    landed holds the new calls with the row_number of the line that each came from."""
 
     calls: DataFrame
+    landed: DataFrame
     issues: DataFrame
     ledger: DataFrame
     tagged: DataFrame
@@ -230,7 +235,7 @@ def load_cdr_uploads(upload_files: DataFrame, upload_rows: DataFrame, staff: Dat
     spans = attach_scalar(spans, max_id).select("file_name", (F.col("_max_id") + F.col("_base")).alias("_base"))
     new = ok.filter("inserted")
     new = new.join(per_file(spans), "file_name", "inner").join(per_file(ids), "file_name", "left")
-    calls = new.select(
+    landed = new.select(
         (F.col("_base") + F.col("row_number")).cast("long").alias("id"),
         "call_date", "call_time", F.col("call_direction").alias("direction"),
         nullif_empty(F.col("call_result")).alias("call_result"), F.col("is_answered").alias("answered"),
@@ -241,11 +246,11 @@ def load_cdr_uploads(upload_files: DataFrame, upload_rows: DataFrame, staff: Dat
         nullif_empty(F.col("caller_id_name")).alias("caller_id_name"),
         nullif_empty(F.col("local_call_id")).alias("local_call_id"),
         nullif_empty(F.col("remote_call_id")).alias("remote_call_id"), "raw_payload",
-        F.lit(None).cast("timestamp").alias("deleted_at"),
-    ).select(*CDR_COLUMNS)
+        F.lit(None).cast("timestamp").alias("deleted_at"), "row_number",
+    )
 
     issues = _issues(tagged, per_file(ids), issue_cap)
-    return LoadResult(calls=calls, issues=issues, ledger=ledger, tagged=tagged)
+    return LoadResult(calls=landed.select(*CDR_COLUMNS), landed=landed, issues=issues, ledger=ledger, tagged=tagged)
 
 
 def _issues(tagged: DataFrame, ids: DataFrame, cap: int) -> DataFrame:
@@ -286,6 +291,37 @@ def _ledger(files, gate, required, counts, ids) -> DataFrame:
     )
 
 
+def append_load(result: LoadResult, store: CallStore, out_dir: str) -> DataFrame:
+    """Append a load's calls, issues and ledger rows to the tables under out_dir, and return
+    its calls with their row_number.
+
+    out_dir may be the store's own folder, if its tables are folders of files. The calls are
+    stored first, since the load must not see them when it is read again.
+    """
+    landed = materialize(result.landed)
+    last = store.ingestion_issues.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_last"))
+    issues = attach_scalar(materialize(result.issues), last).withColumn(
+        "id", F.col("_last") + 1 + F.monotonically_increasing_id())
+    tables = {"cdr_records": landed, "ingestion_issues": issues, "ingestion_batches": materialize(result.ledger)}
+    for name, rows in tables.items():
+        stored = store.table(name)
+        by_month = [MONTH_COLUMN] if MONTH_COLUMN in stored.columns else []
+        if by_month:
+            rows = rows.withColumn(MONTH_COLUMN, call_month(F.col("call_date")))
+        rows.select(*(F.col(f.name).cast(f.dataType) for f in stored.schema)).write.mode("append").partitionBy(
+            *by_month).parquet(table_path(out_dir, name))
+    return landed
+
+
+def land_raw_exports(store: CallStore, out_dir: str) -> DataFrame:
+    """Load the stored raw export files, append the result to the tables under out_dir, and
+    return the new calls: each call once over all files and the calls already stored."""
+    files, rows = read_raw_uploads(store.raw_uploads)
+    landed = append_load(load_cdr_uploads(files, rows, store.staff, store.branches, store.cdr_records), store, out_dir)
+    return landed.select("dedup_key", F.col("source_file").alias("file_name"), "row_number", "direction", "call_date",
+                         "duration_secs", "calling_tn", "called_tn")
+
+
 def load_store_uploads(store: CallStore) -> LoadResult:
     return load_cdr_uploads(store.upload_files, store.upload_rows, store.staff, store.branches, store.cdr_records)
 

@@ -25,6 +25,7 @@ TABLE_NAMES = [
     "deletion_log",
     "upload_files",
     "upload_rows",
+    "raw_uploads",
     "deactivation_requests",
     "user_list",
 ]
