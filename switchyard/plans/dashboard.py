@@ -25,7 +25,7 @@ from switchyard.operators.calls import (
     outbound,
 )
 from switchyard.operators.joins import lookup_join
-from switchyard.operators.scope import ALL_BRANCH_ROLES, Filters, Scope, scoped
+from switchyard.operators.scope import ALL_BRANCH_ROLES, DIRECTIONS, Filters, Scope, scoped
 from switchyard.operators.shape import attach_scalar, top_k_per_value
 from switchyard.sources.tables import CallStore
 
@@ -213,11 +213,9 @@ def outbound_outcomes(store: CallStore, scope: Scope | None = None, filters: Fil
 def longest_call_by_direction(store: CallStore, scope: Scope | None = None, filters: Filters | None = None):
     """The longest live call of each direction (ties to the smallest id)."""
     calls = scoped(store.cdr_records, scope, filters, with_direction=False).filter(inbound() | outbound())
-    pick = F.max_by(
-        F.struct("id", "duration_secs", "calling_tn", "called_tn", "call_date", "staff_id", "raw_user_name"),
-        F.struct(F.col("duration_secs"), -F.col("id")),
-    ).alias("c")
-    best = calls.groupBy("direction").agg(pick).select("direction", "c.*")
+    best = top_k_per_value(calls.select("direction", "id", "duration_secs", "calling_tn", "called_tn", "call_date",
+                                        "staff_id", "raw_user_name"),
+                           "direction", list(DIRECTIONS), 1, [F.col("duration_secs").desc(), F.col("id")])
     staff = store.staff.select(F.col("id").alias("staff_id"), F.col("name").alias("staff_name"))
     return lookup_join(best, staff, "staff_id", "left").select(
         "direction", "id", "duration_secs", "calling_tn", "called_tn",

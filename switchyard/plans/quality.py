@@ -102,11 +102,12 @@ def unmapped_staff_names(store: CallStore, limit: int = TOP_NAMES) -> DataFrame:
     calls = live(store.cdr_records).filter(
         F.col("staff_id").isNull() & F.col("branch_id").isNotNull() & F.col("raw_user_name").isNotNull())
     per_name = calls.groupBy(F.col("raw_user_name").alias("name")).agg(
-        F.count(F.lit(1)).alias("calls"),
-        F.min_by(F.coalesce(F.col("calling_tn"), F.col("called_tn")), F.col("id")).alias("sample_tn"),
-    )
+        F.count(F.lit(1)).alias("calls"), F.min("id").alias("id"))
     order = [F.col("calls").desc(), F.col("name").asc()]
-    return top_k(per_name, limit, order).orderBy(*order)
+    # The sample number is fetched for the listed names only, from each one's first call.
+    numbers = calls.select("id", F.coalesce("calling_tn", "called_tn").alias("sample_tn"))
+    top = F.broadcast(top_k(per_name, limit, order))  # at most `limit` rows
+    return numbers.join(top, "id").select("name", "calls", "sample_tn").orderBy(*order)
 
 
 # ------------------------------------------------------------------ reference SQL

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-from switchyard.sources.tables import TABLE_NAMES
+from switchyard.sources.tables import CDR_COLUMNS, CDR_SCHEMA, TABLE_NAMES
 
 
 def duck_for(data_dir: str):
@@ -76,3 +76,9 @@ def assert_same_rows(spark_df, con, sql, ordered: bool = False):
     assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
     for i, (a, b) in enumerate(zip(got, want)):
         assert a == b, f"row {i} differs:\n spark {a}\n duck  {b}"
+
+
+def made_up_calls(spark, rows):
+    """Stored calls from a few given columns; the others are null."""
+    full = [tuple(row.get(name) for name in CDR_COLUMNS) for row in rows]
+    return spark.createDataFrame(full, CDR_SCHEMA)

@@ -4,21 +4,15 @@ import datetime as dt
 from collections import Counter
 
 import brute_force as bf
-from helpers import assert_same_rows
+from helpers import assert_same_rows, made_up_calls
 
 from switchyard import jobs
 from switchyard.functions.text import norm
 from switchyard.plans import admin, rematch
-from switchyard.sources.tables import CDR_COLUMNS, CDR_SCHEMA, CallStore
+from switchyard.sources.tables import CallStore
 from switchyard.streaming.rollup import CALL_ROLLUP_SQL, hourly_totals, read_call_rollup, start_call_rollup
 
 
-def made_up_calls(spark, rows):
-    """Stored calls from a few given columns; the others are null."""
-    full = [tuple(row.get(name) for name in CDR_COLUMNS) for row in rows]
-    return spark.createDataFrame(full, CDR_SCHEMA)
-
-
 def test_each_rule_finds_its_agent(spark, tmp_path):
     store = str(tmp_path)
     # Made-up roster and calls.
