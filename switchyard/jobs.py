@@ -353,7 +353,7 @@ def resolve_system_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_cdr_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.ingest_cdr_uploads(store(spark, data_dir))
+    return ingest.ingest_cdr_uploads(store(spark, data_dir), new_store_dir(spark, "load"))
 
 
 def ingest_file_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,7 +371,7 @@ def mapping_dm_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mapping_branch_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mapping.mapping_branch_upsert(store(spark, data_dir))
+    return mapping.mapping_branch_upsert(store(spark, data_dir), new_store_dir(spark, "branches"))
 
 
 def mapping_staff_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,7 +383,7 @@ def seed_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_mapping_upload(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mapping.ingest_mapping_upload(store(spark, data_dir))
+    return mapping.ingest_mapping_upload(store(spark, data_dir), new_store_dir(spark, "roster"))
 
 
 # ---------------------------------------------------------------- maintenance and exports

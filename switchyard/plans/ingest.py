@@ -326,9 +326,10 @@ def load_store_uploads(store: CallStore) -> LoadResult:
     return load_cdr_uploads(store.upload_files, store.upload_rows, store.staff, store.branches, store.cdr_records)
 
 
-def ingest_cdr_uploads(store: CallStore) -> DataFrame:
-    """The calls a load of every uploaded CDR file appends to cdr_records."""
-    return load_store_uploads(store).calls
+def ingest_cdr_uploads(store: CallStore, out_dir: str) -> DataFrame:
+    """Load every uploaded CDR file, append the calls, issues and ledger rows to the tables under
+    out_dir, and return the new calls."""
+    return append_load(load_store_uploads(store), store, out_dir).select(*CDR_COLUMNS)
 
 
 def ingest_file_counters(store: CallStore) -> DataFrame:
