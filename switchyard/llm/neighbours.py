@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by inner product, with balanced posting lists."""
+"""Exact nearest neighbours by inner product, with balanced posting lists."""
 
 from __future__ import annotations
 
@@ -13,49 +13,21 @@ from pyspark.sql import functions as F
 from switchyard.llm.sampling import bounded_sample
 from switchyard.session import materialize
 
-LIST_SIZE = 256
+LIST_SIZE = 2048
 MOST_LISTS = 8192
-GROUP_SIZE = 4096
+GROUP_SIZE = 2048
+FIRST_LISTS = 8  # read before the others, to learn how near a neighbour must be
 
 
-class CentroidGraph:
-    """Cluster centres, each linked to its nearest ones, searched by walking the links."""
+class Centres:
+    """Cluster centres and the distances of vectors from all of them."""
 
-    def __init__(self, centres: np.ndarray, links: int = 16, entries: int = 48):
+    def __init__(self, centres: np.ndarray):
         self.centres, self.norms = centres, (centres**2).sum(axis=1)
-        near = [
-            np.argpartition(self.norms - 2 * centres[at : at + 512] @ centres.T, min(links, len(centres) - 1), axis=1)[:, : links + 1]
-            for at in range(0, len(centres), 512)
-        ]
-        self.links = np.concatenate(near)
-        self.entries = np.linspace(0, len(centres) - 1, min(entries, len(centres))).astype(int)
-
-    def search(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `width` nearest centres found for each vector, nearest first, and their distances."""
-        width = min(width, len(self.centres))
-        rows, squares = np.arange(len(vectors))[:, None], (vectors**2).sum(axis=1)[:, None]
-
-        def distances(nodes):
-            products = np.einsum("qd,qnd->qn", vectors, self.centres[nodes])
-            return np.maximum(self.norms[nodes] - 2 * products + squares, 0)
-
-        beam = np.broadcast_to(self.entries, (len(vectors), len(self.entries)))
-        best = np.full((len(vectors), width), -1)
-        while True:
-            order = np.argsort(distances(beam), axis=1, kind="stable")
-            nodes = np.take_along_axis(beam, order, axis=1)
-            # Keep each node once: repeats stand side by side after sorting by number.
-            by_node = np.argsort(nodes, axis=1, kind="stable")
-            same = np.zeros(nodes.shape, bool)
-            same[rows, by_node[:, 1:]] = np.diff(np.take_along_axis(nodes, by_node, axis=1), axis=1) == 0
-            nodes = np.take_along_axis(nodes, np.argsort(same, axis=1, kind="stable"), axis=1)[:, :width]
-            if nodes.shape == best.shape and (nodes == best).all():
-                break
-            best = nodes
-            beam = np.concatenate([nodes, self.links[nodes[:, :8]].reshape(len(vectors), -1)], axis=1)
-        found = distances(best)
-        order = np.argsort(found, axis=1, kind="stable")
-        return np.take_along_axis(best, order, axis=1), np.sqrt(np.take_along_axis(found, order, axis=1))
+
+    def distances(self, vectors: np.ndarray) -> np.ndarray:
+        squares = (vectors**2).sum(axis=1)[:, None] - 2 * vectors @ self.centres.T + self.norms
+        return np.sqrt(np.maximum(squares, 0))
 
 
 def balanced_centres(sample: np.ndarray, leaves: int, seed: int = 3) -> np.ndarray:
@@ -83,10 +55,6 @@ def nearest_neighbours(
     is_query,
     k: int = 20,
     sample: int = 20_000,
-    copies: int = 4,
-    probes: int = 96,
-    margin: float = 0.15,
-    reach: float = 0.6,
     vec_id: str = "vec_id",
     embedding: str = "embedding",
 ) -> DataFrame:
@@ -97,12 +65,14 @@ def nearest_neighbours(
     are neighbours of each other. Vectors that are null, zero, hold null or non-finite
     components or differ in length from most others take no part.
 
-    Centres of about 256 vectors each come from a sample of bounded size. One more component
+    Centres of about 2048 vectors each come from a sample of bounded size. One more component
     gives all vectors the same length, so that the largest product is the shortest distance.
-    Every vector is filed under its nearest centre, and up to `copies` ones within `margin` of
-    that distance. A query reads the lists of the centres within `reach` of its nearest one,
-    at most `probes`. Long lists and many queries of one list are cut into groups of 4096, so a
-    very common vector does not fill one task. With a single list the search is exact.
+    Every vector is filed under its nearest centre. A query first reads the lists of its 8
+    nearest centres. The k-th best vector there says how near a neighbour must be, and the query
+    then reads every other list whose radius lets it hold one, so no neighbour is missed. Where
+    vectors form no clusters that is most lists, and the work grows with queries times vectors.
+    Long lists and many queries of one list are cut into groups of 2048, so a very common vector
+    does not fill one task.
     """
     context = vectors.sparkSession.sparkContext
     x = F.transform(F.col(embedding), lambda value: value.cast("double"))
@@ -120,63 +90,97 @@ def nearest_neighbours(
     lists = min(MOST_LISTS, max(1, total // LIST_SIZE))
     chosen = bounded_sample(clean.withColumn("all", F.lit(1)), "all", "row", sample).select("x").collect() if total else []
     centres = balanced_centres(lifted(np.array([row[0] for row in chosen])), lists) if chosen else np.zeros((1, size + 1))
-    graph = context.broadcast(CentroidGraph(centres))
-
-    def file_under(batches: Iterator[pa.RecordBatch], asking: bool) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(at, 1024) for at in range(0, len(batch), 1024)):
-                points = np.array(part.column("x").flatten()).reshape(len(part), -1)
-                points = np.concatenate([points, np.zeros((len(part), 1))], axis=1) if asking else lifted(points)
-                nodes, away = graph.value.search(points, probes if asking else 16)
-                within = away <= (1 + (reach if asking else margin)) * away[:, :1]
-                within[:, : 4 if asking else 1] = True
-                within[:, probes if asking else copies :] = False
-                row, column = np.nonzero(within)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes[row, column].astype(np.int32)), *(part.column(c).take(pa.array(row)) for c in ("row", "id", "x"))],
-                    ["list", "row", "id", "x"],
-                )
-
-    kind = f"list int, row long, id {vectors.schema[vec_id].dataType.simpleString()}, x array<double>"
-    filed = materialize(clean.select("row", "id", "x").mapInArrow(lambda batches: file_under(batches, False), kind))
-    asked = materialize(clean.where("asks").select("row", "id", "x").mapInArrow(lambda batches: file_under(batches, True), kind))
-    cut = lambda df, name: df.groupBy("list").agg(F.ceil(F.count("*") / GROUP_SIZE).alias(name))
-    groups = F.broadcast(cut(filed, "parts").join(cut(asked, "blocks"), "list"))  # a row for each list
-    of = lambda n: F.pmod(F.xxhash64("row"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n).cast("int") - 1))
-    left = asked.join(groups, "list").select("list", every("parts").alias("part"), of("blocks").alias("block"), "row", "id", "x")
-    right = filed.join(groups, "list").select("list", of("parts").alias("part"), every("blocks").alias("block"), "row", "id", "x")
+    shared = context.broadcast(Centres(centres))
+
+    def matrix(table) -> np.ndarray:
+        x = table["x"]
+        return np.array((x.combine_chunks() if isinstance(x, pa.ChunkedArray) else x).flatten()).reshape(len(table), -1)
+
+    def parts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256))
+
+    def file_under(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts_of(batches):
+            away = shared.value.distances(lifted(matrix(part)))
+            columns = [pa.array(away.argmin(axis=1).astype(np.int32)), pa.array(away.min(axis=1)), *part.columns]
+            yield pa.RecordBatch.from_arrays(columns, ["list", "away", "row", "id", "x"])
+
+    id_kind = vectors.schema[vec_id].dataType.simpleString()
+    kind = f"row long, id {id_kind}, x array<double>"
+    filed = materialize(clean.select("row", "id", "x").mapInArrow(file_under, f"list int, away double, {kind}"))
+    radii = np.full(len(centres), -np.inf)
+    for number, away in filed.groupBy("list").agg(F.max("away")).collect():
+        radii[number] = away
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The lists that each query reads: the nearest ones, or after these all that can hold a better vector."""
+        for part in parts_of(batches):
+            points = matrix(part)
+            away = shared.value.distances(np.concatenate([points, np.zeros((len(part), 1))], axis=1))
+            again = "lists" in part.schema.names
+            if again:
+                least = part["least"].fill_null(-np.inf).to_numpy(zero_copy_only=False)
+                far = np.sqrt(np.maximum((points**2).sum(axis=1) + longest**2 - 2 * least, 0))
+                # A little more than the exact distance, for rounding.
+                reads = away - radii <= far[:, None] + 1e-6 * (away + longest)
+                seen = np.array(part["lists"].flatten()).reshape(len(part), -1)
+            else:
+                reads, seen = np.zeros(away.shape, bool), np.argsort(away, axis=1, kind="stable")[:, :FIRST_LISTS]
+            np.put_along_axis(reads, seen, not again, axis=1)
+            ends = np.concatenate(([0], reads.sum(axis=1).cumsum())).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.nonzero(reads)[1].astype(np.int32)))
+            names = ["row", "id", "x", "least"]
+            yield pa.RecordBatch.from_arrays([*map(part.column, names), lists], [*names, "lists"])
+
+    kind += ", least double, lists array<int>"
+    queries = clean.where("asks").select("row", "id", "x", F.lit(None).cast("double").alias("least"))
+    first = materialize(queries.mapInArrow(choose, kind))
 
     def compare(queries: pa.Table, others: pa.Table) -> pa.Table:
         others = others.sort_by([("id", "ascending"), ("row", "ascending")])
-        matrix = lambda table: np.array(table["x"].combine_chunks().flatten()).reshape(len(table), -1)
         q, x = matrix(queries), matrix(others)
         own, rows = queries["row"].to_numpy(), others["row"].to_numpy()
-        found = []
+        least = queries["least"].combine_chunks().fill_null(-np.inf).to_numpy(zero_copy_only=False) / longest**2 - 1e-11
+        found = [np.zeros((2, 0), int)]
         for at in range(0, len(q) if len(x) else 0, 256):
             # Rounding makes equal vectors tie, whatever the order of the sums.
             scores = np.round(q[at : at + 256] @ x.T / longest**2, 12)
             scores[own[at : at + 256, None] == rows] = -np.inf
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            query = np.repeat(np.arange(at, at + len(scores)), best.shape[1])
-            real = np.take_along_axis(scores, best, axis=1).ravel() > -np.inf
-            found.append(np.stack([query[real], best.ravel()[real]]))
-        query, other = np.concatenate(found, axis=1) if found else np.zeros((2, 0), int)
+            limit = least[at : at + 256]
+            if len(x) > k:
+                limit = np.maximum(limit, np.partition(scores, -k, axis=1)[:, -k])
+            query, other = np.nonzero((scores >= limit[:, None]) & (scores > -np.inf))
+            order = np.lexsort((other, -scores[query, other], query))
+            query, other = query[order], other[order]
+            best = np.arange(len(query)) - np.searchsorted(query, query) < k
+            found.append(np.stack([at + query[best], other[best]]))
+        query, other = np.concatenate(found, axis=1)
         return pa.table({
             "query": queries["row"].take(pa.array(query)), "query_id": queries["id"].take(pa.array(query)),
             "row": others["row"].take(pa.array(other)), "id": others["id"].take(pa.array(other)),
             "score": (q[query] * x[other]).sum(axis=1),
         })
 
-    id_kind = vectors.schema[vec_id].dataType.simpleString()
-    keys = ("list", "part", "block")
-    near = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
-        compare, f"query long, query_id {id_kind}, row long, id {id_kind}, score double"
-    )
-    best_first = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("id"), "row")
-    return (
-        near.dropDuplicates(["query", "row"])
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", F.col("id").alias(vec_id), "score")
-    )
+    def read_lists(asked: DataFrame) -> DataFrame:
+        """The k best vectors of each list for each query that reads it."""
+        asked = asked.withColumn("list", F.explode("lists")).drop("lists")
+        cut = lambda df, name: df.groupBy("list").agg(F.ceil(F.count("*") / GROUP_SIZE).alias(name))
+        groups = F.broadcast(cut(filed, "parts").join(cut(asked, "blocks"), "list"))  # a row for each list
+        of = lambda n: F.pmod(F.xxhash64("row"), F.col(n)).cast("int")
+        every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n).cast("int") - 1))
+        left = asked.join(groups, "list").select("list", every("parts").alias("part"), of("blocks").alias("block"), "row", "id", "x", "least")
+        right = filed.join(groups, "list").select("list", of("parts").alias("part"), every("blocks").alias("block"), "row", "id", "x")
+        keys = ("list", "part", "block")
+        return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
+            compare, f"query long, query_id {id_kind}, row long, id {id_kind}, score double"
+        )
+
+    def ranked(near: DataFrame) -> DataFrame:
+        best_first = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("id"), "row")
+        return near.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+
+    near = materialize(ranked(read_lists(first)))
+    least = near.where(F.col("rank") == k).select(F.col("query").alias("row"), F.col("score").alias("least"))
+    others = first.drop("least").join(least, "row", "left").select("row", "id", "x", "least", "lists")
+    further = read_lists(materialize(others.mapInArrow(choose, kind)))
+    return ranked(near.drop("rank").unionByName(further)).select("query_id", "rank", F.col("id").alias(vec_id), "score")

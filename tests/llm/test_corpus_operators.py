@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -145,6 +146,19 @@ def test_neighbours_match_brute_force_and_skip_unusable_vectors(spark):
         assert [r.vec_id for r in found.where(f"query_id = {q}").orderBy("rank").collect()] == [i for _, i in best]
 
 
+def test_neighbours_are_exact_beyond_the_nearest_lists(spark):
+    x = np.random.default_rng(9).normal(size=(40_000, 48)).round(3)
+    table = pa.table({"vec_id": np.arange(len(x)), "embedding": pa.array(list(x))})
+    found = nearest_neighbours(spark.createDataFrame(table), F.col("vec_id") % 1000 == 0, k=20).collect()
+    asked = np.arange(0, len(x), 1000)
+    scores = x[asked] @ x.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    assert {(r.query_id, r.rank, r.vec_id) for r in found} == {
+        (q, rank + 1, other) for q, row in zip(asked.tolist(), best.tolist()) for rank, other in enumerate(row)
+    }
+
+
 def test_toxicity_reaches_unseen_spellings():
     # Made-up insult and filler words.
     pick = random.Random(5)
