@@ -15,7 +15,7 @@ from switchyard.llm.components import connected_components
 from switchyard.llm.decontamination import benchmark_matches, decontaminate
 from switchyard.llm.language import identify
 from switchyard.llm.language_model import score_texts
-from switchyard.llm.licenses import scan_licenses
+from switchyard.llm.licenses import TEXT_PHRASES, license_text, scan_licenses
 from switchyard.llm.near_duplicates import drop_near_duplicates, fingerprint_groups, near_duplicates, simhash
 from switchyard.llm.neighbours import nearest_neighbours
 from switchyard.llm.packing import fill_bins, pack_documents, sequences
@@ -136,6 +136,14 @@ def test_licence_places(docs, spark):
     assert [r.n_words for r in found] == [5, 3, 1, 0, 0]
 
 
+def test_whole_licence_texts(spark):
+    # Each text as a comment below a made-up copyright line; then a sentence that licences share.
+    texts = {name: "Copyright 2020 A. Nyone\n" + license_text(name).replace("\n", "\n * ") for name in TEXT_PHRASES}
+    texts["none"] = "Permission is hereby granted, free of charge, to any person or organization. " * 3
+    found = scan_licenses(spark.createDataFrame(list(texts.items()), "name string, text string")).collect()
+    assert {r.name: [p.label for p in r.matches] for r in found} == {name: [name] for name in TEXT_PHRASES} | {"none": []}
+
+
 def test_neighbours_match_brute_force_and_skip_unusable_vectors(spark):
     x = np.random.default_rng(4).normal(size=(60, 4)).round(1).tolist()
     x[7] = x[8]
