@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import re
-
 import pyarrow as pa
+import regex
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +13,8 @@ from switchyard.llm.text import arrow_column, text_bytes
 
 UNDETERMINED = "und"
 PIECE = 2048
-SHORT = 400
-PASSAGE = 1000
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+PASSAGE = 500
+NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 def letters(text: str) -> bytes:
@@ -24,32 +22,27 @@ def letters(text: str) -> bytes:
     return NOT_LETTERS.sub(" ", text.lower()).strip().encode()
 
 
-def language_samples(
-    docs: DataFrame, documents: int = 400, excerpt: int = 400, text: str = "text", lang: str = "lang"
-) -> dict[str, bytes]:
-    """Sample text of each language: excerpts of about `documents` documents at most.
+def language_samples(docs: DataFrame, documents: int = 100, text: str = "text", lang: str = "lang") -> dict[str, bytes]:
+    """Sample text of each language: the whole texts of about `documents` documents at most.
 
-    Documents without a text or language are left out. Excerpts start at the middle, away from
-    shared headings.
+    Documents without a text or language are left out.
     """
     labelled = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(lang).alias("lang"), F.col(text).alias("text")
     )
-    half = (F.length("text") / 2).cast("int") + 1
-    rows = bounded_sample(labelled, "lang", "text", documents).select("lang", F.substring("text", half, F.lit(excerpt)))
     samples: dict[str, list[str]] = {}
-    for language, part in rows.distinct().collect():
-        samples.setdefault(language, []).append(part)
-    return {language: letters(" ".join(sorted(parts))) for language, parts in sorted(samples.items())}
+    for language, sample in bounded_sample(labelled, "lang", "text", documents).distinct().collect():
+        samples.setdefault(language, []).append(sample)
+    return {language: letters(" ".join(sorted(texts))) for language, texts in sorted(samples.items())}
 
 
 def identify(samples: dict[str, bytes], margin: float = 0.002):
     """A column function: struct of lang, score and accepted for a text.
 
     Only letters count, in lower case. The text is cut into pieces of 2048 bytes, so that the
-    language samples rather than the text's own repetitions decide, and each piece is
-    compressed with each language's sample as a raw-content dictionary. A short text is too
-    small to compress alone; what it adds to a passage of the language is measured instead.
+    language samples rather than the text's own repetitions decide. Each piece is compressed
+    with each language's sample as a raw-content dictionary. As a few words are too little to
+    compress alone, what counts is how much a piece adds to a short passage of the language.
     The smallest total wins. The score is the share of the runner-up's size that it saves,
     stretched to 0..1; accepted is false where that share is under `margin`. Texts that are
     null or have no letter, and all texts if there is no sample, are `und` with score 0 and
@@ -59,19 +52,18 @@ def identify(samples: dict[str, bytes], margin: float = 0.002):
     def make():
         import zstandard
 
-        quick, added = [], []
+        languages = []
         for language, sample in samples.items():
             cut = len(sample) - min(PASSAGE, len(sample) // 2)
-            for found, level, size, content in ((quick, 3, PIECE, sample), (added, 9, PASSAGE, sample[:cut])):
-                parameters = zstandard.ZstdCompressionParameters.from_level(
-                    level, source_size=size, dict_size=len(content),
-                    write_content_size=False, write_checksum=False, write_dict_id=False,
-                )
-                dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                dictionary.precompute_compress(compression_params=parameters)
-                compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
-                passage = b"" if found is quick else sample[cut:] + b" "
-                found.append((language, compress, passage, len(compress(passage)) if passage else 0))
+            parameters = zstandard.ZstdCompressionParameters.from_level(
+                5, source_size=PASSAGE + PIECE, dict_size=cut,
+                write_content_size=False, write_checksum=False, write_dict_id=False,
+            )
+            dictionary = zstandard.ZstdCompressionDict(sample[:cut], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            dictionary.precompute_compress(compression_params=parameters)
+            compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
+            passage = sample[cut:] + b" "
+            languages.append((language, compress, passage, len(compress(passage))))
 
         def judge(text: bytes) -> tuple[str, float, bool]:
             text = letters(text.decode())
@@ -80,7 +72,7 @@ def identify(samples: dict[str, bytes], margin: float = 0.002):
             pieces = [text[at : at + PIECE] for at in range(0, len(text), PIECE)]
             sizes = sorted(
                 (sum(len(compress(passage + piece)) - alone for piece in pieces), language)
-                for language, compress, passage, alone in (added if len(text) <= SHORT else quick)
+                for language, compress, passage, alone in languages
             )
             if len(sizes) == 1:
                 return sizes[0][1], 1.0, True

@@ -61,6 +61,10 @@ SPACE_RUN = re.compile(
 )
 
 
+# The one token outside the vocabulary's merges; its id follows theirs.
+END_OF_TEXT = b"<|endoftext|>"
+
+
 class ByteEncoder:
     """Encodes texts with a byte-level BPE vocabulary, remembering the ids of words seen before.
 
@@ -86,9 +90,13 @@ class ByteEncoder:
                 return ids
 
         self._encode, self._words = encode, Words()
+        self._end = array("I", [len(ranks)]).tobytes()
 
     def ids(self, text: bytes) -> bytes:
         """Token ids as consecutive little-endian unsigned 32-bit numbers."""
+        return self._end.join(map(self._plain_ids, text.split(END_OF_TEXT)))
+
+    def _plain_ids(self, text: bytes) -> bytes:
         if SPACE_RUN.search(text):
             return array("I", self._encode(text.decode())).tobytes()
         first, *rest = text.split(b" ")

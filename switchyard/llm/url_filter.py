@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MOST_BLOCKS = 1 << 16
+MOST_BLOCKS = 1 << 22
 ENTRIES_PER_BLOCK = 4
 
 
@@ -35,8 +35,8 @@ def judge_urls(urls: DataFrame, listed: DataFrame, url: str = "url", default: st
     the default verdict.
 
     A URL's possible rules are spelled out for the label counts and path lengths that occur in
-    the list and looked up in a blocked Bloom filter: one 64-bit word for each block, 512 KB at
-    most however long the list is. Only keys that pass are joined with the list, which removes
+    the list and looked up in a blocked Bloom filter: one 64-bit word for every four rules, up to
+    32 MB for 16 million rules; longer lists fill the same words further. Only keys that pass are joined with the list, which removes
     the false positives. Null URLs and those without :// have an empty host and path and no
     rule. Repeated rows stay; existing columns of the added names are replaced.
     """

@@ -179,7 +179,7 @@ def test_toxicity_reaches_unseen_spellings():
 
 def test_language_by_compression(spark):
     samples = {"en": b"the cat and the dog were in the house with their friends " * 9, "de": b"der hund und die katze waren mit ihren freunden im haus " * 9}
-    texts = ["The dog and the cat", "Die Katze und der Hund", "12 !!", None, ""]
+    texts = ["The dog and the cat", "Die Katze und der Hund", "12 !! ½ ² Ⅷ", None, ""]
     found = spark.createDataFrame([(t,) for t in texts], "text string").select(identify(samples)("text").alias("f")).select("f.*").collect()
     assert [r.lang for r in found] == ["en", "de", "und", "und", "und"] and not found[2].accepted
 
