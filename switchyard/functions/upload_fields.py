@@ -32,37 +32,45 @@ def _leading_int(part: Column) -> Column:
     return F.coalesce(F.when(lead != "", lead.try_cast("long")), F.lit(0).cast("long"))
 
 
+LONGEST = 2**63 - 1
+
+
 def parse_duration(cell: Column) -> Column:
-    """Duration text to whole seconds.
+    """Duration text to whole seconds, as stored.
 
     '' is 0. With ':' the last three parts are h, m, s (missing parts are leading zeros),
     each read as its leading integer, giving 3600h + 60m + s. Otherwise a decimal number is
-    truncated toward zero; other text is 0.
+    truncated toward zero; other text is 0. Durations beyond the range of an int are stored as
+    the nearest int.
     """
     parts = F.split(cell, ":")
-    return clock_or_number(cell, parts)
+    return stored_duration(clock_or_number(cell, parts))
+
+
+def stored_duration(seconds: Column) -> Column:
+    """Exact seconds as the int that is stored."""
+    return F.least(F.greatest(seconds, F.lit(-(2**31))), F.lit(2**31 - 1)).cast("int")
 
 
 def clock_or_number(cell: Column, parts: Column) -> Column:
-    """parse_duration with the ':'-split parts given (a column reference, used many times)."""
+    """The exact seconds of a duration text, with its ':'-split parts given (a column reference,
+    used many times). What is too long for a long gives the largest long."""
     n = F.size(parts)
 
     def part(offset: int) -> Column:
         # offset 1 = last part, 2 = second last, 3 = third last
         return F.when(n >= offset, _leading_int(F.element_at(parts, n - offset + 1))).otherwise(F.lit(0).cast("long"))
 
-    # A clock too long for a number gives null.
     clock = F.try_add(F.try_add(F.try_multiply(part(3), F.lit(3600)), F.try_multiply(part(2), F.lit(60))), part(1))
     number = F.when(cell.rlike(_DECIMAL_NUMBER), cell.try_cast("double"))
     whole = F.when(F.abs(number) < 9.0e18, F.when(number < 0, F.ceil(number)).otherwise(F.floor(number)))
-    # Text that is not a number gives 0; a number too large for an int gives null.
-    secs = (
+    # Text that is not a number gives 0.
+    return (
         F.when(cell == "", F.lit(0).cast("long"))
-        .when(cell.contains(":"), clock)
+        .when(cell.contains(":"), F.coalesce(clock, F.lit(LONGEST)))
         .when(number.isNull() | F.isnan(number) | (F.abs(number) == float("inf")), F.lit(0).cast("long"))
-        .otherwise(whole.cast("long"))
+        .otherwise(F.coalesce(whole.cast("long"), F.lit(LONGEST)))
     )
-    return secs.try_cast("int")
 
 
 def parse_date(t: Column) -> Column:
@@ -152,7 +160,7 @@ def dedup_key(
     user: Column,
     date_col: Column,
     time_cell: Column,
-    duration_secs: Column,
+    exact_secs: Column,
     calling: Column,
     called: Column,
 ) -> Column:
@@ -167,7 +175,7 @@ def dedup_key(
         direction_col,
         F.coalesce(F.date_format(date_col, "yyyy-MM-dd"), F.lit("")),
         time_cell,
-        duration_secs.cast("string"),
+        exact_secs.cast("string"),
         calling,
         called,
     )

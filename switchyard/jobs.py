@@ -19,6 +19,7 @@ from switchyard.plans import (
     ingest,
     maintenance,
     mapping,
+    nightly,
     quality,
     recovery,
     rematch,
@@ -27,6 +28,7 @@ from switchyard.plans import (
     uploads,
 )
 from switchyard.session import apply_job_conf
+from switchyard.sources.published import publish_tables
 from switchyard.sources.store_writer import new_store_dir
 from switchyard.sources.tables import CallStore
 from switchyard.streaming.rollup import read_call_rollup, start_call_rollup
@@ -392,15 +394,14 @@ DELETE_USER = "data-steward"
 
 
 def delete_batch_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    st = store(spark, data_dir)
-    batch = maintenance.largest_batch(st) or ""
-    plan = maintenance.delete_batch(st, batch, DELETE_USER)
-    return maintenance.apply_batch_deletion(plan, new_store_dir(spark, "delete-batch"))
+    tables = ["cdr_records", "ingestion_issues", "ingestion_batches", "deletion_log"]
+    st = publish_tables(store(spark, data_dir), new_store_dir(spark, "delete-batch"), tables)
+    return maintenance.publish_batch_deletion(st, maintenance.largest_batch(st) or "", DELETE_USER)
 
 
 def remap_unmapped_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    plan = maintenance.remap_unmapped_names(store(spark, data_dir))
-    return maintenance.apply_remap(plan, new_store_dir(spark, "remap"))
+    tables = ["cdr_records", "ingestion_issues", "staff", "branches", "remap_requests"]
+    return maintenance.publish_remap(publish_tables(store(spark, data_dir), new_store_dir(spark, "remap"), tables))
 
 
 def export_calls_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,7 +449,14 @@ def land_raw_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reresolve_stored_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rematch.reresolve_stored_calls(store(spark, data_dir), new_store_dir(spark, "rematch"))
+    tables = ["cdr_records", "staff", "branches"]
+    return rematch.publish_rematch(publish_tables(store(spark, data_dir), new_store_dir(spark, "rematch"), tables))
+
+
+def nightly_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily report after a nightly run over the stored raw exports."""
+    tables = ["cdr_records", "ingestion_issues", "ingestion_batches", "staff", "branches", "raw_uploads"]
+    return nightly.nightly_publish(publish_tables(store(spark, data_dir), new_store_dir(spark, "nightly"), tables))
 
 
 def roster_record_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Data maintenance: deleting a load batch into an archive, and remapping raw agent names.
 
-Both produce new versions of the affected tables (see `sources.store_writer`): the calls
-that stay, the archive rows, the remaining issues and ledger rows, and an audit row.
+Both plan new contents of the affected tables: the calls that stay, the archive rows, the
+remaining issues and ledger rows, and an audit row. In a published store (`sources.published`)
+only the months of the affected calls are written, and all tables change together; elsewhere
+whole new tables are written to another folder.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 from switchyard.operators.calls import live
 from switchyard.operators.joins import lookup_join
 from switchyard.operators.shape import attach_scalar
+from switchyard.sources.layout import call_month
+from switchyard.sources.published import Change, PublishedStore
 from switchyard.sources.store_writer import write_table
 from switchyard.sources.tables import CDR_COLUMNS, CallStore
 
@@ -65,6 +69,24 @@ def apply_batch_deletion(plan: BatchDeletion, out_dir: str) -> DataFrame:
     return archived
 
 
+def months_of(calls: DataFrame) -> list[str | None]:
+    """The call months that occur in calls."""
+    return [row[0] for row in calls.select(call_month(F.col("call_date"))).distinct().collect()]
+
+
+def publish_batch_deletion(store: PublishedStore, batch_id: str, user: str,
+                           run_time: datetime | None = None) -> DataFrame:
+    """Delete a load batch from a published store and return the archived calls."""
+    plan = delete_batch(store, batch_id, user, run_time)
+    change = Change(store)
+    change.append("cdr_records_archive", plan.archived)
+    change.replace_months(plan.cdr_records, months_of(plan.archived))
+    for name in ("ingestion_issues", "ingestion_batches", "deletion_log"):
+        change.replace(name, getattr(plan, name))
+    change.publish()
+    return plan.archived
+
+
 def largest_batch(store: CallStore) -> str | None:
     """The batch id with the most stored calls (ties: smallest id)."""
     top = store.cdr_records.filter(F.col("batch_id").isNotNull()).groupBy("batch_id").agg(
@@ -75,6 +97,7 @@ def largest_batch(store: CallStore) -> str | None:
 @dataclass
 class Remap:
     calls: DataFrame
+    months: DataFrame
     cdr_records: DataFrame
     staff: DataFrame
     ingestion_issues: DataFrame
@@ -118,9 +141,10 @@ def remap_unmapped_names(store: CallStore) -> Remap:
     replaced = {"staff_id": "_new_staff", "branch_id": "_new_branch", "dm_id": "_new_dm"}
     rewritten = targets.select(*[
         F.when(hit, F.col(replaced[c])).otherwise(F.col(c)).alias(c) if c in replaced else F.col(c)
-        for c in CDR_COLUMNS])
-    calls = live(cdr).join(decided, "raw_user_name", "inner").filter(
-        F.col("staff_id").isNull() | F.col("branch_id").isNull()).select(
+        for c in cdr.columns])
+    found = live(cdr).join(decided, "raw_user_name", "inner").filter(
+        F.col("staff_id").isNull() | F.col("branch_id").isNull())
+    calls = found.select(
         "id", "raw_user_name", F.col("_new_staff").alias("staff_id"), F.col("_new_branch").alias("branch_id"),
         F.col("_new_dm").alias("dm_id"))
 
@@ -144,7 +168,8 @@ def remap_unmapped_names(store: CallStore) -> Remap:
     issues = store.ingestion_issues
     dropped = issues.filter(F.col("issue_type") == "unmapped_cdr_user").join(used, "raw_user", "left_semi")
     kept_issues = issues.join(dropped.select("id"), "id", "left_anti")
-    return Remap(calls=calls.orderBy("id"), cdr_records=rewritten, staff=new_staff, ingestion_issues=kept_issues)
+    return Remap(calls=calls.orderBy("id"), months=found.select("call_date"), cdr_records=rewritten,
+                 staff=new_staff, ingestion_issues=kept_issues)
 
 
 def apply_remap(plan: Remap, out_dir: str) -> DataFrame:
@@ -155,6 +180,16 @@ def apply_remap(plan: Remap, out_dir: str) -> DataFrame:
     return plan.calls
 
 
+def publish_remap(store: PublishedStore) -> DataFrame:
+    """Remap the requested names in a published store and return the re-pointed calls."""
+    plan, change = remap_unmapped_names(store), Change(store)
+    change.replace_months(plan.cdr_records, months_of(plan.months))
+    change.replace("staff", plan.staff)
+    change.replace("ingestion_issues", plan.ingestion_issues)
+    change.publish()
+    return plan.calls
+
+
 # ------------------------------------------------------------------ reference SQL
 
 REMAP_UNMAPPED_NAMES_SQL = """WITH req AS (SELECT r.request_id, r.raw_user_name AS name, r.branch_id, b.dm_id

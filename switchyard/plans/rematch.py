@@ -10,7 +10,9 @@ from switchyard.operators import resolve as rs
 from switchyard.operators.joins import derived_hint, lookup_join
 from switchyard.operators.shape import attach_scalar
 from switchyard.plans.ingest import _norm_sql
+from switchyard.plans.maintenance import months_of
 from switchyard.session import materialize
+from switchyard.sources.published import Change, PublishedStore
 from switchyard.sources.store_writer import write_table
 from switchyard.sources.tables import CDR_COLUMNS, CallStore
 
@@ -76,6 +78,24 @@ def reresolve_stored_calls(store: CallStore, out_dir: str) -> DataFrame:
         "matched_by")
 
 
+def publish_rematch(store: PublishedStore) -> DataFrame:
+    """Give open calls of a published store the agents found and return the calls that gained one.
+
+    Calls are matched once; only the months of those that gained an agent are written.
+    """
+    found = materialize(match_open_calls(store).filter(F.col("matched_by").isNotNull()).select(
+        "id", "call_date", F.col("_staff").alias("staff_id"), F.col("_branch").alias("branch_id"),
+        F.col("_dm").alias("dm_id"), "matched_by"))
+    new_ids = {"staff_id": "_staff", "branch_id": "_branch", "dm_id": "_dm"}
+    gained = found.select("id", F.lit(True).alias("_gained"), *(F.col(name).alias(new) for name, new in new_ids.items()))
+    calls = lookup_join(store.cdr_records, gained, "id").withColumns(
+        {name: F.when(F.col("_gained"), F.col(new)).otherwise(F.col(name)) for name, new in new_ids.items()})
+    change = Change(store)
+    change.replace_months(calls, months_of(found))
+    change.publish()
+    return found.drop("call_date")
+
+
 # Calls without an agent and their first match by name or alias, for checking on another engine.
 MATCHED_BY_NAME_SQL = f"""WITH k AS (SELECT {_norm_sql('name')} AS k, min(id) AS sid FROM staff WHERE active GROUP BY 1),
 a AS (SELECT {_norm_sql('alias')} AS k, min(id) AS sid

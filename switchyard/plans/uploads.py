@@ -35,8 +35,8 @@ def cleaned_cdr_rows(upload_files: DataFrame, upload_rows: DataFrame, accepted_o
     Columns: file_name, row_number, the trimmed field cells (user, direction, answered,
     answered_ext, duration, date, time, source_file, caller_id_name, calling_tn, called_tn,
     local_call_id, remote_call_id, call_result), and call_direction, is_answered,
-    duration_secs, call_date, call_time, hour, user_name (blank users filled from the
-    staff-side number), is_system.
+    exact_secs, duration_secs (the same within the range of an int), call_date, call_time, hour,
+    user_name (blank users filled from the staff-side number), is_system.
 
     The fields are derived in stages: each stage refers to the previous stage's columns by
     name, so a cell's cleaning expression is evaluated once per row and the generated code
@@ -53,21 +53,24 @@ def cleaned_cdr_rows(upload_files: DataFrame, upload_rows: DataFrame, accepted_o
         *cells.columns,
         uf.direction(c("direction")).alias("call_direction"),
         uf.answered(c("answered")).alias("is_answered"),
-        uf.clock_or_number(c("duration"), c("_duration_parts")).alias("duration_secs"),
+        uf.clock_or_number(c("duration"), c("_duration_parts")).alias("exact_secs"),
         uf.call_date(c("date"), c("_date_fallback")).alias("call_date"),
         uf.call_time(c("time")).alias("call_time"),
         uf.hour_of(c("time")).alias("hour"),
         uf.is_system_user(c("user")).alias("is_system"),
     )
-    return typed.withColumn(
-        "user_name", uf.stand_in_user(c("user"), c("call_direction"), c("calling_tn"), c("called_tn")))
+    return typed.withColumns({
+        "duration_secs": uf.stored_duration(c("exact_secs")),
+        "user_name": uf.stand_in_user(c("user"), c("call_direction"), c("calling_tn"), c("called_tn")),
+    })
+
 
 def call_key(user: Column) -> Column:
     """The key by which a cleaned row's call is stored once; user is its name after hunt groups,
     attendants and main lines were resolved."""
     c = F.col
     return uf.dedup_key(c("local_call_id"), c("remote_call_id"), c("call_direction"), user, c("call_date"),
-                        F.coalesce(c("call_time"), F.lit("")), c("duration_secs"), c("calling_tn"), c("called_tn"))
+                        F.coalesce(c("call_time"), F.lit("")), c("exact_secs"), c("calling_tn"), c("called_tn"))
 
 
 def keyed_rows(store: CallStore) -> DataFrame:
@@ -75,7 +78,7 @@ def keyed_rows(store: CallStore) -> DataFrame:
     once because its readers need it more than once."""
     rows = materialize(_store_rows(store).filter(F.col("call_direction").isNotNull()).select(
         "file_name", "row_number", "local_call_id", "remote_call_id", "call_direction", "user_name", "call_date",
-        "call_time", "duration_secs", "calling_tn", "called_tn", "answered_ext"))
+        "call_time", "exact_secs", "calling_tn", "called_tn", "answered_ext"))
     roster = derived_hint(store.staff, store.branches)
     named = rs.with_system_users(rows, store.staff, store.branches, rs.suffix_keys(store.staff), roster)
     return materialize(named.select("file_name", "row_number", call_key(F.col("_u1")).alias("dedup_key")))

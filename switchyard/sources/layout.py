@@ -1,9 +1,9 @@
 """Laying out the call table for large stores.
 
 `cdr_records` is written partitioned by call month (`call_month` = 'YYYY-MM', null dates in
-Spark's default partition), each month spread over several files by a hash of the call id so
-that no month is written by a single task, and sorted within files by branch and staff so
-Parquet min/max statistics skip row groups on branch or staff filters. Reports read such a
+Spark's default partition). Spark spreads a month over as many files as its size asks for, so
+that no month is written by a single task and small ones give few files. Files are sorted by
+branch and staff, so Parquet min/max statistics skip row groups on branch or staff filters. Reports read such a
 store unchanged; `scoped` adds month bounds for date filters, which Spark turns into
 partition pruning.
 """
@@ -22,14 +22,16 @@ def call_month(call_date: Column) -> Column:
     return F.date_format(call_date, "yyyy-MM")
 
 
-def write_call_table(calls: DataFrame, store_dir: str, files_per_month: int = 8) -> DataFrame:
+def by_month(calls: DataFrame) -> DataFrame:
+    """Calls with their month, dealt and sorted for being written by it."""
+    months = calls.withColumn(MONTH_COLUMN, call_month(F.col("call_date"))).hint("rebalance", MONTH_COLUMN)
+    return months.sortWithinPartitions(MONTH_COLUMN, "branch_id", "staff_id", "call_date")
+
+
+def write_call_table(calls: DataFrame, store_dir: str) -> DataFrame:
     """Write calls as `cdr_records` under store_dir, partitioned by month; return it re-read."""
     path = os.path.join(store_dir, "cdr_records.parquet")
-    spread = F.pmod(F.xxhash64("id"), F.lit(files_per_month))
-    (calls.withColumn(MONTH_COLUMN, call_month(F.col("call_date")))
-     .repartition(MONTH_COLUMN, spread)
-     .sortWithinPartitions("branch_id", "staff_id", "call_date")
-     .write.mode("errorifexists").partitionBy(MONTH_COLUMN).parquet(path))
+    by_month(calls).write.mode("errorifexists").partitionBy(MONTH_COLUMN).parquet(path)
     return calls.sparkSession.read.parquet(path)
 
 

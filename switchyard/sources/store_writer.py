@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from switchyard.session import checkpoint_dir
+from switchyard.sources.layout import MONTH_COLUMN
 
 
 def new_store_dir(spark: SparkSession, purpose: str) -> str:
@@ -20,7 +21,9 @@ def new_store_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def write_table(df: DataFrame, store_dir: str, name: str) -> DataFrame:
-    """Write df as table `name` under store_dir and return it read back from there."""
+    """Write df as table `name` under store_dir and return it read back from there. Calls laid out
+    by month stay so."""
     path = os.path.join(store_dir, f"{name}.parquet")
-    df.write.mode("errorifexists").parquet(path)
+    months = [MONTH_COLUMN] if MONTH_COLUMN in df.columns else []
+    df.write.mode("errorifexists").partitionBy(*months).parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -15,11 +15,20 @@ def test_duration_values(spark):
              "12.5", "0x10", "Infinity", "99999999999"]
     df = spark.createDataFrame([(c,) for c in cases], "d string")
     got = [r[0] for r in df.select(uf.parse_duration(F.col("d"))).collect()]
-    want = [bf.duration(c) if abs(bf.duration(c)) < 2**31 else None for c in cases]
-    assert got == want
+    assert got == [min(bf.duration(c), 2**31 - 1) for c in cases]
     assert got[:5] == [90, 3600, 45, 0, 45]
 
 
+def test_overlong_durations_stay_apart(spark):
+    cases = ["600000:00:00", "9999999999:00:00", "99999999999", "9999999999999999:00:00"]
+    df = spark.createDataFrame([(c,) for c in cases], "d string")
+    exact = uf.clock_or_number(F.col("d"), F.split("d", ":"))
+    same, no_date = F.lit(""), F.lit(None).cast("date")
+    key = uf.dedup_key(same, same, same, same, no_date, same, exact, same, same)
+    keys = df.select(uf.parse_duration(F.col("d")).alias("secs"), key.alias("key")).collect()
+    assert {r.secs for r in keys} == {2**31 - 1} and len({r.key for r in keys}) == len(cases)
+
+
 def test_date_values(spark):
     cases = ["06/17/2026", "2026-06-17", "not a date", "6-7-2026", "02/30/2026", "2026-02-30", "Mar 5 2026",
              "Foo 5 2026", "", "2026-6-17"]
