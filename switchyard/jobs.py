@@ -425,15 +425,18 @@ def user_staff_link(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_seed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accounts.user_seed_load(store(spark, data_dir))
+    tables = ["user_list", "staff", "app_users"]
+    return accounts.publish_user_list(publish_tables(store(spark, data_dir), new_store_dir(spark, "users"), tables))
 
 
 def staff_soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accounts.staff_soft_delete(store(spark, data_dir))
+    tables = ["deactivation_requests", "staff", "branches", "district_managers"]
+    return accounts.publish_deactivations(publish_tables(store(spark, data_dir), new_store_dir(spark, "deactivations"), tables))
 
 
 def roster_load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accounts.roster_load_ledger(store(spark, data_dir))
+    tables = ["upload_files", "upload_rows", "ingestion_batches", "ingestion_issues"]
+    return accounts.publish_roster_ledger(publish_tables(store(spark, data_dir), new_store_dir(spark, "roster-ledger"), tables))
 
 
 def missed_call_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from switchyard.plans import dashboard, maintenance, rematch
+from switchyard.plans import accounts, dashboard, maintenance, rematch
 from switchyard.plans.nightly import REPORT, nightly_publish
 from switchyard.sources.published import Change, PublishedStore, publish_tables
 from switchyard.sources.tables import CallStore
 
 TABLES = ["cdr_records", "ingestion_issues", "ingestion_batches", "deletion_log", "staff", "branches",
-          "district_managers", "remap_requests", "raw_uploads"]
+          "district_managers", "remap_requests", "raw_uploads", "app_users", "user_list", "deactivation_requests",
+          "upload_files", "upload_rows"]
 
 
 @pytest.fixture
@@ -95,3 +96,50 @@ def test_only_one_of_two_changes_wins(spark, published):
         second.publish()
     assert PublishedStore(spark, published.base_dir).staff.count() == 1
     assert not os.path.exists(f"{published.base_dir}/versions/000000003.json")
+
+
+def test_user_list_is_stored_once(spark, published):
+    # Made-up entries: an inactive one, two that only look so, and two without a usable name.
+    entry = '{"name": "%s", "username": "%s", "role": "viewer", "active": %s}'
+    listed = [entry % ("A B", "a.b", "false"), entry % ("C D", "C.D ", '"false"'), entry % ("E F", "e.f", "0"),
+              entry % ("\\t", "g.h", "true"), "[1]"]
+    change = Change(published)
+    change.replace("user_list", spark.createDataFrame(list(enumerate(listed)), "entry_id long, entry string"))
+    store = change.publish()
+    found = accounts.publish_user_list(store).collect()
+    assert {r.email: r.existed for r in found} == {"c.d@calls.invalid": False, "e.f@calls.invalid": False}
+    after = PublishedStore(spark, store.base_dir)
+    assert after.app_users.count() == store.app_users.count() + 2 == after.app_users.select("id").distinct().count()
+    assert {r.entry_id for r in after.table("refused_users").collect()} == {3, 4}
+    assert all(r.existed for r in accounts.publish_user_list(after).collect())
+    assert rows(PublishedStore(spark, store.base_dir).app_users) == rows(after.app_users)
+
+
+def test_deactivations_are_stored(spark, published):
+    report = accounts.publish_deactivations(published).collect()
+    after = PublishedStore(spark, published.base_dir)
+    for table, kind in (("staff", "staff"), ("branches", "branch")):
+        active = {r.id: r.active for r in report if r.kind == kind}
+        changed = {r.id for r in report if r.kind == kind and r.deactivated}
+        old = {r.id: r for r in published.table(table).collect()}
+        new = {r.id: r for r in after.table(table).collect()}
+        assert {i: r.active for i, r in new.items()} == active
+        assert changed == {i for i in old if old[i].updated_at != new[i].updated_at}
+        assert changed == {i for i in old if old[i] != new[i]}
+    refused = after.table("refused_requests").collect()
+    assert refused and all(r.staff_id is None and r.branch_id is None for r in refused)
+    assert not any(r.deactivated for r in accounts.publish_deactivations(after).collect())
+
+
+def test_roster_ledger_is_stored_once(spark, published):
+    report = accounts.publish_roster_ledger(published).collect()
+    after = PublishedStore(spark, published.base_dir)
+    stored = after.ingestion_batches.where("kind = 'mapping'").join(
+        published.ingestion_batches.select("id"), "id", "left_anti").select("file_name", "status", "error", "rows_total", "rows_inserted", "rows_failed")
+    assert rows(stored) == sorted(map(str, report)) and report
+    added = after.ingestion_issues.count() - published.ingestion_issues.count()
+    assert added == sum(r.rows_failed for r in report)
+    accounts.publish_roster_ledger(after)
+    again = PublishedStore(spark, published.base_dir)
+    assert again.ingestion_batches.count() == after.ingestion_batches.count()
+    assert again.ingestion_issues.count() == after.ingestion_issues.count()
