@@ -17,6 +17,7 @@ upload order and the row's line number, so they are deterministic and need no gl
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -171,9 +172,11 @@ def first_n_per_group(df: DataFrame, group: str, order: str, n: int, bucket_rows
 
 
 def load_cdr_uploads(upload_files: DataFrame, upload_rows: DataFrame, staff: DataFrame, branches: DataFrame,
-                     cdr_records: DataFrame, issue_cap: int = ISSUE_CAP) -> LoadResult:
+                     cdr_records: DataFrame, issue_cap: int = ISSUE_CAP,
+                     find_taken: Callable[[DataFrame], DataFrame] | None = None) -> LoadResult:
     """Load every accepted CDR upload: resolve, de-duplicate, and count, per file.
 
+    find_taken gives those of some keys that stored calls have; by default it looks in cdr_records.
     Calls are resolved against the active roster, so a load with no active staff at all is
     refused (load a roster first).
     """
@@ -200,7 +203,8 @@ def load_cdr_uploads(upload_files: DataFrame, upload_rows: DataFrame, staff: Dat
         per_file(files.select("file_name", "uploaded_at")), "file_name")
     firsts = materialize(placed.groupBy("dedup_key").agg(
         F.min(F.struct("uploaded_at", "file_name", "row_number")).alias("_first")))
-    winners = firsts.join(taken_keys(firsts, cdr_records), "dedup_key", "left_anti").select(
+    taken = find_taken(firsts) if find_taken else taken_keys(firsts, cdr_records)
+    winners = firsts.join(taken, "dedup_key", "left_anti").select(
         "_first.file_name", "_first.row_number", F.lit(True).alias("_wins"))
     ok = ok.join(winners, ["file_name", "row_number"], "left").withColumn("inserted", F.col("_wins").isNotNull())
 

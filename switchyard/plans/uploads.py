@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from switchyard.functions import upload_fields as uf
 from switchyard.operators import resolve as rs
-from switchyard.operators.joins import bounded, derived_hint, lookup_join
+from switchyard.operators.joins import derived_hint, is_small, lookup_join
 from switchyard.session import materialize
 from switchyard.sources import uploads as src
 from switchyard.sources.keywords import CDR_HEADER_KEYWORDS, MAPPING_HEADER_KEYWORDS
@@ -174,14 +174,20 @@ def dedup_first_wins_in_file(store: CallStore) -> DataFrame:
                                            "first_row_number")
 
 
-def taken_keys(keys: DataFrame, cdr_records: DataFrame, with_id: bool = False) -> DataFrame:
+def taken_keys(keys: DataFrame, cdr_records: DataFrame, with_id: bool = False, buckets: int | None = None) -> DataFrame:
     """The stored calls (deleted ones included) holding one of `keys` (a dedup_key column).
 
     The keys of one load are few next to the store, so they are broadcast after a size
     check and the store's key column is scanned once and probed map-side: the store is
-    never shuffled. Beyond the size bound this is a shuffle semi-join.
+    never shuffled. Beyond the size bound this is a shuffle semi-join. Only where the stored
+    keys lie in buckets (`sources.published`), the load's keys are dealt to the same ones and
+    the stored keys stay where they are.
     """
-    wanted = bounded(keys.select("dedup_key").distinct())
+    wanted = keys.select("dedup_key").distinct()
+    if is_small(wanted):
+        wanted = F.broadcast(wanted)
+    elif buckets:
+        wanted = wanted.repartition(buckets, "dedup_key").hint("shuffle_hash")
     cols = ["dedup_key", F.col("id").alias("existing_id")] if with_id else ["dedup_key"]
     return cdr_records.select(*cols).join(wanted, "dedup_key", "left_semi")
 

@@ -9,13 +9,18 @@ The call table is kept by call month, so that a change to some calls writes only
 
     versions/000000007.json
     cdr_records/version=<change>/call_month=2026-03/...
+    call_keys/version=<change>/call_month=2026-03/...
     staff/version=<change>/...
 
+The keys by which calls are stored once are also kept by themselves, in buckets. A load deals its own
+keys to the same buckets and compares them there, so it neither reads nor shuffles the calls.
+
 One run at a time may change a store; of two that started from the same version, the second fails.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 
@@ -26,6 +31,7 @@ from switchyard.sources.layout import MONTH_COLUMN, by_month
 from switchyard.sources.tables import CDR_COLUMNS, CDR_SCHEMA, CallStore, table_path
 
 CALLS = "cdr_records"
+KEYS = "call_keys"
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for calls without a date
 
 
@@ -42,15 +48,20 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 
 class PublishedStore(CallStore):
-    """The newest version of a store at the time of opening. All reports take it like any store."""
+    """The newest version of a store at the time of opening. All reports take it like any store.
+
+    key_buckets: into how many buckets the keys of its calls are dealt. It is set for good when a
+    store begins; about one for every 10 million calls expected keeps each within a task.
+    """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, key_buckets: int = 64):
         super().__init__(spark, base_dir.rstrip("/"))
         versions = [name for name in names_in(spark, f"{self.base_dir}/versions") if name.endswith(".json")]
-        self.number, self.folders = 0, {}
+        self.number, self.folders, self.key_buckets = 0, {}, key_buckets
         if versions:
             text = spark.read.text(f"{self.base_dir}/versions/{versions[-1]}", wholetext=True).first()[0]
-            self.number, self.folders = int(versions[-1].removesuffix(".json")), json.loads(text)
+            self.number, version = int(versions[-1].removesuffix(".json")), json.loads(text)
+            self.folders, self.key_buckets = version["folders"], version["key_buckets"]
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -66,6 +77,27 @@ class PublishedStore(CallStore):
                 raise AttributeError(f"the store has no table {name}")
         return self._cache[name]
 
+    def call_keys(self) -> DataFrame:
+        """The dedup_key of every stored call, in buckets."""
+        listed = [folder.removeprefix(f"{CALLS}/") for folder in self.folders.get(CALLS, [])]
+        month = F.coalesce(F.col(MONTH_COLUMN), F.lit(NO_MONTH))
+        folder = F.concat(F.lit("version="), "version", F.lit(f"/{MONTH_COLUMN}="), month)
+        return self.spark.table(self._key_table()).where(folder.isin(listed)).select("dedup_key")
+
+    def _key_table(self) -> str:
+        """The session's name for the table of keys, which only a catalog knows to be bucketed."""
+        place = f"{self.base_dir}/{KEYS}"
+        name = f"{KEYS}_{hashlib.sha256(place.encode()).hexdigest()[:16]}"
+        files, folder = file_system(self.spark, place)
+        files.mkdirs(folder)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} (dedup_key STRING, version STRING, {MONTH_COLUMN} STRING) USING parquet "
+            f"PARTITIONED BY (version, {MONTH_COLUMN}) CLUSTERED BY (dedup_key) INTO {self.key_buckets} BUCKETS "
+            f"LOCATION '{place}'"
+        )
+        self.spark.catalog.recoverPartitions(name)
+        return name
+
     def _full(self, folder: str) -> str:
         return folder if folder.startswith("/") or "://" in folder else f"{self.base_dir}/{folder}"
 
@@ -79,14 +111,19 @@ class Change:
 
     def _write(self, name: str, rows: DataFrame) -> list[str]:
         """Write rows to a new folder and return the folders to list: one, or one for each month."""
-        folder = f"{name}/version={uuid.uuid4().hex}"
+        version = uuid.uuid4().hex
+        folder = f"{name}/version={version}"
         path = f"{self.store.base_dir}/{folder}"
         if name != CALLS:
             rows.write.parquet(path)
             return [folder]
         by_month(rows.select(*CDR_COLUMNS)).write.partitionBy(MONTH_COLUMN).parquet(path)
-        months = names_in(self.store.spark, path)
-        return [f"{folder}/{month}" for month in months if month.startswith(f"{MONTH_COLUMN}=")]
+        months = [name for name in names_in(self.store.spark, path) if name.startswith(f"{MONTH_COLUMN}=")]
+        if months:
+            written = self.store.spark.read.parquet(path)
+            keys = written.select("dedup_key", F.lit(version).alias("version"), MONTH_COLUMN)
+            keys.repartition(self.store.key_buckets, "dedup_key").write.insertInto(self.store._key_table())
+        return [f"{folder}/{month}" for month in months]
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, which may be new; a known one keeps its columns and types."""
@@ -113,20 +150,21 @@ class Change:
         files, final = file_system(self.store.spark, f"{folder}/{number:09d}.json")
         _, unfinished = file_system(self.store.spark, f"{folder}/{uuid.uuid4().hex}.part")
         out = files.create(unfinished)
-        out.write(bytearray(json.dumps(self.folders, indent=1).encode()))
+        version = {"key_buckets": self.store.key_buckets, "folders": self.folders}
+        out.write(bytearray(json.dumps(version, indent=1).encode()))
         out.close()
         if files.exists(final) or not files.rename(unfinished, final):
             raise RuntimeError(f"version {number} of {self.store.base_dir} was published by another run")
         return PublishedStore(self.store.spark, self.store.base_dir)
 
 
-def publish_tables(source: CallStore, base_dir: str, names: list[str]) -> PublishedStore:
+def publish_tables(source: CallStore, base_dir: str, names: list[str], key_buckets: int = 64) -> PublishedStore:
     """Begin a published store with tables of a plain one.
 
     The calls are copied into monthly folders; other tables are read where they lie until a change
     replaces them.
     """
-    change = Change(PublishedStore(source.spark, base_dir))
+    change = Change(PublishedStore(source.spark, base_dir, key_buckets))
     for name in names:
         if name == CALLS:
             change.replace(name, source.cdr_records)

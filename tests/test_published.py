@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from switchyard.plans import accounts, dashboard, maintenance, rematch
+from switchyard.plans import accounts, dashboard, maintenance, rematch, uploads
 from switchyard.plans.nightly import REPORT, nightly_publish
 from switchyard.sources.published import Change, PublishedStore, publish_tables
 from switchyard.sources.tables import CallStore
@@ -18,7 +18,7 @@ TABLES = ["cdr_records", "ingestion_issues", "ingestion_batches", "deletion_log"
 
 @pytest.fixture
 def published(spark, small_dir, tmp_path):
-    return publish_tables(CallStore(spark, small_dir), str(tmp_path / "store"), TABLES)
+    return publish_tables(CallStore(spark, small_dir), str(tmp_path / "store"), TABLES, key_buckets=4)
 
 
 def rows(df):
@@ -143,3 +143,22 @@ def test_roster_ledger_is_stored_once(spark, published):
     again = PublishedStore(spark, published.base_dir)
     assert again.ingestion_batches.count() == after.ingestion_batches.count()
     assert again.ingestion_issues.count() == after.ingestion_issues.count()
+
+
+def test_large_loads_compare_keys_without_shuffling_stored_ones(spark, published, monkeypatch):
+    keys = published.cdr_records.select("dedup_key")
+    assert rows(published.call_keys()) == rows(keys)
+    load = keys.where("dedup_key < '2'").union(spark.createDataFrame([("new",)], "dedup_key string"))
+    expected = rows(uploads.taken_keys(load, published.call_keys()))
+    monkeypatch.setattr(uploads, "is_small", lambda df: False)  # as for a load beyond the broadcast bound
+    found = uploads.taken_keys(load, published.call_keys(), buckets=published.key_buckets)
+    assert rows(found) == expected == rows(keys.where("dedup_key < '2'"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    stored_side = plan[plan.index("ShuffledHashJoin"):].split("Exchange")[0]
+    assert "call_keys" in stored_side and "Bucketed: true" in stored_side
+
+    # The keys of deleted calls are free again.
+    batch = maintenance.largest_batch(published)
+    maintenance.publish_batch_deletion(published, batch, "tester")
+    after = PublishedStore(spark, published.base_dir)
+    assert rows(after.call_keys()) == rows(after.cdr_records.select("dedup_key"))
