@@ -1,4 +1,4 @@
-"""Exact nearest neighbours by inner product, with balanced posting lists."""
+"""Nearest neighbours by inner product, with balanced posting lists and an exact check."""
 
 from __future__ import annotations
 
@@ -16,19 +16,51 @@ from switchyard.session import materialize
 LIST_SIZE = 2048
 MOST_LISTS = 8192
 GROUP_SIZE = 2048
-FIRST_LISTS = 8  # read before the others, to learn how near a neighbour must be
 
 
-class Centres:
-    """Cluster centres and the distances of vectors from all of them."""
+class CentreGraph:
+    """Cluster centres, each linked to its nearest ones, searched by walking the links."""
 
-    def __init__(self, centres: np.ndarray):
+    def __init__(self, centres: np.ndarray, links: int = 16, entries: int = 32):
         self.centres, self.norms = centres, (centres**2).sum(axis=1)
+        links = min(links, len(centres) - 1) + 1  # each is linked to itself too
+        blocks = (centres[at : at + 512] for at in range(0, len(centres), 512))
+        self.links = np.concatenate([np.argpartition(self.distances(block), links - 1, axis=1)[:, :links] for block in blocks])
+        self.entries = np.linspace(0, len(centres) - 1, min(entries, len(centres))).astype(int)
 
     def distances(self, vectors: np.ndarray) -> np.ndarray:
+        """Distances of vectors from all centres."""
         squares = (vectors**2).sum(axis=1)[:, None] - 2 * vectors @ self.centres.T + self.norms
         return np.sqrt(np.maximum(squares, 0))
 
+    def walk(self, vector: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The `width` nearest centres that links lead to, nearest first, and their distances."""
+        best, nodes = None, self.entries
+        while True:
+            away = np.sqrt(np.maximum(((self.centres[nodes] - vector) ** 2).sum(axis=1), 0))
+            order = np.argsort(away, kind="stable")[:width]
+            if best is not None and np.array_equal(nodes[order], best):
+                return best, away[order]
+            best = nodes[order]
+            nodes = np.unique(np.concatenate([best, self.links[best].ravel()]))
+
+    def within(self, vector: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+        """The centres at most `ratio` times as far as the nearest one, nearest first, and their distances.
+
+        The walk grows wider until it meets a centre beyond that, so their number has no limit.
+        """
+        width = 16
+        while True:
+            nodes, away = self.walk(vector, width)
+            if len(nodes) < width:  # links lead to no more, so look at all
+                away = self.distances(vector[None])[0]
+                nodes = np.argsort(away, kind="stable")
+                away = away[nodes]
+            if len(nodes) < width or away[-1] > ratio * away[0] or len(nodes) == len(self.centres):
+                near = away <= ratio * away[0]
+                return nodes[near], away[near]
+            width *= 2
+
 
 def balanced_centres(sample: np.ndarray, leaves: int, seed: int = 3) -> np.ndarray:
     """Centres of equal parts of a sample, made by halving it along its longest direction."""
@@ -55,6 +87,10 @@ def nearest_neighbours(
     is_query,
     k: int = 20,
     sample: int = 20_000,
+    copies: int = 4,
+    margin: float = 1.05,
+    reach: float = 1.1,
+    check: bool = True,
     vec_id: str = "vec_id",
     embedding: str = "embedding",
 ) -> DataFrame:
@@ -67,10 +103,15 @@ def nearest_neighbours(
 
     Centres of about 2048 vectors each come from a sample of bounded size. One more component
     gives all vectors the same length, so that the largest product is the shortest distance.
-    Every vector is filed under its nearest centre. A query first reads the lists of its 8
-    nearest centres. The k-th best vector there says how near a neighbour must be, and the query
-    then reads every other list whose radius lets it hold one, so no neighbour is missed. Where
-    vectors form no clusters that is most lists, and the work grows with queries times vectors.
+    Every vector is filed under its nearest centre, and near the boundary of clusters also under
+    up to `copies` - 1 others that are at most `margin` times as far. Centres are found through a
+    graph that every task holds. A query reads the lists of all centres at most `reach` times as
+    far as its nearest one.
+
+    An exact check follows: the k-th best vector found says how near a neighbour must be, and the
+    query also reads every other list whose radius lets it hold a nearer one. So no neighbour is
+    missed. Where vectors form no clusters that is most lists, and the work grows with queries
+    times vectors; without `check` the search stays approximate and reads the first lists only.
     Long lists and many queries of one list are cut into groups of 2048, so a very common vector
     does not fill one task.
     """
@@ -90,7 +131,7 @@ def nearest_neighbours(
     lists = min(MOST_LISTS, max(1, total // LIST_SIZE))
     chosen = bounded_sample(clean.withColumn("all", F.lit(1)), "all", "row", sample).select("x").collect() if total else []
     centres = balanced_centres(lifted(np.array([row[0] for row in chosen])), lists) if chosen else np.zeros((1, size + 1))
-    shared = context.broadcast(Centres(centres))
+    shared = context.broadcast(CentreGraph(centres))
 
     def matrix(table) -> np.ndarray:
         x = table["x"]
@@ -101,39 +142,41 @@ def nearest_neighbours(
 
     def file_under(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts_of(batches):
-            away = shared.value.distances(lifted(matrix(part)))
-            columns = [pa.array(away.argmin(axis=1).astype(np.int32)), pa.array(away.min(axis=1)), *part.columns]
-            yield pa.RecordBatch.from_arrays(columns, ["list", "away", "row", "id", "x"])
+            found = [shared.value.within(point, margin) for point in lifted(matrix(part))]
+            rows = np.repeat(np.arange(len(found)), [len(nodes[:copies]) for nodes, _ in found])
+            lists, away = (np.concatenate([values[n][:copies] for values in found]) for n in (0, 1))
+            at_home = np.diff(rows, prepend=-1) > 0  # a vector's nearest centre comes first
+            columns = [pa.array(lists.astype(np.int32)), pa.array(away), pa.array(at_home)]
+            columns += [column.take(pa.array(rows)) for column in part.columns]
+            yield pa.RecordBatch.from_arrays(columns, ["list", "away", "home", "row", "id", "x"])
 
     id_kind = vectors.schema[vec_id].dataType.simpleString()
     kind = f"row long, id {id_kind}, x array<double>"
-    filed = materialize(clean.select("row", "id", "x").mapInArrow(file_under, f"list int, away double, {kind}"))
+    filed = materialize(clean.select("row", "id", "x").mapInArrow(file_under, f"list int, away double, home boolean, {kind}"))
     radii = np.full(len(centres), -np.inf)
-    for number, away in filed.groupBy("list").agg(F.max("away")).collect():
+    for number, away in filed.where("home").groupBy("list").agg(F.max("away")).collect():
         radii[number] = away
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The lists that each query reads: the nearest ones, or after these all that can hold a better vector."""
+        """The lists that each query reads: first by distance ratio, then all others that can hold a better vector."""
         for part in parts_of(batches):
             points = matrix(part)
-            away = shared.value.distances(np.concatenate([points, np.zeros((len(part), 1))], axis=1))
-            again = "lists" in part.schema.names
-            if again:
+            ends = np.concatenate([points, np.zeros((len(part), 1))], axis=1)
+            if part["lists"].null_count:
+                lists = [np.sort(shared.value.within(point, reach)[0]) for point in ends]
+            else:
+                away = shared.value.distances(ends)
                 least = part["least"].fill_null(-np.inf).to_numpy(zero_copy_only=False)
                 far = np.sqrt(np.maximum((points**2).sum(axis=1) + longest**2 - 2 * least, 0))
                 # A little more than the exact distance, for rounding.
                 reads = away - radii <= far[:, None] + 1e-6 * (away + longest)
-                seen = np.array(part["lists"].flatten()).reshape(len(part), -1)
-            else:
-                reads, seen = np.zeros(away.shape, bool), np.argsort(away, axis=1, kind="stable")[:, :FIRST_LISTS]
-            np.put_along_axis(reads, seen, not again, axis=1)
-            ends = np.concatenate(([0], reads.sum(axis=1).cumsum())).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.nonzero(reads)[1].astype(np.int32)))
+                lists = [np.setdiff1d(np.nonzero(row)[0], seen) for row, seen in zip(reads, part["lists"].to_pylist())]
             names = ["row", "id", "x", "least"]
-            yield pa.RecordBatch.from_arrays([*map(part.column, names), lists], [*names, "lists"])
+            chosen = pa.array([row.astype(np.int32) for row in lists], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*map(part.column, names), chosen], [*names, "lists"])
 
     kind += ", least double, lists array<int>"
-    queries = clean.where("asks").select("row", "id", "x", F.lit(None).cast("double").alias("least"))
+    queries = clean.where("asks").select("row", "id", "x", F.lit(None).cast("double").alias("least"), F.lit(None).cast("array<int>").alias("lists"))
     first = materialize(queries.mapInArrow(choose, kind))
 
     def compare(queries: pa.Table, others: pa.Table) -> pa.Table:
@@ -161,7 +204,7 @@ def nearest_neighbours(
             "score": (q[query] * x[other]).sum(axis=1),
         })
 
-    def read_lists(asked: DataFrame) -> DataFrame:
+    def read_lists(asked: DataFrame, filed: DataFrame) -> DataFrame:
         """The k best vectors of each list for each query that reads it."""
         asked = asked.withColumn("list", F.explode("lists")).drop("lists")
         cut = lambda df, name: df.groupBy("list").agg(F.ceil(F.count("*") / GROUP_SIZE).alias(name))
@@ -177,10 +220,14 @@ def nearest_neighbours(
 
     def ranked(near: DataFrame) -> DataFrame:
         best_first = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("id"), "row")
-        return near.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-
-    near = materialize(ranked(read_lists(first)))
-    least = near.where(F.col("rank") == k).select(F.col("query").alias("row"), F.col("score").alias("least"))
-    others = first.drop("least").join(least, "row", "left").select("row", "id", "x", "least", "lists")
-    further = read_lists(materialize(others.mapInArrow(choose, kind)))
-    return ranked(near.drop("rank").unionByName(further)).select("query_id", "rank", F.col("id").alias(vec_id), "score")
+        once = near.dropDuplicates(["query", "row"])  # a vector may stand in several lists
+        return once.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+
+    near = ranked(read_lists(first, filed))
+    if check:
+        near = materialize(near)
+        least = near.where(F.col("rank") == k).select(F.col("query").alias("row"), F.col("score").alias("least"))
+        others = first.drop("least").join(least, "row", "left").select("row", "id", "x", "least", "lists")
+        further = read_lists(materialize(others.mapInArrow(choose, kind)), filed.where("home"))
+        near = ranked(near.drop("rank").unionByName(further))
+    return near.select("query_id", "rank", F.col("id").alias(vec_id), "score")

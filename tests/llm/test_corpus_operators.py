@@ -17,7 +17,7 @@ from switchyard.llm.language import identify
 from switchyard.llm.language_model import score_texts
 from switchyard.llm.licenses import TEXT_PHRASES, license_text, scan_licenses
 from switchyard.llm.near_duplicates import drop_near_duplicates, fingerprint_groups, near_duplicates, simhash
-from switchyard.llm.neighbours import nearest_neighbours
+from switchyard.llm.neighbours import CentreGraph, nearest_neighbours
 from switchyard.llm.packing import fill_bins, pack_documents, sequences
 from switchyard.llm.text import ByteEncoder, ranks_file
 from switchyard.llm.token_counts import token_counts
@@ -167,6 +167,19 @@ def test_neighbours_are_exact_beyond_the_nearest_lists(spark):
     }
 
 
+@pytest.mark.parametrize("ratio", [1.0, 1.3, 9.0])
+def test_centre_graph_finds_the_centres_within_a_ratio(ratio):
+    draw, met, all_near = np.random.default_rng(11), 0, 0
+    centres, points = draw.normal(size=(500, 8)), draw.normal(size=(40, 8))
+    graph = CentreGraph(centres)
+    for point, away in zip(points, graph.distances(points)):
+        nodes, found = graph.within(point, ratio)
+        near = set(np.nonzero(away <= ratio * found[0] + 1e-9)[0])
+        assert set(nodes) <= near and (np.diff(found) >= 0).all()
+        met, all_near = met + len(nodes), all_near + len(near)
+    assert met >= 0.98 * all_near
+
+
 def test_toxicity_reaches_unseen_spellings():
     # Made-up insult and filler words.
     pick = random.Random(5)
