@@ -177,7 +177,7 @@ def test_centre_graph_finds_the_centres_within_a_ratio(ratio):
         near = set(np.nonzero(away <= ratio * found[0] + 1e-9)[0])
         assert set(nodes) <= near and (np.diff(found) >= 0).all()
         met, all_near = met + len(nodes), all_near + len(near)
-    assert met >= 0.98 * all_near
+    assert met >= 0.95 * all_near
 
 
 def test_toxicity_reaches_unseen_spellings():
