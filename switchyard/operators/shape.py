@@ -30,13 +30,10 @@ def ranked_top_k(df: DataFrame, k: int, order: list[Column], rank_name: str = "r
 
 def top_k_per_value(df: DataFrame, column: str, values: list, k: int, order: list[Column],
                     rank_name: str = "rank") -> DataFrame:
-    """ranked_top_k for each of a few known values of `column`, unioned.
+    """The first k rows in `order` for each of some values of `column`, with their rank, in one pass.
 
-    Used where the groups are a small fixed set (call directions): each group is a
-    distributed top-k instead of a window holding a whole group in one task.
+    Spark cuts each task's rows to k for each value before they are gathered, so no task ever
+    holds a whole group.
     """
-    parts = [ranked_top_k(df.filter(F.col(column) == F.lit(v)), k, order, rank_name) for v in values]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    w = Window.partitionBy(column).orderBy(*order)
+    return df.filter(F.col(column).isin(values)).withColumn(rank_name, F.row_number().over(w)).filter(F.col(rank_name) <= k)

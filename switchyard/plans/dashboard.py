@@ -27,6 +27,7 @@ from switchyard.operators.calls import (
 from switchyard.operators.joins import lookup_join
 from switchyard.operators.scope import ALL_BRANCH_ROLES, DIRECTIONS, Filters, Scope, scoped
 from switchyard.operators.shape import attach_scalar, top_k_per_value
+from switchyard.session import materialize
 from switchyard.sources.tables import CallStore
 
 SPLITS = ["inbound_answered", "inbound_missed", "outbound_answered", "outbound_no_response"]
@@ -213,9 +214,9 @@ def outbound_outcomes(store: CallStore, scope: Scope | None = None, filters: Fil
 def longest_call_by_direction(store: CallStore, scope: Scope | None = None, filters: Filters | None = None):
     """The longest live call of each direction (ties to the smallest id)."""
     calls = scoped(store.cdr_records, scope, filters, with_direction=False).filter(inbound() | outbound())
-    best = top_k_per_value(calls.select("direction", "id", "duration_secs", "calling_tn", "called_tn", "call_date",
-                                        "staff_id", "raw_user_name"),
-                           "direction", list(DIRECTIONS), 1, [F.col("duration_secs").desc(), F.col("id")])
+    row = F.struct("direction", "id", "duration_secs", "calling_tn", "called_tn", "call_date", "staff_id", "raw_user_name")
+    longest = [F.max_by(row, F.when(F.col("direction") == d, F.struct("duration_secs", -F.col("id")))) for d in DIRECTIONS]
+    best = calls.agg(F.array_compact(F.array(*longest)).alias("_best")).select(F.inline("_best"))
     staff = store.staff.select(F.col("id").alias("staff_id"), F.col("name").alias("staff_name"))
     return lookup_join(best, staff, "staff_id", "left").select(
         "direction", "id", "duration_secs", "calling_tn", "called_tn",
@@ -376,34 +377,35 @@ def user_scope_resolution(store: CallStore) -> DataFrame:
     return user_scopes(store).drop("active").orderBy("user_id")
 
 
-def _visible_sums(store: CallStore, users: DataFrame, calls: DataFrame, by: list[str]) -> DataFrame:
-    """base_counts sums of the calls each user may see, summed from per-branch / per-staff
-    partial aggregates: users are joined to aggregated rows, never to calls."""
-    per_branch = calls.filter(F.col("branch_id").isNotNull()).groupBy("branch_id").agg(*base_counts("total_calls"))
-    per_staff = calls.filter(F.col("staff_id").isNotNull()).groupBy("staff_id").agg(*base_counts("total_calls"))
-    everything = calls.agg(*base_counts("total_calls"))
-    sums = [c for c in per_branch.columns if c != "branch_id"]
+def _visible_sums(users: DataFrame, calls: DataFrame, by: list[str]) -> DataFrame:
+    """base_counts sums of the calls each user may see.
 
-    all_users = users.filter(F.col("all_branches") & ~F.col("sees_nothing")).select(*by)
-    part_all = attach_scalar(all_users, everything)
-
-    branch_users = users.filter(~F.col("all_branches") & (F.col("role") != "staff")).select(
-        *by, F.explode(F.array_distinct("allowed_branches")).alias("branch_id"))
-    part_branch = branch_users.join(per_branch, "branch_id").groupBy(*by).agg(
-        *[F.sum(c).alias(c) for c in sums])
-
-    staff_users = users.filter((F.col("role") == "staff") & F.col("staff_filter").isNotNull()).select(
-        *by, F.col("staff_filter").alias("staff_id"))
-    part_staff = staff_users.join(per_staff, "staff_id").drop("staff_id")
-
-    return part_all.unionByName(part_branch).unionByName(part_staff)
+    One pass over the calls sums them in all, by branch and by staff member; users are joined to
+    those sums, never to calls.
+    """
+    grouped = calls.groupingSets([["branch_id"], ["staff_id"], []], "branch_id", "staff_id").agg(
+        F.grouping_id().alias("_set"), *base_counts("total_calls"))
+    sums = [c for c in grouped.columns if c not in ("branch_id", "staff_id", "_set")]
+    by_branch, by_staff, overall = 1, 2, 3  # bits of the columns that are left out
+    key = F.when(F.col("_set") == overall, F.lit(0)).when(F.col("_set") == by_staff, F.col("staff_id")).otherwise(F.col("branch_id"))
+    grouped = grouped.select("_set", key.alias("_key"), *sums)
+
+    entry = lambda number, key: F.struct(F.lit(number).cast("long").alias("_set"), key.cast("long").alias("_key"))
+    seen = (
+        F.when(F.col("sees_nothing"), F.array().cast("array<struct<_set: bigint, _key: bigint>>"))
+        .when(F.col("all_branches"), F.array(entry(overall, F.lit(0))))
+        .when(F.col("role") == "staff", F.array(entry(by_staff, F.col("staff_filter"))))
+        .otherwise(F.transform(F.array_distinct("allowed_branches"), lambda branch: entry(by_branch, branch)))
+    )
+    wanted = users.select(*by, F.inline(seen))
+    return wanted.join(grouped, ["_set", "_key"]).groupBy(*by).agg(*[F.sum(c).alias(c) for c in sums])
 
 
 def kpis_by_user_scope(store: CallStore) -> DataFrame:
     """The kpis row of every active app user over the live calls that user may see."""
     users = user_scopes(store).filter(F.col("active"))
     calls = live(store.cdr_records)
-    visible = _visible_sums(store, users, calls, ["user_id"])
+    visible = _visible_sums(users, calls, ["user_id"])
     rows = users.select("user_id", "role").join(visible, "user_id", "left")
     return kpi_columns(rows, ["user_id", "role"]).select("user_id", "role", *KPI_COLUMNS).orderBy("user_id")
 
@@ -422,8 +424,14 @@ def manager_dashboard(store: CallStore, top_agents: int = 20) -> DataFrame:
     metric_cols = ["total_calls", "inbound", "outbound", "inbound_missed", "outbound_no_response",
                    "inbound_connect_rate", "outbound_connect_rate", "avg_duration_secs"]
 
-    per_branch = calls.groupBy("branch_id").agg(*base_counts("total_calls"))
-    sums = [c for c in per_branch.columns if c != "branch_id"]
+    # One pass over the calls: by agent, by branch and hour, and by branch. The sums are stored, as
+    # each section reads its own.
+    sets = [AGENT_KEYS, ["branch_id", "hour"], ["branch_id"]]
+    grouped = materialize(calls.groupingSets(sets, *AGENT_KEYS, "hour").agg(
+        F.grouping("staff_id").alias("_no_agent"), F.grouping("hour").alias("_no_hour"), *base_counts("total_calls")))
+    keys = {*AGENT_KEYS, "hour", "_no_agent", "_no_hour"}
+    sums = [c for c in grouped.columns if c not in keys]
+    per_branch = grouped.filter("_no_agent = 1 and _no_hour = 1").select("branch_id", *sums)
     user_branch = pairs.join(per_branch, "branch_id")
 
     kp = kpi_columns(users.select("user_id").join(
@@ -439,14 +447,14 @@ def manager_dashboard(store: CallStore, top_agents: int = 20) -> DataFrame:
     br = br.select("user_id", F.lit("branch").alias("section"), F.row_number().over(wb).alias("rank"),
                    F.coalesce(F.col("branch_name"), F.col("branch_id").cast("string")).alias("label"), *metric_cols)
 
-    per_hour = calls.filter(F.col("hour").isNotNull()).groupBy("branch_id", "hour").agg(*base_counts("total_calls"))
+    per_hour = grouped.filter("_no_hour = 0 and hour is not null").select("branch_id", "hour", *sums)
     hr = pairs.join(per_hour, "branch_id").groupBy("user_id", "hour").agg(
         *[F.sum(c).alias(c) for c in sums])
     hr = kpi_columns(hr, ["user_id", "hour"])
     hr = hr.select("user_id", F.lit("hour").alias("section"), F.col("hour").alias("rank"),
                    F.col("hour").cast("string").alias("label"), *metric_cols)
 
-    groups = agent_groups(calls)
+    groups = grouped.filter("_no_agent = 0").select(*AGENT_KEYS, *sums)
     ag = _named_user_agents(store, pairs.join(groups, "branch_id"))
     wa = Window.partitionBy("user_id").orderBy(*agent_order())
     ag = ag.withColumn("rank", F.row_number().over(wa)).filter(F.col("rank") <= top_agents)

@@ -36,30 +36,26 @@ def missed_inbound_calls(store: CallStore, scope: Scope | None = None, filters:
 
 
 def missed_callers(store: CallStore, scope: Scope | None = None, filters: Filters | None = None) -> DataFrame:
-    """Every caller with missed inbound calls (not cut to the top list)."""
-    calls = scoped(store.cdr_records, scope, filters)
-    missed = calls.filter(inbound() & not_answered()).select(
-        "id", "call_date", "call_time", "branch_id", "staff_id",
-        digits(F.col("calling_tn")).alias("caller_phone"),
+    """Every caller with missed inbound calls (not cut to the top list), from one pass over the calls."""
+    is_missed = inbound() & not_answered()
+    calls = scoped(store.cdr_records, scope, filters).filter(is_missed | outbound()).select(
+        "id", "call_date", "call_time", "branch_id", "staff_id", is_missed.alias("missed"),
+        digits(F.when(outbound(), F.col("called_tn")).otherwise(F.col("calling_tn"))).alias("caller_phone"),
         time_value(F.col("call_date"), F.col("call_time")).alias("tv"),
     ).filter(F.col("caller_phone") != "")
+    miss = lambda column: F.when(F.col("missed"), column)
     # The latest miss: a null time value ranks above all, ties to the smallest id.
-    latest = F.max_by(F.struct("branch_id", "staff_id"),
-                      F.struct(F.col("tv").isNull(), F.col("tv"), -F.col("id")))
-    per_caller = missed.groupBy("caller_phone").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.max("call_date").alias("last_missed_date"),
-        F.max("call_time").alias("last_missed_time"),
+    latest = F.max_by(F.struct("branch_id", "staff_id"), miss(F.struct(F.col("tv").isNull(), F.col("tv"), -F.col("id"))))
+    per_caller = calls.groupBy("caller_phone").agg(
+        F.count_if("missed").alias("attempts"),
+        F.max(miss(F.col("call_date"))).alias("last_missed_date"),
+        F.max(miss(F.col("call_time"))).alias("last_missed_time"),
         latest.alias("_latest"),
-        F.max("tv").alias("_last_tv"),
-    )
-    callbacks = calls.filter(outbound()).select(
-        digits(F.col("called_tn")).alias("caller_phone"),
-        time_value(F.col("call_date"), F.col("call_time")).alias("tv"),
-    ).filter(F.col("caller_phone") != "").groupBy("caller_phone").agg(F.max("tv").alias("_out_tv"))
-    joined = per_caller.join(callbacks, "caller_phone", "left")
+        F.max(miss(F.col("tv"))).alias("_last_tv"),
+        F.max(F.when(~F.col("missed"), F.col("tv"))).alias("_out_tv"),
+    ).filter("attempts > 0")
     found = F.coalesce(F.col("_out_tv") > F.col("_last_tv"), F.lit(False))
-    return joined.select(
+    return per_caller.select(
         "caller_phone", "attempts", "last_missed_date", "last_missed_time",
         F.col("_latest.branch_id").alias("_branch_id"), F.col("_latest.staff_id").alias("_staff_id"),
         found.alias("callback_found"),

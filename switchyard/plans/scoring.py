@@ -7,14 +7,14 @@ aggregate attached by a broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from switchyard.functions.numeric import round2
 from switchyard.operators.calls import count_if, inbound, not_answered
 from switchyard.operators.joins import lookup_join
 from switchyard.operators.scope import Filters, Scope, scoped
-from switchyard.operators.shape import attach_scalar, top_k
+from switchyard.operators.shape import top_k
 from switchyard.plans.dashboard import BRANCH_SUMMARY_COLUMNS, agent_summary, branch_summary, hourly_volume
 from switchyard.sources.tables import CallStore
 
@@ -38,8 +38,9 @@ def health_order() -> list[Column]:
 def branch_health(store: CallStore, scope: Scope | None = None, filters: Filters | None = None) -> DataFrame:
     """Branch rows with a 0-100 health score and a Healthy/Watch/Critical status."""
     rows = branch_summary(store, scope, filters, ordered=False)
-    worst = rows.agg(F.greatest(F.lit(1), F.coalesce(F.max("inbound_missed"), F.lit(1))).alias("_max_missed"))
-    rows = attach_scalar(rows, worst)
+    # One row per branch, so a window over all of them is small and saves a second pass over the calls.
+    worst = F.max("inbound_missed").over(Window.partitionBy())
+    rows = rows.withColumn("_max_missed", F.greatest(F.lit(1), worst))
     i = F.col("inbound_connect_rate")
     o = F.col("outbound_connect_rate")
     peak = F.when(i == 0, F.lit(0.0)).otherwise(F.greatest(F.lit(0.0), 100 - i))
