@@ -40,6 +40,7 @@ from switchyard.plans.uploads import (
 )
 from switchyard.sources import uploads as src
 from switchyard.sources.layout import MONTH_COLUMN, call_month
+from switchyard.sources.published import Change
 from switchyard.sources.raw_uploads import read_raw_uploads
 from switchyard.sources.tables import CDR_COLUMNS, CallStore, table_path
 
@@ -317,6 +318,22 @@ def append_load(result: LoadResult, store: CallStore, out_dir: str) -> DataFrame
     return landed
 
 
+def add_load(change: Change, upload_files: DataFrame, upload_rows: DataFrame) -> DataFrame:
+    """Load upload rows into a published store: add their calls, issues and ledger rows to a change, and
+    return the calls. Keys are compared with those that the store keeps in buckets; its calls aren't read."""
+    store = change.store
+    load = load_cdr_uploads(
+        upload_files, upload_rows, store.staff, store.branches, store.cdr_records,
+        find_taken=lambda keys: taken_keys(keys, store.call_keys(), buckets=store.key_buckets))
+    calls = materialize(load.calls)
+    last = store.ingestion_issues.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_last"))
+    change.append("cdr_records", calls)
+    change.append("ingestion_issues", attach_scalar(materialize(load.issues), last).withColumn(
+        "id", F.col("_last") + 1 + F.monotonically_increasing_id()))
+    change.append("ingestion_batches", load.ledger)
+    return calls
+
+
 def land_raw_exports(store: CallStore, out_dir: str) -> DataFrame:
     """Load the stored raw export files, append the result to the tables under out_dir, and
     return the new calls: each call once over all files and the calls already stored."""

@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from switchyard.operators.calls import live
-from switchyard.operators.shape import attach_scalar
-from switchyard.plans.ingest import batch_ids, load_cdr_uploads
-from switchyard.plans.uploads import taken_keys
-from switchyard.session import materialize
+from switchyard.plans.ingest import add_load, batch_ids
 from switchyard.sources.published import Change, PublishedStore
 from switchyard.sources.raw_uploads import read_raw_uploads
 
@@ -41,16 +38,7 @@ def nightly_publish(store: PublishedStore) -> DataFrame:
     ledger = store.ingestion_batches.select(F.col("id").alias("batch_id"))
     fresh = batch_ids(names).join(ledger, "batch_id", "left_anti")
     files, rows = read_raw_uploads(raw.join(fresh.select("file_name"), "file_name", "left_semi"))
-    load = load_cdr_uploads(
-        files, rows, store.staff, store.branches, store.cdr_records,
-        find_taken=lambda keys: taken_keys(keys, store.call_keys(), buckets=store.key_buckets))
-    calls = materialize(load.calls)
-    last = store.ingestion_issues.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_last"))
-    issues = attach_scalar(materialize(load.issues), last).withColumn(
-        "id", F.col("_last") + 1 + F.monotonically_increasing_id())
     change = Change(store)
-    change.append("cdr_records", calls)
-    change.append("ingestion_issues", issues)
-    change.append("ingestion_batches", load.ledger)
+    calls = add_load(change, files, rows)
     change.replace(REPORT, daily_report(store.cdr_records, calls))
     return change.publish().table(REPORT)

@@ -58,10 +58,11 @@ class PublishedStore(CallStore):
         super().__init__(spark, base_dir.rstrip("/"))
         versions = [name for name in names_in(spark, f"{self.base_dir}/versions") if name.endswith(".json")]
         self.number, self.folders, self.key_buckets = 0, {}, key_buckets
+        self.progress: dict[str, int] = {}  # the last batch taken in from each stream
         if versions:
             text = spark.read.text(f"{self.base_dir}/versions/{versions[-1]}", wholetext=True).first()[0]
             self.number, version = int(versions[-1].removesuffix(".json")), json.loads(text)
-            self.folders, self.key_buckets = version["folders"], version["key_buckets"]
+            self.folders, self.key_buckets, self.progress = version["folders"], version["key_buckets"], version["progress"]
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -108,6 +109,7 @@ class Change:
     def __init__(self, store: PublishedStore):
         self.store = store
         self.folders = {name: list(folders) for name, folders in store.folders.items()}
+        self.progress = dict(store.progress)
 
     def _write(self, name: str, rows: DataFrame) -> list[str]:
         """Write rows to a new folder and return the folders to list: one, or one for each month."""
@@ -150,7 +152,7 @@ class Change:
         files, final = file_system(self.store.spark, f"{folder}/{number:09d}.json")
         _, unfinished = file_system(self.store.spark, f"{folder}/{uuid.uuid4().hex}.part")
         out = files.create(unfinished)
-        version = {"key_buckets": self.store.key_buckets, "folders": self.folders}
+        version = {"key_buckets": self.store.key_buckets, "progress": self.progress, "folders": self.folders}
         out.write(bytearray(json.dumps(version, indent=1).encode()))
         out.close()
         if files.exists(final) or not files.rename(unfinished, final):

@@ -10,6 +10,7 @@ from switchyard.plans import accounts, dashboard, maintenance, rematch, uploads
 from switchyard.plans.nightly import REPORT, nightly_publish
 from switchyard.sources.published import Change, PublishedStore, publish_tables
 from switchyard.sources.tables import CallStore
+from switchyard.streaming.uploads import load_micro_batch
 
 TABLES = ["cdr_records", "ingestion_issues", "ingestion_batches", "deletion_log", "staff", "branches",
           "district_managers", "remap_requests", "raw_uploads", "app_users", "user_list", "deactivation_requests",
@@ -162,3 +163,16 @@ def test_large_loads_compare_keys_without_shuffling_stored_ones(spark, published
     maintenance.publish_batch_deletion(published, batch, "tester")
     after = PublishedStore(spark, published.base_dir)
     assert rows(after.call_keys()) == rows(after.cdr_records.select("dedup_key"))
+
+
+def test_a_replayed_micro_batch_is_stored_once(spark, published, tmp_path):
+    files = published.upload_files.where("kind = 'cdr'").orderBy("uploaded_at").limit(2)
+    landed = published.upload_rows.join(files, "file_name", "left_semi")
+    load_micro_batch(spark, published.base_dir, landed, 0, "uploads")
+    after = PublishedStore(spark, published.base_dir)
+    assert after.cdr_records.count() > published.cdr_records.count()
+    load_micro_batch(spark, published.base_dir, landed, 0, "uploads")
+    assert PublishedStore(spark, published.base_dir).number == after.number
+    load_micro_batch(spark, published.base_dir, landed, 1, "uploads")  # the same rows sent again
+    again = PublishedStore(spark, published.base_dir)
+    assert again.number == after.number + 1 and again.cdr_records.count() == after.cdr_records.count()
