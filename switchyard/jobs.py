@@ -456,6 +456,13 @@ def reresolve_stored_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return rematch.publish_rematch(publish_tables(store(spark, data_dir), new_store_dir(spark, "rematch"), tables))
 
 
+def maintain_call_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remapping names and deleting a batch change in the hourly rollup."""
+    tables = ["cdr_records", "ingestion_issues", "ingestion_batches", "deletion_log", "staff", "branches", "remap_requests"]
+    st = publish_tables(store(spark, data_dir), new_store_dir(spark, "rollup"), tables)
+    return maintenance.maintain_call_rollup(st, DELETE_USER)
+
+
 def nightly_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report after a nightly run over the stored raw exports."""
     tables = ["cdr_records", "ingestion_issues", "ingestion_batches", "staff", "branches", "raw_uploads"]

@@ -29,6 +29,7 @@ from switchyard.operators import resolve as rs
 from switchyard.operators.joins import derived_hint, lookup_join
 from switchyard.operators.shape import attach_scalar
 from switchyard.session import materialize
+from switchyard.plans.rollups import correct_rollup
 from switchyard.plans.uploads import (
     CDR_CELLS_SQL,
     INVALID_CDR_MESSAGE,
@@ -331,6 +332,7 @@ def add_load(change: Change, upload_files: DataFrame, upload_rows: DataFrame) ->
     change.append("ingestion_issues", attach_scalar(materialize(load.issues), last).withColumn(
         "id", F.col("_last") + 1 + F.monotonically_increasing_id()))
     change.append("ingestion_batches", load.ledger)
+    correct_rollup(change, added=calls)
     return calls
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from switchyard.operators.calls import live
 from switchyard.operators.joins import lookup_join
 from switchyard.operators.shape import attach_scalar
+from switchyard.plans.rollups import ROLLUP, begin_rollup, correct_rollup, rollup_differences
 from switchyard.sources.layout import call_month
 from switchyard.sources.published import Change, PublishedStore
 from switchyard.sources.store_writer import write_table
@@ -83,6 +84,7 @@ def publish_batch_deletion(store: PublishedStore, batch_id: str, user: str,
     change.replace_months(plan.cdr_records, months_of(plan.archived))
     for name in ("ingestion_issues", "ingestion_batches", "deletion_log"):
         change.replace(name, getattr(plan, name))
+    correct_rollup(change, removed=plan.archived)
     change.publish()
     return plan.archived
 
@@ -96,8 +98,12 @@ def largest_batch(store: CallStore) -> str | None:
 
 @dataclass
 class Remap:
+    """calls: the re-pointed calls with their new ids; before, after: the same calls as they were
+    stored and as they will be."""
+
     calls: DataFrame
-    months: DataFrame
+    before: DataFrame
+    after: DataFrame
     cdr_records: DataFrame
     staff: DataFrame
     ingestion_issues: DataFrame
@@ -168,7 +174,8 @@ def remap_unmapped_names(store: CallStore) -> Remap:
     issues = store.ingestion_issues
     dropped = issues.filter(F.col("issue_type") == "unmapped_cdr_user").join(used, "raw_user", "left_semi")
     kept_issues = issues.join(dropped.select("id"), "id", "left_anti")
-    return Remap(calls=calls.orderBy("id"), months=found.select("call_date"), cdr_records=rewritten,
+    repointed = found.withColumns({name: F.col(new) for name, new in replaced.items()})
+    return Remap(calls=calls.orderBy("id"), before=found, after=repointed, cdr_records=rewritten,
                  staff=new_staff, ingestion_issues=kept_issues)
 
 
@@ -183,13 +190,26 @@ def apply_remap(plan: Remap, out_dir: str) -> DataFrame:
 def publish_remap(store: PublishedStore) -> DataFrame:
     """Remap the requested names in a published store and return the re-pointed calls."""
     plan, change = remap_unmapped_names(store), Change(store)
-    change.replace_months(plan.cdr_records, months_of(plan.months))
+    change.replace_months(plan.cdr_records, months_of(plan.before))
     change.replace("staff", plan.staff)
     change.replace("ingestion_issues", plan.ingestion_issues)
+    correct_rollup(change, removed=plan.before, added=plan.after)
     change.publish()
     return plan.calls
 
 
+def maintain_call_rollup(store: PublishedStore, user: str, batch_id: str | None = None) -> DataFrame:
+    """Remap the requested names, delete a load batch (by default the one with the smallest id), and
+    return what both changed in the stored rollup."""
+    if ROLLUP not in store.folders:
+        store = begin_rollup(store)
+    if batch_id is None:
+        batch_id = store.cdr_records.agg(F.min("batch_id")).first()[0]
+    publish_remap(store)
+    publish_batch_deletion(PublishedStore(store.spark, store.base_dir), batch_id or "", user)
+    return rollup_differences(store.table(ROLLUP), PublishedStore(store.spark, store.base_dir).table(ROLLUP))
+
+
 # ------------------------------------------------------------------ reference SQL
 
 REMAP_UNMAPPED_NAMES_SQL = """WITH req AS (SELECT r.request_id, r.raw_user_name AS name, r.branch_id, b.dm_id

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from switchyard.plans import accounts, dashboard, maintenance, rematch, uploads
 from switchyard.plans.nightly import REPORT, nightly_publish
+from switchyard.plans.rollups import ROLLUP
 from switchyard.sources.published import Change, PublishedStore, publish_tables
 from switchyard.sources.tables import CallStore
+from switchyard.streaming.rollup import hourly_totals
 from switchyard.streaming.uploads import load_micro_batch
 
 TABLES = ["cdr_records", "ingestion_issues", "ingestion_batches", "deletion_log", "staff", "branches",
@@ -176,3 +178,18 @@ def test_a_replayed_micro_batch_is_stored_once(spark, published, tmp_path):
     load_micro_batch(spark, published.base_dir, landed, 1, "uploads")  # the same rows sent again
     again = PublishedStore(spark, published.base_dir)
     assert again.number == after.number + 1 and again.cdr_records.count() == after.cdr_records.count()
+
+
+def test_the_rollup_stays_right_without_being_rebuilt(spark, published):
+    before = rows(hourly_totals(published.cdr_records))
+    found = maintenance.maintain_call_rollup(published, "tester").collect()
+    after = PublishedStore(spark, published.base_dir)
+    anew = hourly_totals(after.cdr_records)
+    assert rows(after.table(ROLLUP)) == rows(anew) != before
+    key = lambda r: (r.call_date, r.hour, r.branch_id)
+    old, new = ({key(r): tuple(r)[3:] for r in df.collect()} for df in (hourly_totals(published.cdr_records), anew))
+    assert {key(r): tuple(r)[3:] for r in found} == {
+        k: new.get(k, (0,) * 6) for k in old.keys() | new.keys() if old.get(k) != new.get(k)}
+    nightly_publish(after)
+    newest = PublishedStore(spark, published.base_dir)
+    assert rows(newest.table(ROLLUP)) == rows(hourly_totals(newest.cdr_records)) != rows(anew)
