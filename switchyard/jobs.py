@@ -14,6 +14,7 @@ from switchyard.plans import (
     accounts,
     admin,
     call_times,
+    constraints,
     dashboard,
     exports,
     ingest,
@@ -447,6 +448,14 @@ def branch_peak_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return call_times.branch_peak_calls(store(spark, data_dir))
 
 
+def agent_talk_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return call_times.agent_talk_days(store(spark, data_dir))
+
+
+def check_store_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return constraints.check_store_constraints(store(spark, data_dir), new_store_dir(spark, "constraints"))
+
+
 def land_raw_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.land_raw_exports(store(spark, data_dir), new_store_dir(spark, "raw-exports"))
 

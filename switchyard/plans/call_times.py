@@ -81,3 +81,25 @@ def branch_peak_calls(store: CallStore) -> DataFrame:
         (F.col("running") + F.col("carried")).alias("calls"), (-F.col("at")).alias("before"))).alias("p"))
     return peak.select("branch_id", F.date_from_unix_date(F.col("day").cast("int")).alias("call_date"),
                        F.col("p.calls").alias("peak_calls"), (-F.col("p.before") % DAY_SECONDS).cast("int").alias("peak_second"))
+
+
+def agent_talk_days(store: CallStore) -> DataFrame:
+    """How each agent's day was filled: time in conversation (overlapping calls once), first start, last
+    end, and the longest pause between them, in seconds of the day.
+
+    Calls that begin in the same second are merged first, so that an agent's day has at most as many
+    rows to put in order as it has seconds, however many calls it holds.
+    """
+    calls = live(store.cdr_records).filter("answered and staff_id is not null and duration_secs > 0 and call_date is not null")
+    starts = calls.withColumn("start", second_of_day(F.col("call_time"))).filter("start is not null").groupBy(
+        "staff_id", "call_date", "start").agg(F.count("*").alias("calls"), F.max("duration_secs").cast("long").alias("longest"))
+    starts = starts.withColumn("end", F.col("start") + F.col("longest"))
+    earlier = Window.partitionBy("staff_id", "call_date").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    busy = starts.withColumn("busy_until", F.coalesce(F.max("end").over(earlier), F.col("start")))
+    return busy.groupBy("staff_id", "call_date").agg(
+        F.sum("calls").alias("calls"),
+        F.sum(F.greatest(F.col("end") - F.greatest("start", "busy_until"), F.lit(0))).alias("talk_secs"),
+        F.min("start").cast("long").alias("first_second"),
+        F.max("end").alias("last_second"),
+        F.max(F.greatest(F.col("start") - F.col("busy_until"), F.lit(0))).cast("long").alias("longest_pause_secs"),
+    )

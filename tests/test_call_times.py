@@ -113,3 +113,44 @@ def test_roster_ledger_counts_add_up(spark, folder):
     for row in jobs.roster_load_ledger(spark, folder).collect():
         assert row.rows_inserted + row.rows_failed == row.rows_total
         assert (row.status == "failed") == (row.error is not None)
+
+
+def test_talk_days_count_each_second_once(spark, folder):
+    calls = rows("select staff_id, call_date, call_time, duration_secs from '@cdr_records.parquet' where deleted_at is null"
+                 " and answered and staff_id is not null and duration_secs > 0 and call_date is not null", folder)
+    days = defaultdict(list)
+    for staff, day, time, seconds in calls:
+        if (at := moment(0, time)) is not None:
+            days[staff, day].append((at, at + seconds))
+    expected = {}
+    for key, spans in days.items():
+        busy = {second for start, end in spans for second in range(start, end)}
+        first, last = min(busy), max(busy) + 1
+        pause = longest = 0
+        for second in range(first, last):
+            pause = 0 if second in busy else pause + 1
+            longest = max(longest, pause)
+        expected[key] = (len(spans), len(busy), first, last, longest)
+    found = {(r.staff_id, r.call_date): tuple(r)[2:] for r in jobs.agent_talk_days(spark, folder).collect()}
+    assert found == expected and found
+
+
+def test_constraints_count_values_and_broken_ones(spark, folder):
+    reference = lambda table, column, other: (
+        f"select '{table}', '{column}', 'reference', count({column}), count({column}) filter ({column} not in "
+        f"(select id from '@{other}.parquet' where id is not null)) from '@{table}.parquet'")
+    value = lambda table, column, values: (
+        f"select '{table}', '{column}', 'value', count({column}), count({column}) filter ({column} not in {values}) from '@{table}.parquet'")
+    unique = lambda table, column: (
+        f"select '{table}', '{column}', 'unique', count({column}), count({column}) filter (n > 1) from "
+        f"(select {column}, count(*) over (partition by {column}) n from '@{table}.parquet')")
+    queries = [reference(*r.split()) for r in (
+        "branches dm_id district_managers", "staff dm_id district_managers", "cdr_records dm_id district_managers",
+        "staff branch_id branches", "cdr_records branch_id branches", "app_users staff_id staff",
+        "cdr_records staff_id staff", "cdr_records batch_id ingestion_batches", "ingestion_issues batch_id ingestion_batches")]
+    queries += [unique("district_managers", "key"), unique("app_users", "email"), unique("cdr_records", "dedup_key")]
+    queries += [value("cdr_records", "direction", "('Inbound', 'Outbound')"),
+                value("ingestion_batches", "status", "('pending', 'processing', 'completed', 'failed')"),
+                value("app_users", "role", "('superadmin', 'executive', 'district_manager', 'staff', 'viewer')")]
+    found = sorted(map(tuple, jobs.check_store_constraints(spark, folder).collect()))
+    assert len(found) == 15 and found == sorted(rows(" union all ".join(queries), folder))
