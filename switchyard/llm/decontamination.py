@@ -20,7 +20,9 @@ class TestSuffixes:
     """The suffixes of a block of benchmark items, to be searched in shards of training text.
 
     A suffix is known by its first `window` words; an item with fewer words has one suffix, of
-    all its words. Words are numbered from 1 within the block; 0 stands for any other word.
+    all its words. Where an item repeats these words, the first place stands for all, so that text
+    of few words over and over gives no more matches than it has words. Words are numbered from 1
+    within the block; 0 stands for any other word.
     """
 
     def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int):
@@ -29,9 +31,13 @@ class TestSuffixes:
         self.names, keys, self.item, self.at, self.length = [name for name, _ in items], [], [], [], []
         for item, (_, words) in enumerate(items):
             numbers = [self.numbers[word] for word in words]
-            length = min(window, len(words))
+            length, seen = min(window, len(words)), set()
             for at in range(len(words) - length + 1 if words else 0):
-                keys.append(numbers[at : at + length] + [0] * (window - length))
+                key = numbers[at : at + length]
+                if tuple(key) in seen:
+                    continue
+                seen.add(tuple(key))
+                keys.append(key + [0] * (window - length))
                 self.item.append(item)
                 self.at.append(at)
                 self.length.append(length)
@@ -107,8 +113,8 @@ def benchmark_matches(
     Each batch of documents is a shard with its own suffix array, in which every benchmark
     suffix is searched by bisection. matches lists the longest verbatim passages of at least
     `window` words (or a whole shorter item): item_id, first word in the item and the document,
-    and length in words. n_hit counts the document's words in any match. Documents are not
-    shuffled. The benchmark is searched in blocks of a bounded number of words.
+    and length in words; where an item repeats itself, a passage may be listed in parts. n_hit
+    counts the document's words in any match. Documents are not shuffled; repeated rows stay. The benchmark is searched in blocks of a bounded number of words.
 
     Null and empty texts have no words and no match; an item without words matches nothing; an
     item without an id matches with a null item_id. Existing columns of the added names are

@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from switchyard.llm.components import connected_components
+from switchyard.llm.decontamination import TestSuffixes as Suffixes
 from switchyard.llm.decontamination import benchmark_matches, decontaminate
 from switchyard.llm.language import identify
 from switchyard.llm.language_model import score_texts
@@ -91,6 +92,32 @@ def test_benchmark_matches_are_the_longest_common_passages(spark, docs):
     assert decontaminate(docs, items.limit(0)).count() == docs.count()
 
 
+def test_repeated_words_match_without_all_pairs_of_places():
+    # Made-up spam: one word over and over, in an item and in a document.
+    block = Suffixes([("1", [b"spam"] * 2000), ("2", b"a b a b a b c".split())], window=4)
+    rows = block.search([[b"spam"] * 300_000, b"x a b a b c".split()])
+    spam, mixed = rows[rows[:, 0] == 0], rows[rows[:, 0] == 1]
+    assert len(spam) == 299_997 and (spam[:, 1] == np.arange(299_997)).all()
+    assert {word for _, word, _, _, length in mixed for word in range(word, word + length)} == {1, 2, 3, 4, 5}
+
+
+def test_benchmark_hits_match_a_search_of_all_windows(spark):
+    pick, rng = random.Random(12), lambda n: " ".join(pick.choices("abc", k=n))
+    texts, items = [rng(pick.randint(0, 40)) for _ in range(80)], [rng(pick.randint(0, 12)) for _ in range(15)]
+    found = benchmark_matches(
+        spark.createDataFrame(list(enumerate(texts)), "id long, text string"),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string"), window=5).collect()
+    for r in found:
+        words, hit, names = r.text.split(), set(), set()
+        for name, item in enumerate(map(str.split, items)):
+            size = min(5, len(item))
+            windows = {tuple(item[i : i + size]) for i in range(len(item) - size + 1)} if item else ()
+            places = [i for i in range(len(words) - size + 1) if tuple(words[i : i + size]) in windows]
+            hit |= {i + n for i in places for n in range(size)}
+            names |= {str(name)} if places else set()
+        assert (r.n_words, r.n_hit, {m.item_id for m in r.matches}) == (len(words), len(hit), names)
+
+
 def test_crowded_fingerprints_are_grouped_like_all_pairs(spark):
     pick, base = random.Random(2), 0x1234567890ABCDEF
     prints = {base ^ sum(1 << b for b in pick.sample(range(64), pick.choice([1, 2, 3, 5]))) for _ in range(400)}
