@@ -50,11 +50,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 class PublishedStore(CallStore):
     """The newest version of a store at the time of opening. All reports take it like any store.
 
-    key_buckets: into how many buckets the keys of its calls are dealt. It is set for good when a
-    store begins; about one for every 10 million calls expected keeps each within a task.
+    key_buckets: into how many buckets the keys of its calls are dealt, set for good when a store
+    begins. One for every 10 million calls expected keeps each within a task.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, key_buckets: int = 64):
+    def __init__(self, spark: SparkSession, base_dir: str, key_buckets: int = 8):
         super().__init__(spark, base_dir.rstrip("/"))
         versions = [name for name in names_in(spark, f"{self.base_dir}/versions") if name.endswith(".json")]
         self.number, self.folders, self.key_buckets = 0, {}, key_buckets
@@ -160,12 +160,14 @@ class Change:
         return PublishedStore(self.store.spark, self.store.base_dir)
 
 
-def publish_tables(source: CallStore, base_dir: str, names: list[str], key_buckets: int = 64) -> PublishedStore:
+def publish_tables(source: CallStore, base_dir: str, names: list[str], key_buckets: int | None = None) -> PublishedStore:
     """Begin a published store with tables of a plain one.
 
     The calls are copied into monthly folders; other tables are read where they lie until a change
-    replaces them.
+    replaces them. By default there are buckets for the keys of four times as many calls.
     """
+    if key_buckets is None:
+        key_buckets = max(8, source.cdr_records.count() // 2_500_000) if CALLS in names else 8
     change = Change(PublishedStore(source.spark, base_dir, key_buckets))
     for name in names:
         if name == CALLS:
