@@ -16,28 +16,43 @@ from switchyard.session import checkpoint_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity is under 0.7, by a model of the labelled ones."""
+    """Documents whose toxicity is under 0.7, by a model of the labelled ones.
+
+    Null and empty texts are not toxic and stay, as do repeated rows; equal texts fare alike.
+    """
     model = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(toxicity(model, docs)(F.col("text")) < 0.7)
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is clear."""
+    """Documents whose language is clear.
+
+    Null texts and texts without letters have no language and go; repeated rows stay together.
+    """
     return docs.where(identify(language_samples(docs))(F.col("text"))["accepted"])
 
 
 def drop_repeated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
+    """One document of each near-duplicate group: that with the smallest id.
+
+    Texts without words, null ones included, form one group; of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle=3, max_distance=2)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that share no passage of ten words with a benchmark item."""
+    """Documents that share no passage of ten words with a benchmark item.
+
+    Texts without words share nothing and stay, and so do repeated rows.
+    """
     return decontaminate(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=10)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document piece in training sequences of 2048 tokens."""
+    """The place of every document piece in training sequences of 2048 tokens.
+
+    A null text is packed like an empty one, as its end token; repeated rows are packed each.
+    """
     return pack_documents(docs, capacity=2048, end_id=0)
 
 
