@@ -52,6 +52,9 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     meet such an entry are linked another way, just as exact: two fingerprints are at most two
     bits apart if and only if some value is at most one bit from both. So each names the 65
     values around it, and the at most 65 that name the same value are linked to one of them.
+
+    The tables of halves hold many rows for each fingerprint, which Spark's size estimates miss. They
+    are joined by sorting, since a broadcast would gather them all in Spark's driver.
     """
     if max_distance != MAX_DISTANCE:
         raise ValueError(f"fingerprints are linked at a distance of {MAX_DISTANCE} bits, not {max_distance}")
@@ -60,14 +63,14 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     sizes = filed.groupBy("half", "value").agg(F.count("*").alias("n"))
     table = (
         filed.withColumnRenamed("fingerprint", "other")
-        .join(sizes.where(F.col("n") <= CROWDED), ["half", "value"], "left_semi")
+        .join(sizes.where(F.col("n") <= CROWDED).hint("merge"), ["half", "value"], "left_semi")
         .unionByName(sizes.where(F.col("n") > CROWDED).select(F.lit(None).cast("long").alias("other"), "half", "value"))
     )
     ball = "explode(array_distinct(concat(array(value), transform(sequence(0, 31), i -> value & ~shiftleft(1L, i)))))"
     probes = filed.select("fingerprint", "half", F.expr(ball).alias("value"))
     near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))).between(1, MAX_DISTANCE)
     matches = materialize(
-        probes.join(table, ["half", "value"]).where(near | F.col("other").isNull()).select("fingerprint", "other").distinct()
+        probes.join(table.hint("merge"), ["half", "value"]).where(near | F.col("other").isNull()).select("fingerprint", "other").distinct()
     )
     around = "explode(concat(array(fingerprint), transform(sequence(0, 63), i -> fingerprint ^ shiftleft(1L, i))))"
     crowds = (

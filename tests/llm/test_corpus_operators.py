@@ -11,19 +11,21 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from switchyard.llm import near_duplicates as near_duplicates_module
 from switchyard.llm.components import connected_components
 from switchyard.llm.decontamination import TestSuffixes as Suffixes
 from switchyard.llm.decontamination import benchmark_matches, decontaminate
 from switchyard.llm.language import identify
 from switchyard.llm.language_model import score_texts
 from switchyard.llm.licenses import TEXT_PHRASES, license_text, scan_licenses
-from switchyard.llm.near_duplicates import drop_near_duplicates, fingerprint_groups, near_duplicates, simhash
+from switchyard.llm.near_duplicates import drop_near_duplicates, fingerprint_groups, fingerprint_links, near_duplicates, simhash
 from switchyard.llm.neighbours import CentreGraph, nearest_neighbours
 from switchyard.llm.packing import fill_bins, pack_documents, sequences
 from switchyard.llm.text import ByteEncoder, ranks_file
 from switchyard.llm.token_counts import token_counts
 from switchyard.llm.toxicity import ToxicityModel
 from switchyard.llm.url_filter import judge_urls
+from switchyard.session import materialize
 
 # Made-up texts: null, empty, spaces in runs, repeated rows and ids, capitals, and a long one.
 TEXTS = [None, "", "  two  spaces \n", "One text", "One text", "é ñ ß!", "word " * 3000, "A b c d e f g h i j k l"]
@@ -143,6 +145,20 @@ def test_simhash_and_one_document_of_each_group(docs):
     assert kept.where("text = 'One text'").count() == 1 and kept.where("coalesce(text, '') = ''").count() == 1
 
 
+def test_looking_up_halves_of_fingerprints_broadcasts_none_of_them(spark, monkeypatch):
+    plans = []
+
+    def planned(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(near_duplicates_module, "materialize", planned)
+    prints = materialize(spark.createDataFrame([(0,), (3,), (1 << 40,), (-1,)], "fingerprint long"))
+    links = {frozenset(link) for link in fingerprint_links(prints).collect()}
+    assert links == {frozenset((0, 3)), frozenset((0, 1 << 40))}
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 40), (40, 40)], "a long, b long")
     assert {r.node: r.root for r in connected_components(links).collect()} == {**dict.fromkeys(range(21), 0), 40: 40, 50: 40}
