@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from switchyard import jobs
 from switchyard.plans import exports, maintenance
+from switchyard.sources import exports as export_files
 from switchyard.sources.keywords import MAPPING_HEADER_KEYWORDS
 from switchyard.sources.tables import CallStore
 
@@ -191,6 +192,32 @@ def test_html_export_file(spark, sf_dir, tmp_path):
     assert "<" not in re.sub(r"</?t[rdh][^>]*>", "", "".join(data_lines))
 
 
+def part_files_joined(monkeypatch):
+    """A list that gets the number of part files of every export."""
+    joined, join_parts = [], export_files._join_parts
+
+    def count_parts(spark, folder, *rest):
+        joined.append(len(glob.glob(f"{folder}/part-*")))
+        return join_parts(spark, folder, *rest)
+
+    monkeypatch.setattr(export_files, "_join_parts", count_parts)
+    return joined
+
+
+def test_html_export_is_written_by_several_tasks_in_order(spark, tmp_path, monkeypatch):
+    joined = part_files_joined(monkeypatch)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = spark.range(1000).select("id", F.lit("<a & b>").alias("text"))
+        export_files.write_html_table_file(rows, [F.col("id").desc()], str(tmp_path / "rows.xls"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    lines = (tmp_path / "rows.xls").read_text(encoding="utf-8").split("\n")
+    assert joined[0] > 1
+    assert lines[1:-2] == [f"<tr><td>{i}</td><td>&lt;a &amp; b&gt;</td></tr>" for i in range(999, -1, -1)]
+    assert lines[0].startswith("\ufeff<html") and lines[-2:] == ["</table></body></html>", ""]
+
+
 def test_score_exports(spark, sf_dir, tmp_path):
     st = CallStore(spark, sf_dir)
     health = exports.export_branch_health_csv(st, str(tmp_path)).collect()
