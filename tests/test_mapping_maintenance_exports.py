@@ -218,6 +218,20 @@ def test_html_export_is_written_by_several_tasks_in_order(spark, tmp_path, monke
     assert lines[0].startswith("\ufeff<html") and lines[-2:] == ["</table></body></html>", ""]
 
 
+def test_csv_export_is_written_by_several_tasks_in_order(spark, tmp_path, monkeypatch):
+    joined = part_files_joined(monkeypatch)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = spark.range(1000).select("id", F.lit('two\n"lines"').alias("text"), F.lit(None).cast("int").alias("none"))
+        export_files.write_csv_file(rows, [F.col("id").desc()], str(tmp_path / "rows.csv"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    with open(tmp_path / "rows.csv", encoding="utf-8", newline="") as file:
+        got = list(csv.reader(file))
+    assert joined[0] > 1
+    assert got == [["id", "text", "none"]] + [[str(i), 'two\n"lines"', ""] for i in range(999, -1, -1)]
+
+
 def test_score_exports(spark, sf_dir, tmp_path):
     st = CallStore(spark, sf_dir)
     health = exports.export_branch_health_csv(st, str(tmp_path)).collect()
