@@ -1,6 +1,7 @@
 """The CDR load: each resolution step on hand-built rows, and whole-store invariants."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +95,12 @@ def test_counters_and_issues(tiny):
                       (15, "unmapped_cdr_user", "high")]
 
 
+def test_payloads_are_joined_to_the_issues_kept_and_not_carried_by_all_rows(tiny):
+    assert "raw_payload" not in tiny.tagged.columns
+    for issue in tiny.issues.collect():
+        assert json.loads(issue["payload"]) == dict(zip(HEADER, ROWS[issue["row_number"]]))
+
+
 def test_first_n_per_group_is_exact(spark):
     # one big group spread over many buckets, and a small one
     data = [("a", i) for i in range(1, 5001)] + [("b", i) for i in (7, 3, 9)]
