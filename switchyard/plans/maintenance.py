@@ -81,7 +81,7 @@ def publish_batch_deletion(store: PublishedStore, batch_id: str, user: str,
     plan = delete_batch(store, batch_id, user, run_time)
     change = Change(store)
     change.append("cdr_records_archive", plan.archived)
-    change.replace_months(plan.cdr_records, months_of(plan.archived))
+    change.replace_months(plan.cdr_records, months_of(plan.archived), dealt=True)
     for name in ("ingestion_issues", "ingestion_batches", "deletion_log"):
         change.replace(name, getattr(plan, name))
     correct_rollup(change, removed=plan.archived)
@@ -190,7 +190,7 @@ def apply_remap(plan: Remap, out_dir: str) -> DataFrame:
 def publish_remap(store: PublishedStore) -> DataFrame:
     """Remap the requested names in a published store and return the re-pointed calls."""
     plan, change = remap_unmapped_names(store), Change(store)
-    change.replace_months(plan.cdr_records, months_of(plan.before))
+    change.replace_months(plan.cdr_records, months_of(plan.before), dealt=True)
     change.replace("staff", plan.staff)
     change.replace("ingestion_issues", plan.ingestion_issues)
     correct_rollup(change, removed=plan.before, added=plan.after)

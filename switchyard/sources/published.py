@@ -111,15 +111,17 @@ class Change:
         self.folders = {name: list(folders) for name, folders in store.folders.items()}
         self.progress = dict(store.progress)
 
-    def _write(self, name: str, rows: DataFrame) -> list[str]:
-        """Write rows to a new folder and return the folders to list: one, or one for each month."""
+    def _write(self, name: str, rows: DataFrame, dealt: bool = False) -> list[str]:
+        """Write rows to a new folder and return the folders to list: one, or one for each month.
+
+        dealt: the rows are read from monthly folders, so they needn't be dealt to months again."""
         version = uuid.uuid4().hex
         folder = f"{name}/version={version}"
         path = f"{self.store.base_dir}/{folder}"
         if name != CALLS:
             rows.write.parquet(path)
             return [folder]
-        by_month(rows.select(*CDR_COLUMNS)).write.partitionBy(MONTH_COLUMN).parquet(path)
+        by_month(rows.select(*CDR_COLUMNS), dealt).write.partitionBy(MONTH_COLUMN).parquet(path)
         months = [name for name in names_in(self.store.spark, path) if name.startswith(f"{MONTH_COLUMN}=")]
         if months:
             written = self.store.spark.read.parquet(path)
@@ -138,13 +140,15 @@ class Change:
         """Give a table new rows."""
         self.folders[name] = self._write(name, rows)
 
-    def replace_months(self, rows: DataFrame, months: list[str | None]) -> None:
-        """Give some months of the call table new rows. Of rows, only those months are read and written."""
+    def replace_months(self, rows: DataFrame, months: list[str | None], dealt: bool = False) -> None:
+        """Give some months of the call table new rows. Of rows, only those months are read and written.
+
+        dealt: the rows are stored calls as they were read, filtered or with other values, but not shuffled."""
         month = F.coalesce(F.col(MONTH_COLUMN), F.lit(NO_MONTH))
         names = [NO_MONTH if m is None else m for m in months]
         ends = tuple(f"/{MONTH_COLUMN}={name}" for name in names)
         kept = [folder for folder in self.folders.get(CALLS, []) if not folder.endswith(ends)]
-        self.folders[CALLS] = kept + (self._write(CALLS, rows.where(month.isin(names))) if names else [])
+        self.folders[CALLS] = kept + (self._write(CALLS, rows.where(month.isin(names)), dealt) if names else [])
 
     def publish(self) -> PublishedStore:
         """Make the change visible and return the store with it."""

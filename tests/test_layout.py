@@ -3,11 +3,12 @@
 import os
 import shutil
 
+from helpers import made_up_calls
 from pyspark.sql import functions as F
 
 from switchyard.operators.scope import Filters
 from switchyard.plans import dashboard
-from switchyard.sources.layout import write_call_table
+from switchyard.sources.layout import by_month, write_call_table
 from switchyard.sources.tables import CallStore
 
 
@@ -33,3 +34,9 @@ def test_month_layout_same_results_and_pruning(spark, sf_dir, tmp_path):
     assert dashboard.kpis(store).collect() == dashboard.kpis(flat).collect()
     assert laid.filter(F.col("call_month") == "2026-03").count() == flat.cdr_records.filter(
         F.date_format("call_date", "yyyy-MM") == "2026-03").count()
+
+
+def test_calls_read_from_monthly_folders_are_not_shuffled_again(spark):
+    calls = made_up_calls(spark, [{"id": 1}])
+    plans = [by_month(calls, dealt)._jdf.queryExecution().executedPlan().toString() for dealt in (False, True)]
+    assert ["Exchange" in plan for plan in plans] == [True, False]
