@@ -3,11 +3,13 @@
 import os
 import shutil
 
+import pyarrow.parquet as pq
 from helpers import made_up_calls
 from pyspark.sql import functions as F
 
 from switchyard.operators.scope import Filters
 from switchyard.plans import dashboard
+from switchyard.session import apply_job_conf
 from switchyard.sources.layout import by_month, write_call_table
 from switchyard.sources.tables import CallStore
 
@@ -40,3 +42,10 @@ def test_calls_read_from_monthly_folders_are_not_shuffled_again(spark):
     calls = made_up_calls(spark, [{"id": 1}])
     plans = [by_month(calls, dealt)._jdf.queryExecution().executedPlan().toString() for dealt in (False, True)]
     assert ["Exchange" in plan for plan in plans] == [True, False]
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, tmp_path):
+    apply_job_conf(spark)
+    spark.range(10).coalesce(1).write.parquet(str(tmp_path / "rows"))
+    (part,) = (tmp_path / "rows").glob("part-*.parquet")
+    assert pq.ParquetFile(part).metadata.row_group(0).column(0).compression == "ZSTD"
