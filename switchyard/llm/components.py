@@ -14,16 +14,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps: each node links its larger neighbours to its smallest neighbour, then
     its smaller neighbours and itself. Distances shrink by a factor each time, so the number of
     rounds grows with the logarithm of a component's diameter. Every round is stored, which
-    cuts the lineage; only the count and a checksum of the links reach Spark's driver.
+    cuts the lineage; only the count and a checksum of the links reach Spark's driver. The joins
+    are sorted ones, since a broadcast would gather a row for every node there.
     """
     links = materialize(_ordered(links))
     state = _state(links)
     while state[0]:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        outward = _ordered(both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")))
+        outward = _ordered(both.join(smallest.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")))
         lowest = outward.groupBy("a").agg(F.min("b").alias("low"))
-        inward = outward.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        inward = outward.join(lowest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         links = materialize(_ordered(inward.unionByName(lowest.withColumnRenamed("low", "b"))))
         before, state = state, _state(links)
         if state == before:

@@ -86,12 +86,16 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
 
 
 def fingerprint_groups(rows: DataFrame, first: str) -> DataFrame:
-    """For each distinct fingerprint of rows, the smallest value of column `first` in its group."""
+    """For each distinct fingerprint of rows, the smallest value of column `first` in its group.
+
+    All joins are sorted ones, as their tables grow with the corpus: a broadcast would take several
+    times their size on disk in Spark's driver.
+    """
     prints = materialize(rows.groupBy("fingerprint").agg(F.min(first).alias("own")))
-    roots = connected_components(fingerprint_links(prints))
+    roots = connected_components(fingerprint_links(prints)).hint("merge")
     linked = prints.join(roots, prints["fingerprint"] == roots["node"])
     lowest = linked.groupBy("root").agg(F.min("own").alias("lowest"))
-    groups = linked.join(lowest, "root").select("node", "lowest")
+    groups = linked.join(lowest.hint("merge"), "root").select("node", "lowest").hint("merge")
     return prints.join(groups, prints["fingerprint"] == groups["node"], "left").select(
         "fingerprint", F.coalesce("lowest", "own").alias("group_first")
     )
@@ -110,7 +114,7 @@ def near_duplicates(
     if max_distance != MAX_DISTANCE:
         raise ValueError(f"fingerprints are linked at a distance of {MAX_DISTANCE} bits, not {max_distance}")
     rows = materialize(docs.select(F.col(doc_id).alias("id"), fingerprint(shingle)(F.col(text)).alias("fingerprint")))
-    return rows.join(fingerprint_groups(rows, "id"), "fingerprint").select(
+    return rows.join(fingerprint_groups(rows, "id").hint("merge"), "fingerprint").select(
         F.col("id").alias(doc_id), "fingerprint", F.col("group_first").alias("component_id")
     )
 

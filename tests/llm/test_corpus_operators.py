@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from switchyard.llm import components as components_module
 from switchyard.llm import near_duplicates as near_duplicates_module
 from switchyard.llm.components import connected_components
 from switchyard.llm.decontamination import TestSuffixes as Suffixes
@@ -159,6 +160,23 @@ def test_looking_up_halves_of_fingerprints_broadcasts_none_of_them(spark, monkey
     assert plans and not any("Broadcast" in plan for plan in plans)
 
 
+def test_grouping_near_duplicates_broadcasts_no_table(spark, monkeypatch):
+    plans = []
+
+    def planned(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(near_duplicates_module, "materialize", planned)
+    monkeypatch.setattr(components_module, "materialize", planned)
+    # Made-up texts: equal fingerprints, and two that are one bit apart.
+    monkeypatch.setattr(near_duplicates_module, "fingerprint", lambda shingle: lambda text: text.cast("long"))
+    rows = [(5, "7"), (4, "7"), (3, "6"), (9, "-1")]
+    found = planned(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {5: 3, 4: 3, 3: 3, 9: 9}
+    assert len(plans) > 4 and not any("Broadcast" in plan for plan in plans)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(50, 40), (40, 40)], "a long, b long")
     assert {r.node: r.root for r in connected_components(links).collect()} == {**dict.fromkeys(range(21), 0), 40: 40, 50: 40}
